@@ -71,8 +71,11 @@ def overall_delay_pct(flights: DataFrame, threshold: float = DELAY_THRESHOLD) ->
     )
 
 
-def delay_counts(flights: DataFrame, threshold: float = DELAY_THRESHOLD) -> DataFrame:
-    """All whole-table counts in one aggregate, for both readings of "arrival delay"."""
+def delay_counts(flights: DataFrame, threshold: float = DELAY_THRESHOLD, extra: list | None = None) -> DataFrame:
+    """All whole-table counts in one aggregate, for both readings of "arrival delay".
+
+    ``extra`` adds more aggregate columns to the same pass.
+    """
     dep = F.col("depdelaymins")
     dur = F.col(CODE_MEASURE)
     arr = F.col(INTENDED_MEASURE)
@@ -86,6 +89,7 @@ def delay_counts(flights: DataFrame, threshold: float = DELAY_THRESHOLD) -> Data
         count_where((dep > threshold) | (arr > threshold)).alias("either_delayed_intended"),
         count_where((dep == 0) & (dur == CODE_NOT_DELAYED_VALUE)).alias("not_delayed"),
         count_where((dep == 0) & (arr == INTENDED_NOT_DELAYED_VALUE)).alias("not_delayed_intended"),
+        *(extra or []),
     ).select(
         "*",
         (F.col("dep_delayed") + F.col("arr_delayed")).alias("total_delay"),
