@@ -52,12 +52,14 @@ def truncated(c: str | Column) -> Column:
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
-    """Pearson correlation over the aggregated rows, NULL (never NaN) when either side is constant.
+    """Pearson correlation: population covariance over the product of population deviations.
 
-    Callers drop rows where x or y is NULL first, so the guard and the correlation see the same rows.
+    NULL (never NaN, never an error) when fewer than 2 rows remain or either side is constant: the
+    deviation product is then 0 and ``try_divide`` gives NULL. Spark's ``corr`` would raise a division
+    by zero in ANSI mode. Callers mask x and y to the rows where both are present.
     """
     x, y = col(x), col(y)
-    return F.when((F.stddev_pop(x) > 0) & (F.stddev_pop(y) > 0), F.corr(x, y))
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
 def unit_interval(seed: int, salt: str, columns: list[str]) -> Column:
