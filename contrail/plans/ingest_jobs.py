@@ -7,15 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import run_folder
-from contrail.sources.ingest import write_ingest, write_ingest_strict
+from contrail.sources.ingest import read_ingested_flights, write_ingest, write_ingest_strict
 from contrail.sources.tables import read_flight_lines
 
 
 def run_ingest_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``out_dir/flights`` and ``out_dir/quarantine``; returns the typed flights as written."""
-    flights_path = os.path.join(out_dir, "flights")
-    write_ingest(lines, flights_path, os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(flights_path)
+    """Write the ingest table (typed flights and quarantine) to ``out_dir/ingest``; returns the flights."""
+    ingest_path = os.path.join(out_dir, "ingest")
+    write_ingest(lines, ingest_path)
+    return read_ingested_flights(spark, ingest_path)
 
 
 def run_strict_ingest_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.operators import features, sampling, tree
 from contrail.plans.delay_model import DelayModel, evaluate, fit_delay_model, split_examples
 from contrail.session import run_folder
-from contrail.sources.ingest import write_ingest
+from contrail.sources.ingest import read_ingested_flights, write_ingest
 from contrail.sources.tables import read_flight_legs, read_flight_lines, read_scheduled_flights
 
 
@@ -61,9 +61,9 @@ def predict_delay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_delay_classifier(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
     """Ingest landed lines into ``work``, train on the accepted flights, evaluate on held-out flights."""
-    flights_path = os.path.join(work, "flights")
-    write_ingest(lines, flights_path, os.path.join(work, "quarantine"))
-    model, test = fit_delay_model(spark.read.parquet(flights_path))
+    ingest_path = os.path.join(work, "ingest")
+    write_ingest(lines, ingest_path)
+    model, test = fit_delay_model(read_ingested_flights(spark, ingest_path))
     model.save(os.path.join(work, "model"))
     return evaluate(model, test)
 

@@ -4,10 +4,10 @@ Report rows are ``section, position, key, value``. ``section`` is ``<query>.<col
 counts from 1 in the query's own order, or in key order for a result without one; ``key`` is the
 query's key as text, or '' for a one-row result; ``value`` is the number as a double.
 
-The accepted flights are written once to the run's folder and every section reads that table, pruned
-to its columns. Sections that share a grouping key read one shared aggregate: the per-key profile is
-written next to the flights (its size is the number of keys, not flights), so each key is aggregated
-once per run however many sections rank it.
+The landed lines are ingested once into the run's folder and every section reads the typed flights,
+pruned to its columns. Sections that share a grouping key read one shared per-key aggregate, persisted
+for the run (its size is the number of keys, not flights), so each key is aggregated once however many
+sections rank it. Positions come from one window partitioned by section over all sections' rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,55 +23,50 @@ from contrail.operators import aircraft, airports, carriers, correlation, counts
 from contrail.functions.expressions import pearson
 from contrail.operators.ranking import top_k
 from contrail.session import run_folder, work_dir
-from contrail.sources.ingest import write_ingest
+from contrail.sources.ingest import read_ingested_flights, write_ingest
 from contrail.sources.sinks import append_report
 from contrail.sources.tables import read_flight_lines
 
 
 @dataclass
 class Section:
-    """One reported result: its rows, the ordering that sets positions, its key and value columns."""
+    """One reported result: its rows, key and value columns, and the score that orders it.
+
+    Without a score the rows take positions in key order; with one they are ranked by it (descending
+    unless ``descending`` is false), ties by key.
+    """
 
     query: str
     rows: DataFrame
-    order: list[Column]
     key: str | None
     values: list[str]
+    score: str | None = None
+    descending: bool = True
 
 
 def section_rows(section: Section) -> DataFrame:
-    """Turn one result into report rows, one per (row, value column).
-
-    The results are small (top-k lists, one row per weekday, or one row per airport), so numbering
-    them with a window over the whole result is a bounded single-partition step.
-    """
-    position = F.row_number().over(Window.orderBy(*section.order)) if section.order else F.lit(1)
+    """One row per (result row, value column), with a sort score that orders the result."""
+    if section.score:
+        score = F.col(section.score).cast("double")
+        sort = -score if section.descending else score
+    else:
+        sort = F.lit(0.0)
     key = F.col(section.key).cast("string") if section.key else F.lit("")
-    numbered = section.rows.select(position.cast("int").alias("position"), key.alias("key"), *section.values)
     pairs = F.explode(
         F.array(*[F.struct(F.lit(f"{section.query}.{v}").alias("section"), F.col(v).cast("double").alias("value")) for v in section.values])
     )
-    return numbered.select(pairs.alias("p"), "position", "key").select("p.section", "position", "key", "p.value")
+    return section.rows.select(pairs.alias("p"), sort.alias("sort_score"), key.alias("key")).select("p.section", "sort_score", "key", "p.value")
 
 
-def union_sections(sections: list[Section]) -> DataFrame:
+def report_rows(sections: list[Section]) -> DataFrame:
+    """All sections as report rows. One window, partitioned by section, numbers every section's rows;
+    each section is a top-k list, a weekday list or one row per airport, so partitions stay small."""
     out = None
     for s in sections:
         rows = section_rows(s)
         out = rows if out is None else out.unionByName(rows)
-    return out
-
-
-def _desc_then_key(score: str, key: str) -> list[Column]:
-    return [F.col(score).desc_nulls_last(), F.col(key).asc_nulls_first()]
-
-
-def _asc_then_key(score: str, key: str) -> list[Column]:
-    return [F.col(score).asc_nulls_last(), F.col(key).asc_nulls_first()]
-
-
-def _by_key(key: str) -> list[Column]:
-    return [F.col(key).asc_nulls_first()]
+    order = Window.partitionBy("section").orderBy(F.col("sort_score").asc_nulls_last(), F.col("key").asc_nulls_first())
+    return out.select("section", F.row_number().over(order).cast("int").alias("position"), "key", "value")
 
 
 def report_totals(flights: DataFrame) -> DataFrame:
@@ -86,79 +82,75 @@ def report_totals(flights: DataFrame) -> DataFrame:
     )
 
 
-def _persist(df: DataFrame, path: str) -> DataFrame:
-    """Write a per-key aggregate to the run folder and read it back, so later sections reuse it."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _shared(df: DataFrame, kept: list[DataFrame]) -> DataFrame:
+    """Persist a per-key aggregate for the run, so every section that reads it shares one computation.
+    Lost blocks are recomputed from the flights table; the run unpersists it at the end."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.append(df)
+    return df
 
 
 def _ranked(query: str, profile: DataFrame, score: str, key: str, k: int, outputs: dict[str, str], descending: bool = True) -> list[Section]:
     """One section per output column of a top-k ranking of ``profile`` by ``score``, ties by key."""
     rows = top_k(profile, score, key, k, descending).select(key, score, *[F.col(c).alias(o) for o, c in outputs.items()])
-    order = _desc_then_key(score, key) if descending else _asc_then_key(score, key)
-    return [Section(query, rows, order, key, [o]) for o in outputs]
+    return [Section(query, rows, key, [o], score, descending) for o in outputs]
 
 
 def _first_days(days: DataFrame, value: Column, name: str) -> DataFrame:
     return days.orderBy(F.col("dofW").asc_nulls_first()).limit(weekday.WEEKDAYS).select("dofW", value.alias(name))
 
 
-def summary_sections(flights: DataFrame, work: str, intended: bool = False) -> list[Section]:
+def summary_sections(flights: DataFrame, kept: list[DataFrame], intended: bool = False) -> list[Section]:
     """Traffic, speed, correlation, weekday and carrier sections, in report order."""
-    totals = report_totals(flights)
-    tails = _persist(aircraft.tail_profile(flights).select("tailnum", "avg_speed", "stddev_speed"), os.path.join(work, "tail_speeds"))
-    days = weekday.weekday_profile(flights)
+    totals = _shared(report_totals(flights), kept)
+    days = _shared(weekday.weekday_profile(flights), kept)
     if intended:
-        week_counts = Section("planes_by_weekday_intended", weekday.planes_by_weekday(flights), _by_key("dofW"), "dofW", ["planes"])
-        week_hours = Section(
-            "delay_hours_by_weekday_intended", _first_days(days, F.col("dep_avg") / 60.0, "delay_hours"), _by_key("dofW"), "dofW", ["delay_hours"]
-        )
+        week_counts = Section("planes_by_weekday_intended", weekday.planes_by_weekday(flights), "dofW", ["planes"])
+        week_hours = Section("delay_hours_by_weekday_intended", _first_days(days, F.col("dep_avg") / 60.0, "delay_hours"), "dofW", ["delay_hours"])
     else:
-        week_counts = Section("flights_by_weekday", _first_days(days, F.col("n"), "n"), _by_key("dofW"), "dofW", ["n"])
-        week_hours = Section(
-            "delay_hours_by_weekday", _first_days(days, F.col("dep_sum") / 60.0, "delay_hours"), _by_key("dofW"), "dofW", ["delay_hours"]
-        )
+        week_counts = Section("flights_by_weekday", _first_days(days, F.col("n"), "n"), "dofW", ["n"])
+        week_hours = Section("delay_hours_by_weekday", _first_days(days, F.col("dep_sum") / 60.0, "delay_hours"), "dofW", ["delay_hours"])
     delayed_by_carrier = flights.filter(F.col("depdelaymins") > 20).groupBy("carrier").agg(F.count(F.lit(1)).alias("delayed"))
+    preview = aircraft.speed_preview(flights)
     return [
-        Section("total_flights", totals.select("total_flights"), [], None, ["total_flights"]),
-        Section("top_origins", airports.top_origins(flights), _desc_then_key("n", "origin"), "origin", ["n"]),
-        Section("top_destinations", airports.top_destinations(flights), _desc_then_key("n", "dest"), "dest", ["n"]),
-        *[Section("speed_preview", aircraft.preview_speeds(tails), _by_key("tailnum"), "tailnum", [v]) for v in ("avg_speed", "stddev_speed")],
-        Section("corr_distance_speed", totals.select(F.col("corr_distance_speed").alias("corr")), [], None, ["corr"]),
-        Section("corr_arr_dep_delay", totals.select(F.col("corr_arr_dep_delay").alias("corr")), [], None, ["corr"]),
+        Section("total_flights", totals.select("total_flights"), None, ["total_flights"]),
+        Section("top_origins", airports.top_origins(flights), "origin", ["n"], "n"),
+        Section("top_destinations", airports.top_destinations(flights), "dest", ["n"], "n"),
+        Section("speed_preview", preview, "tailnum", ["avg_speed", "stddev_speed"]),
+        Section("corr_distance_speed", totals.select(F.col("corr_distance_speed").alias("corr")), None, ["corr"]),
+        Section("corr_arr_dep_delay", totals.select(F.col("corr_arr_dep_delay").alias("corr")), None, ["corr"]),
         week_counts,
         week_hours,
-        Section("overall_delay_pct", totals.select(F.col("delay_pct").alias("pct")), [], None, ["pct"]),
-        Section("carrier_delay_share", carriers.rank_carrier_share(delayed_by_carrier), _desc_then_key("pct", "carrier"), "carrier", ["pct"]),
+        Section("overall_delay_pct", totals.select(F.col("delay_pct").alias("pct")), None, ["pct"]),
+        Section("carrier_delay_share", carriers.rank_carrier_share(delayed_by_carrier), "carrier", ["pct"], "pct"),
     ]
 
 
-def delay_sections(flights: DataFrame, work: str, intended: bool = False) -> list[Section]:
+def delay_sections(flights: DataFrame, kept: list[DataFrame], intended: bool = False) -> list[Section]:
     """Delay counts, airport rankings and aircraft rankings, in report order."""
-    totals = report_totals(flights)
-    origins = _persist(airports.origin_profile(flights), os.path.join(work, "origin_profile"))
-    dests = _persist(airports.dest_profile(flights), os.path.join(work, "dest_profile"))
-    tails = _persist(aircraft.tail_profile(flights).select("tailnum", "dep_avg", "elapsed_avg", "arr_avg"), os.path.join(work, "tail_delays"))
+    totals = _shared(report_totals(flights), kept)
+    origins = _shared(airports.origin_profile(flights), kept)
+    dests = _shared(airports.dest_profile(flights), kept)
+    tails = _shared(aircraft.tail_profile(flights).select("tailnum", "dep_avg", "elapsed_avg", "arr_avg"), kept)
     sfx = "_intended" if intended else ""
     k = airports.TOP_RANKED
 
     def one(query: str, column: str) -> Section:
-        return Section(query, totals.select(F.col(column).alias("n")), [], None, ["n"])
+        return Section(query, totals.select(F.col(column).alias("n")), None, ["n"])
 
     def tails_rank(query: str, measure: str, descending: bool) -> Section:
-        rows = aircraft.rank_tails(tails, measure, descending)
-        order = _desc_then_key("avg_value", "tailnum") if descending else _asc_then_key("avg_value", "tailnum")
-        return Section(query, rows, order, "tailnum", ["avg_value"])
+        return Section(query, aircraft.rank_tails(tails, measure, descending), "tailnum", ["avg_value"], "avg_value", descending)
 
     out = [
-        Section("total_flights", totals.select("total_flights"), [], None, ["total_flights"]),
+        Section("total_flights", totals.select("total_flights"), None, ["total_flights"]),
         *_ranked("top_origins", origins, "total_flights", "origin", airports.TOP_AIRPORTS, {"n": "total_flights"}),
         *_ranked("top_destinations", dests, "total_flights", "dest", airports.TOP_AIRPORTS, {"n": "total_flights"}),
-        Section("avg_dep_delay_by_origin", origins.select("origin", F.col("dep_avg").alias("avg_dep_delay")), _by_key("origin"), "origin", ["avg_dep_delay"]),
+        Section("avg_dep_delay_by_origin", origins.select("origin", F.col("dep_avg").alias("avg_dep_delay")), "origin", ["avg_dep_delay"]),
         Section(
             f"avg_arrival_by_origin{sfx}",
             origins.select("origin", F.col("arr_avg" if intended else "elapsed_avg").alias("avg_value")),
-            _by_key("origin"), "origin", ["avg_value"],
+            "origin",
+            ["avg_value"],
         ),
         one("dep_delayed_count", "dep_delayed"),
         one(f"arr_delayed_count{sfx}", "arr_delayed_intended" if intended else "arr_delayed"),
@@ -190,18 +182,20 @@ def delay_sections(flights: DataFrame, work: str, intended: bool = False) -> lis
 def run_report(spark: SparkSession, lines: DataFrame, report_path: str, report: str, intended: bool = False, work: str | None = None) -> DataFrame:
     """Ingest ``lines``, compute the report's sections and append them; returns this run's rows.
 
-    The flights and quarantine go to ``work`` (a new run folder by default). Nothing reaches the report
-    until every section has been computed, in the single append job at the end.
+    The ingest table (typed flights and quarantine) goes to ``work``, a new run folder by default.
+    Nothing reaches the report until every section has been computed, in the single append job.
     """
     work = work or run_folder(spark, report)
-    flights_path = os.path.join(work, "flights")
-    write_ingest(lines, flights_path, os.path.join(work, "quarantine"))
-    flights = spark.read.parquet(flights_path)
-    if report.startswith("summary_report"):
-        sections = summary_sections(flights, work, intended)
-    else:
-        sections = delay_sections(flights, work, intended)
-    return append_report(union_sections(sections), report_path, report)
+    ingest_path = os.path.join(work, "ingest")
+    write_ingest(lines, ingest_path)
+    flights = read_ingested_flights(spark, ingest_path)
+    kept: list[DataFrame] = []
+    try:
+        build = summary_sections if report.startswith("summary_report") else delay_sections
+        return append_report(report_rows(build(flights, kept, intended)), report_path, report)
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def default_report_path(spark: SparkSession) -> str:

@@ -1,9 +1,9 @@
 """Continuous ingest: landed CSV lines in, typed flights and quarantined lines out.
 
-Each micro-batch is classified exactly as the batch ingest classifies lines. Accepted rows go to the
-flight table and rejected lines to the quarantine, each under the batch's own ``batch_id`` partition.
-A batch replayed after a failure overwrites only its own partitions, so a restart neither loses a
-line nor appends one twice; the checkpoint records which files each batch took.
+Each micro-batch is classified exactly as the batch ingest classifies lines and written as the same
+ingest table (accepted rows typed, rejected lines with their reason), under the batch's own
+``batch_id`` partition. A batch replayed after a failure overwrites only its own partitions, so a
+restart neither loses a line nor appends one twice; the checkpoint records which files each batch took.
 """
 
 from __future__ import annotations
@@ -14,29 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.schema import FLIGHT_COLUMNS
-from contrail.sources.ingest import flight_line_rejects, ingest_flights
+from contrail.sources.ingest import ingest_table, read_ingested_flights, read_quarantine
 from contrail.streaming.sources import flight_lines_stream
 
 
-def _write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    (
-        batch.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
-def _ingest_writer(flights_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
+def _ingest_writer(ingest_path: str) -> Callable[[DataFrame, int], None]:
     def write(lines: DataFrame, batch_id: int) -> None:
-        lines.persist()
-        try:
-            _write_batch(ingest_flights(lines), batch_id, flights_path)
-            _write_batch(flight_line_rejects(lines), batch_id, quarantine_path)
-        finally:
-            lines.unpersist()
+        (
+            ingest_table(lines)
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "outcome")
+            .parquet(ingest_path)
+        )
 
     return write
 
@@ -44,8 +35,7 @@ def _ingest_writer(flights_path: str, quarantine_path: str) -> Callable[[DataFra
 def start_ingest_stream(
     spark: SparkSession,
     landing_dir: str,
-    flights_path: str,
-    quarantine_path: str,
+    ingest_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = 1,
     processing_time: str | None = None,
@@ -54,17 +44,17 @@ def start_ingest_stream(
     writer = (
         flight_lines_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_ingest_writer(flights_path, quarantine_path))
+        .foreachBatch(_ingest_writer(ingest_path))
         .queryName("ingest_flights")
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, flights_path: str) -> DataFrame:
-    """The typed flight table written by the stream, without its batch partition column."""
-    return spark.read.parquet(flights_path).select(*FLIGHT_COLUMNS)
+def read_stream_flights(spark: SparkSession, ingest_path: str) -> DataFrame:
+    """The typed flight table written by the stream so far."""
+    return read_ingested_flights(spark, ingest_path)
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select("source_file", "line_no", "value", "reason")
+def read_stream_quarantine(spark: SparkSession, ingest_path: str) -> DataFrame:
+    return read_quarantine(spark, ingest_path)

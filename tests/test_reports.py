@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.plans import reports
 from contrail.schema import LINE_SCHEMA, REPORT_COLUMNS
+from contrail.sources.ingest import read_quarantine
 from contrail.sources.sinks import read_report
 from tests.edge_rows import EDGE_CSV_LINES
 
@@ -42,7 +43,8 @@ def test_summary_report_rows(spark, edge_lines, scratch):
     assert rows[("overall_delay_pct.pct", 1)][1] == pytest.approx(3 / 7 * 100)
     assert rows[("carrier_delay_share.pct", 1)][0] == "WN"
     # The quarantined line is not fatal and the rejected line lands in the run's quarantine.
-    assert spark.read.parquet(os.path.join(scratch, "run", "quarantine")).count() == 1
+    quarantine = read_quarantine(spark, os.path.join(scratch, "run", "ingest")).collect()
+    assert [(q.line_no, q.reason) for q in quarantine] == [(10, "too_few_fields")]
 
 
 def test_intended_summary_swaps_weekday_sections(spark, edge_lines, scratch):
