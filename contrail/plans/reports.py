@@ -4,10 +4,13 @@ Report rows are ``section, position, key, value``. ``section`` is ``<query>.<col
 counts from 1 in the query's own order, or in key order for a result without one; ``key`` is the
 query's key as text, or '' for a one-row result; ``value`` is the number as a double.
 
-The landed lines are ingested once into the run's folder and every section reads the typed flights,
-pruned to its columns. Sections that share a grouping key read one shared per-key aggregate, persisted
-for the run (its size is the number of keys, not flights), so each key is aggregated once however many
-sections rank it. Positions come from one window partitioned by section over all sections' rows.
+The landed lines are ingested once into the run's folder and every statistic reads the typed flights,
+pruned to its columns. Each grouping (origin, destination, weekday, carrier, and the whole table) is
+aggregated once, and all the sections it feeds are emitted from that one aggregate as rows carrying a
+sort score and an optional top-k cut. One window, partitioned by section, then numbers every section.
+These groupings have bounded key sets (airports, carriers, days), so each window partition is small.
+Per-aircraft rankings are different: the number of aircraft grows with the data, so each of them is a
+distributed top-k (``TakeOrderedAndProject``) and only its k rows reach the window.
 """
 
 from __future__ import annotations
@@ -15,12 +18,11 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.operators import aircraft, airports, carriers, correlation, counts, weekday
 from contrail.functions.expressions import pearson
+from contrail.operators import aircraft, airports, carriers, correlation, counts, weekday
 from contrail.operators.ranking import top_k
 from contrail.session import run_folder, work_dir
 from contrail.sources.ingest import read_ingested_flights, write_ingest
@@ -28,45 +30,55 @@ from contrail.sources.sinks import append_report
 from contrail.sources.tables import read_flight_lines
 
 
-@dataclass
-class Section:
-    """One reported result: its rows, key and value columns, and the score that orders it.
+@dataclass(frozen=True)
+class Part:
+    """One section drawn from a grouped result.
 
-    Without a score the rows take positions in key order; with one they are ranked by it (descending
-    unless ``descending`` is false), ties by key.
+    ``value`` is the reported column. Without ``score`` the rows take positions in key order; with it
+    they are ranked by the score (descending unless ``descending`` is false), ties by key. ``keep``
+    cuts the section to its first rows, as a top-k list does.
     """
 
-    query: str
-    rows: DataFrame
-    key: str | None
-    values: list[str]
+    section: str
+    value: str
     score: str | None = None
     descending: bool = True
-
-
-def section_rows(section: Section) -> DataFrame:
-    """One row per (result row, value column), with a sort score that orders the result."""
-    if section.score:
-        score = F.col(section.score).cast("double")
-        sort = -score if section.descending else score
-    else:
-        sort = F.lit(0.0)
-    key = F.col(section.key).cast("string") if section.key else F.lit("")
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(f"{section.query}.{v}").alias("section"), F.col(v).cast("double").alias("value")) for v in section.values])
+    keep: int | None = None
+
+
+def grouped_rows(result: DataFrame, key: str | None, parts: list[Part]) -> DataFrame:
+    """All the sections of one grouped result as candidate report rows, in one projection."""
+    key_text = F.col(key).cast("string") if key else F.lit("")
+
+    def sort_score(p: Part) -> Column:
+        if not p.score:
+            return F.lit(0.0)
+        score = F.col(p.score).cast("double")
+        return -score if p.descending else score
+
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(p.section).alias("section"),
+                sort_score(p).alias("sort_score"),
+                key_text.alias("key"),
+                F.col(p.value).cast("double").alias("value"),
+                F.lit(p.keep).cast("int").alias("keep"),
+            )
+            for p in parts
+        ]
     )
-    return section.rows.select(pairs.alias("p"), sort.alias("sort_score"), key.alias("key")).select("p.section", "sort_score", "key", "p.value")
+    return result.select(F.inline(rows))
 
 
-def report_rows(sections: list[Section]) -> DataFrame:
-    """All sections as report rows. One window, partitioned by section, numbers every section's rows;
-    each section is a top-k list, a weekday list or one row per airport, so partitions stay small."""
-    out = None
-    for s in sections:
-        rows = section_rows(s)
-        out = rows if out is None else out.unionByName(rows)
+def number_sections(candidates: list[DataFrame]) -> DataFrame:
+    """Union the candidate rows, number each section in its order and apply its top-k cut."""
+    rows = candidates[0]
+    for more in candidates[1:]:
+        rows = rows.unionByName(more)
     order = Window.partitionBy("section").orderBy(F.col("sort_score").asc_nulls_last(), F.col("key").asc_nulls_first())
-    return out.select("section", F.row_number().over(order).cast("int").alias("position"), "key", "value")
+    numbered = rows.withColumn("position", F.row_number().over(order).cast("int"))
+    return numbered.filter(F.col("keep").isNull() | (F.col("position") <= F.col("keep"))).select("section", "position", "key", "value")
 
 
 def report_totals(flights: DataFrame) -> DataFrame:
@@ -82,101 +94,112 @@ def report_totals(flights: DataFrame) -> DataFrame:
     )
 
 
-def _shared(df: DataFrame, kept: list[DataFrame]) -> DataFrame:
-    """Persist a per-key aggregate for the run, so every section that reads it shares one computation.
-    Lost blocks are recomputed from the flights table; the run unpersists it at the end."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.append(df)
-    return df
-
-
-def _ranked(query: str, profile: DataFrame, score: str, key: str, k: int, outputs: dict[str, str], descending: bool = True) -> list[Section]:
-    """One section per output column of a top-k ranking of ``profile`` by ``score``, ties by key."""
-    rows = top_k(profile, score, key, k, descending).select(key, score, *[F.col(c).alias(o) for o, c in outputs.items()])
-    return [Section(query, rows, key, [o], score, descending) for o in outputs]
-
-
-def _first_days(days: DataFrame, value: Column, name: str) -> DataFrame:
-    return days.orderBy(F.col("dofW").asc_nulls_first()).limit(weekday.WEEKDAYS).select("dofW", value.alias(name))
+def _tail_ranking(tails: DataFrame, section: str, measure: str, descending: bool) -> DataFrame:
+    ranked = aircraft.rank_tails(tails, measure, descending)
+    return grouped_rows(ranked, "tailnum", [Part(section, "avg_value", "avg_value", descending)])
 
 
-def summary_sections(flights: DataFrame, kept: list[DataFrame], intended: bool = False) -> list[Section]:
-    """Traffic, speed, correlation, weekday and carrier sections, in report order."""
-    totals = _shared(report_totals(flights), kept)
-    days = _shared(weekday.weekday_profile(flights), kept)
+def summary_rows(flights: DataFrame, intended: bool = False) -> DataFrame:
+    """Traffic, speed, correlation, weekday and carrier sections."""
+    totals = grouped_rows(
+        report_totals(flights),
+        None,
+        [
+            Part("total_flights.total_flights", "total_flights"),
+            Part("corr_distance_speed.corr", "corr_distance_speed"),
+            Part("corr_arr_dep_delay.corr", "corr_arr_dep_delay"),
+            Part("overall_delay_pct.pct", "delay_pct"),
+        ],
+    )
+    top = airports.TOP_AIRPORTS
+    origins = grouped_rows(airports.flights_per(flights, "origin"), "origin", [Part("top_origins.n", "n", "n", keep=top)])
+    dests = grouped_rows(airports.flights_per(flights, "dest"), "dest", [Part("top_destinations.n", "n", "n", keep=top)])
+    preview = grouped_rows(
+        aircraft.speed_preview(flights),
+        "tailnum",
+        [Part("speed_preview.avg_speed", "avg_speed"), Part("speed_preview.stddev_speed", "stddev_speed")],
+    )
+    days = weekday.weekday_profile(flights).withColumn("sum_hours", F.col("dep_sum") / 60.0).withColumn("mean_hours", F.col("dep_avg") / 60.0)
     if intended:
-        week_counts = Section("planes_by_weekday_intended", weekday.planes_by_weekday(flights), "dofW", ["planes"])
-        week_hours = Section("delay_hours_by_weekday_intended", _first_days(days, F.col("dep_avg") / 60.0, "delay_hours"), "dofW", ["delay_hours"])
+        week = [
+            grouped_rows(weekday.planes_by_weekday(flights), "dofW", [Part("planes_by_weekday_intended.planes", "planes")]),
+            grouped_rows(days, "dofW", [Part("delay_hours_by_weekday_intended.delay_hours", "mean_hours", keep=weekday.WEEKDAYS)]),
+        ]
     else:
-        week_counts = Section("flights_by_weekday", _first_days(days, F.col("n"), "n"), "dofW", ["n"])
-        week_hours = Section("delay_hours_by_weekday", _first_days(days, F.col("dep_sum") / 60.0, "delay_hours"), "dofW", ["delay_hours"])
-    delayed_by_carrier = flights.filter(F.col("depdelaymins") > 20).groupBy("carrier").agg(F.count(F.lit(1)).alias("delayed"))
-    preview = aircraft.speed_preview(flights)
-    return [
-        Section("total_flights", totals.select("total_flights"), None, ["total_flights"]),
-        Section("top_origins", airports.top_origins(flights), "origin", ["n"], "n"),
-        Section("top_destinations", airports.top_destinations(flights), "dest", ["n"], "n"),
-        Section("speed_preview", preview, "tailnum", ["avg_speed", "stddev_speed"]),
-        Section("corr_distance_speed", totals.select(F.col("corr_distance_speed").alias("corr")), None, ["corr"]),
-        Section("corr_arr_dep_delay", totals.select(F.col("corr_arr_dep_delay").alias("corr")), None, ["corr"]),
-        week_counts,
-        week_hours,
-        Section("overall_delay_pct", totals.select(F.col("delay_pct").alias("pct")), None, ["pct"]),
-        Section("carrier_delay_share", carriers.rank_carrier_share(delayed_by_carrier), "carrier", ["pct"], "pct"),
-    ]
-
-
-def delay_sections(flights: DataFrame, kept: list[DataFrame], intended: bool = False) -> list[Section]:
-    """Delay counts, airport rankings and aircraft rankings, in report order."""
-    totals = _shared(report_totals(flights), kept)
-    origins = _shared(airports.origin_profile(flights), kept)
-    dests = _shared(airports.dest_profile(flights), kept)
-    tails = _shared(aircraft.tail_profile(flights).select("tailnum", "dep_avg", "elapsed_avg", "arr_avg"), kept)
+        week = [
+            grouped_rows(
+                days,
+                "dofW",
+                [
+                    Part("flights_by_weekday.n", "n", keep=weekday.WEEKDAYS),
+                    Part("delay_hours_by_weekday.delay_hours", "sum_hours", keep=weekday.WEEKDAYS),
+                ],
+            )
+        ]
+    delayed = flights.filter(F.col("depdelaymins") > 20).groupBy("carrier").agg(F.count(F.lit(1)).alias("delayed"))
+    shares = carriers.share_of_total(delayed, "delayed", "pct")
+    carrier = grouped_rows(shares, "carrier", [Part("carrier_delay_share.pct", "pct", "pct", keep=carriers.TOP_CARRIERS)])
+    return number_sections([totals, origins, dests, preview, *week, carrier])
+
+
+def delay_rows(flights: DataFrame, intended: bool = False) -> DataFrame:
+    """Delay counts, airport rankings and aircraft rankings."""
     sfx = "_intended" if intended else ""
     k = airports.TOP_RANKED
-
-    def one(query: str, column: str) -> Section:
-        return Section(query, totals.select(F.col(column).alias("n")), None, ["n"])
-
-    def tails_rank(query: str, measure: str, descending: bool) -> Section:
-        return Section(query, aircraft.rank_tails(tails, measure, descending), "tailnum", ["avg_value"], "avg_value", descending)
-
-    out = [
-        Section("total_flights", totals.select("total_flights"), None, ["total_flights"]),
-        *_ranked("top_origins", origins, "total_flights", "origin", airports.TOP_AIRPORTS, {"n": "total_flights"}),
-        *_ranked("top_destinations", dests, "total_flights", "dest", airports.TOP_AIRPORTS, {"n": "total_flights"}),
-        Section("avg_dep_delay_by_origin", origins.select("origin", F.col("dep_avg").alias("avg_dep_delay")), "origin", ["avg_dep_delay"]),
-        Section(
-            f"avg_arrival_by_origin{sfx}",
-            origins.select("origin", F.col("arr_avg" if intended else "elapsed_avg").alias("avg_value")),
-            "origin",
-            ["avg_value"],
-        ),
-        one("dep_delayed_count", "dep_delayed"),
-        one(f"arr_delayed_count{sfx}", "arr_delayed_intended" if intended else "arr_delayed"),
-        one(f"total_delay_count{sfx}", "total_delay_intended" if intended else "total_delay"),
-        one(f"both_delayed_count{sfx}", "both_delayed_intended" if intended else "both_delayed"),
+    count_parts = [
+        Part("total_flights.total_flights", "total_flights"),
+        Part("dep_delayed_count.n", "dep_delayed"),
+        Part(f"arr_delayed_count{sfx}.n", "arr_delayed_intended" if intended else "arr_delayed"),
+        Part(f"total_delay_count{sfx}.n", "total_delay_intended" if intended else "total_delay"),
+        Part(f"both_delayed_count{sfx}.n", "both_delayed_intended" if intended else "both_delayed"),
+        Part(f"not_delayed_count{sfx}.n", "not_delayed_intended" if intended else "not_delayed"),
     ]
     if intended:
-        out.append(one("either_delayed_count_intended", "either_delayed_intended"))
-    out.append(one(f"not_delayed_count{sfx}", "not_delayed_intended" if intended else "not_delayed"))
-    out += _ranked("top_origin_delay", origins, "dep_sum", "origin", k, {"total_flights": "total_flights", "delayed_flights": "dep_positive"})
+        count_parts.append(Part("either_delayed_count_intended.n", "either_delayed_intended"))
+    totals = grouped_rows(counts.delay_counts(flights), None, count_parts)
+
+    origin_parts = [
+        Part("top_origins.n", "total_flights", "total_flights", keep=airports.TOP_AIRPORTS),
+        Part("avg_dep_delay_by_origin.avg_dep_delay", "dep_avg"),
+        Part(f"avg_arrival_by_origin{sfx}.avg_value", "arr_avg" if intended else "elapsed_avg"),
+        Part("top_origin_delay.total_flights", "total_flights", "dep_sum", keep=k),
+        Part("top_origin_delay.delayed_flights", "dep_positive", "dep_sum", keep=k),
+    ]
+    dest_parts = [Part("top_destinations.n", "total_flights", "total_flights", keep=airports.TOP_AIRPORTS)]
     if intended:
-        out += _ranked("top_dest_delay_intended", dests, "arr_sum", "dest", k, {"total_flights": "total_flights", "delayed_flights": "arr_positive"})
-        out += _ranked("top_origin_ontime_intended", origins, "dep_zero", "origin", k, {"total_flights": "total_flights", "ontime_flights": "dep_zero"})
-        out += _ranked("top_dest_ontime_intended", dests, "arr_zero", "dest", k, {"total_flights": "total_flights", "ontime_flights": "arr_zero"})
+        origin_parts += [
+            Part("top_origin_ontime_intended.total_flights", "total_flights", "dep_zero", keep=k),
+            Part("top_origin_ontime_intended.ontime_flights", "dep_zero", "dep_zero", keep=k),
+        ]
+        dest_parts += [
+            Part("top_dest_delay_intended.total_flights", "total_flights", "arr_sum", keep=k),
+            Part("top_dest_delay_intended.delayed_flights", "arr_positive", "arr_sum", keep=k),
+            Part("top_dest_ontime_intended.total_flights", "total_flights", "arr_zero", keep=k),
+            Part("top_dest_ontime_intended.ontime_flights", "arr_zero", "arr_zero", keep=k),
+        ]
     else:
-        out += _ranked("top_dest_delay", dests, "elapsed_sum", "dest", k, {"total_flights": "total_flights", "delayed_flights": "elapsed_positive"})
-        out += _ranked("top_origin_ontime", origins, "dep_sum", "origin", k, {"total_flights": "total_flights", "ontime_flights": "dep_zero"})
-        out += _ranked("top_dest_ontime", dests, "elapsed_sum", "dest", k, {"total_flights": "total_flights", "ontime_flights": "elapsed_zero"})
+        origin_parts += [
+            Part("top_origin_ontime.total_flights", "total_flights", "dep_sum", keep=k),
+            Part("top_origin_ontime.ontime_flights", "dep_zero", "dep_sum", keep=k),
+        ]
+        dest_parts += [
+            Part("top_dest_delay.total_flights", "total_flights", "elapsed_sum", keep=k),
+            Part("top_dest_delay.delayed_flights", "elapsed_positive", "elapsed_sum", keep=k),
+            Part("top_dest_ontime.total_flights", "total_flights", "elapsed_sum", keep=k),
+            Part("top_dest_ontime.ontime_flights", "elapsed_zero", "elapsed_sum", keep=k),
+        ]
+    origins = grouped_rows(airports.origin_profile(flights), "origin", origin_parts)
+    dests = grouped_rows(airports.dest_profile(flights), "dest", dest_parts)
+
+    tails = aircraft.tail_profile(flights)
     arrival = "arr_avg" if intended else "elapsed_avg"
-    out += [
-        tails_rank("tails_highest_dep_delay", "dep_avg", True),
-        tails_rank("tails_lowest_dep_delay", "dep_avg", False),
-        tails_rank(f"tails_highest_arrival{sfx}", arrival, True),
-        tails_rank(f"tails_lowest_arrival{sfx}", arrival, False),
+    tail_rows = [
+        _tail_ranking(tails, "tails_highest_dep_delay.avg_value", "dep_avg", True),
+        _tail_ranking(tails, "tails_lowest_dep_delay.avg_value", "dep_avg", False),
+        _tail_ranking(tails, f"tails_highest_arrival{sfx}.avg_value", arrival, True),
+        _tail_ranking(tails, f"tails_lowest_arrival{sfx}.avg_value", arrival, False),
     ]
-    return out
+    return number_sections([totals, origins, dests, *tail_rows])
 
 
 def run_report(spark: SparkSession, lines: DataFrame, report_path: str, report: str, intended: bool = False, work: str | None = None) -> DataFrame:
@@ -189,13 +212,8 @@ def run_report(spark: SparkSession, lines: DataFrame, report_path: str, report:
     ingest_path = os.path.join(work, "ingest")
     write_ingest(lines, ingest_path)
     flights = read_ingested_flights(spark, ingest_path)
-    kept: list[DataFrame] = []
-    try:
-        build = summary_sections if report.startswith("summary_report") else delay_sections
-        return append_report(report_rows(build(flights, kept, intended)), report_path, report)
-    finally:
-        for df in kept:
-            df.unpersist()
+    build = summary_rows if report.startswith("summary_report") else delay_rows
+    return append_report(build(flights, intended), report_path, report)
 
 
 def default_report_path(spark: SparkSession) -> str:
@@ -208,12 +226,15 @@ def summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def summary_report_intended(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary report with aircraft counted per weekday and mean delay hours per weekday."""
     return run_report(spark, read_flight_lines(spark, base_dir), default_report_path(spark), "summary_report_intended", intended=True)
 
 
 def delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delay-ranking report over the landed lines under ``base_dir``."""
     return run_report(spark, read_flight_lines(spark, base_dir), default_report_path(spark), "delay_report")
 
 
 def delay_report_intended(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delay-ranking report with arrival delay read from arrdelay and on-time ranked by count."""
     return run_report(spark, read_flight_lines(spark, base_dir), default_report_path(spark), "delay_report_intended", intended=True)
