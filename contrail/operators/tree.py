@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import count_where, percent
+from contrail.session import spread_to_cores
 
 # Tree settings: Gini impurity, depth at most 9, and up to 7000 bins per continuous slot.
 MAX_DEPTH = 9
@@ -30,8 +31,12 @@ def delay_tree_estimator(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, s
 
 
 def train_delay_tree(train: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> DecisionTreeClassificationModel:
-    """Fit the tree on labelled vectors; categorical slots come from the features' metadata."""
-    return delay_tree_estimator(max_depth, max_bins).fit(train)
+    """Fit the tree on labelled vectors; categorical slots come from the features' metadata.
+
+    The trainer makes several passes over one RDD of its input (size, split candidates, binning), so
+    an input with fewer partitions than cores is spread once, in that RDD's lineage, before fitting.
+    """
+    return delay_tree_estimator(max_depth, max_bins).fit(spread_to_cores(train))
 
 
 def tree_size(spark: SparkSession, model: DecisionTreeClassificationModel) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution, UTC timestamps, no web UI.
 DEFAULT_CONF: dict[str, str] = {
@@ -49,3 +49,14 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the work folder for one run of a job."""
     return os.path.join(work_dir(spark), "runs", job, uuid.uuid4().hex)
+
+
+def spread_to_cores(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one task per core.
+
+    An input read as fewer partitions than the session's default parallelism (a few unsplittable files,
+    or a single Parquet row group) is spread round-robin first. An input that already has enough
+    partitions, as any large input has, is returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
