@@ -31,3 +31,14 @@ EDGE_ROWS = [_typed(line) for line in EDGE_CSV_LINES if line != PLAIN_HEADER]
 
 def edge_flights(spark):
     return spark.createDataFrame(EDGE_ROWS, FLIGHT_SCHEMA)
+
+
+def separable_flights(spark, n=400):
+    """Made-up flights whose long delays follow one rule: departures from 15:00 are 60 minutes late."""
+    rows = []
+    for i in range(n):
+        dep = 600 + (i * 37) % 1400
+        delay = 60.0 if dep >= 1500 else 5.0
+        rows.append((str(1 + i % 28), str(1 + i % 7), ["AA", "DL"][i % 2], f"N{i % 9}", i, "1", ["ATL", "DFW", "LAX"][i % 3],
+                     "2", ["DFW", "ATL"][i % 2], float(dep), float(dep), delay, float(dep + 100), 0.0, 0.0, 100.0, 500))
+    return spark.createDataFrame(rows, FLIGHT_SCHEMA)

@@ -11,7 +11,7 @@ from contrail.operators import features, sampling, tree
 from contrail.plans.delay_model import DelayModel, fit_delay_model, split_examples
 from contrail.schema import FLIGHT_SCHEMA
 from contrail.sources.tables import read_flight_legs
-from tests.edge_rows import edge_flights
+from tests.edge_rows import edge_flights, separable_flights
 
 
 @pytest.fixture(scope="module")
@@ -75,18 +75,8 @@ def test_split_covers_input_once_and_is_repeatable(legs):
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, again.collect()))
 
 
-def _separable(spark, n=400):
-    rows = []
-    for i in range(n):
-        dep = 600 + (i * 37) % 1400
-        delay = 60.0 if dep >= 1500 else 5.0
-        rows.append((str(1 + i % 28), str(1 + i % 7), ["AA", "DL"][i % 2], f"N{i % 9}", i, "1", ["ATL", "DFW", "LAX"][i % 3],
-                     "2", ["DFW", "ATL"][i % 2], float(dep), float(dep), delay, float(dep + 100), 0.0, 0.0, 100.0, 500))
-    return spark.createDataFrame(rows, FLIGHT_SCHEMA)
-
-
 def test_tree_learns_a_separable_rule(spark):
-    vectors = features.labeled_vectors(features.feature_table(_separable(spark)))
+    vectors = features.labeled_vectors(features.feature_table(separable_flights(spark)))
     model = tree.train_delay_tree(vectors)
     size = tree.tree_size(spark, model).first()
     assert size.depth <= tree.MAX_DEPTH and size.num_nodes % 2 == 1 and size.num_nodes <= 1023 and size.num_features == 8
