@@ -13,9 +13,9 @@ from contrail.operators.ranking import top_k
 
 TOP_TAILS = 3
 PREVIEW_TAILS = 5
-# Relative standard deviation asked of the HyperLogLog++ sketch; 1 % keeps a 5 % error bound at
-# five standard deviations.
-APPROX_RSD = 0.01
+# Relative standard deviation asked of the HyperLogLog++ sketch. 0.015 gives 2^13 registers and a
+# standard error of about 1.22 %, so a 5 % error bound sits at four standard errors.
+APPROX_RSD = 0.015
 
 
 def tail_profile(flights: DataFrame) -> DataFrame:

@@ -163,3 +163,19 @@ def top_dest_ontime(flights: DataFrame, k: int = TOP_RANKED) -> DataFrame:
 def top_dest_ontime_intended(flights: DataFrame, k: int = TOP_RANKED) -> DataFrame:
     """Destinations with the most arrivals at zero arrival delay."""
     return rank_dest_ontime_intended(dest_profile(flights), k)
+
+
+def route_delay_profile(flights: DataFrame) -> DataFrame:
+    """Every (origin, dest) route: flights, mean departure and arrival delay, delayed and on-time counts.
+
+    A hub-to-hub route can hold a large share of the rows; the two-column hash aggregate combines them
+    inside each task before the shuffle, as the single-key profiles do.
+    """
+    dep = F.col("depdelaymins")
+    return flights.groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(dep).alias("avg_dep_delay"),
+        F.avg("arrdelay").alias("avg_arr_delay"),
+        count_where(dep > DELAY_THRESHOLD).alias("delayed_over_20"),
+        count_where(dep == 0).alias("ontime_flights"),
+    )

@@ -52,3 +52,11 @@ def carrier_delay_share(flights: DataFrame, threshold: float = DELAY_THRESHOLD,
     delayed = flights.filter(F.col("depdelaymins") > threshold)
     counts = delayed.groupBy("carrier").agg(F.count(F.lit(1)).alias("delayed"))
     return rank_carrier_share(counts, k)
+
+
+def carrier_delay_rate_ranking(flights: DataFrame, threshold: float = DELAY_THRESHOLD, k: int = TOP_CARRIERS) -> DataFrame:
+    """The ``k`` carriers with the highest own delay rate (delayed / flights * 100), ties by carrier."""
+    rates = carrier_counts(flights, threshold).select(
+        "carrier", "flights", "delayed", percent(F.col("delayed"), F.col("flights")).alias("delay_rate_pct")
+    )
+    return top_k(rates, "delay_rate_pct", "carrier", k)

@@ -100,6 +100,10 @@ def airport_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return airports.airport_delay_profile(_legs(spark, base_dir))
 
 
+def route_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return airports.route_delay_profile(_legs(spark, base_dir))
+
+
 def top_origin_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return airports.top_origin_delay(_legs(spark, base_dir))
 
@@ -216,6 +220,10 @@ def carrier_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return carriers.carrier_delay_profile(_legs(spark, base_dir))
 
 
+def carrier_delay_rate_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return carriers.carrier_delay_rate_ranking(_legs(spark, base_dir))
+
+
 def distinct_category_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return categories.distinct_category_values(_legs(spark, base_dir))
 
