@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.expressions import pearson
 from contrail.operators import aircraft, airports, carriers, correlation, counts, weekday
-from contrail.operators.ranking import top_k
 from contrail.session import run_folder, work_dir
 from contrail.sources.ingest import read_ingested_flights, write_ingest
 from contrail.sources.sinks import append_report

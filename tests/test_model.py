@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from contrail.operators import features, sampling, tree
 from contrail.plans.delay_model import DelayModel, fit_delay_model, split_examples
-from contrail.schema import FLIGHT_SCHEMA
 from contrail.sources.tables import read_flight_legs
 from tests.edge_rows import edge_flights, separable_flights
 
