@@ -30,13 +30,28 @@ def delay_tree_estimator(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, s
     )
 
 
-def train_delay_tree(train: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> DecisionTreeClassificationModel:
-    """Fit the tree on labelled vectors; categorical slots come from the features' metadata.
+# Most training partitions per core. Each tree level gathers one statistics block per (partition, node),
+# about 68 KB per node with 7000-bin slots, so the partition count bounds that shuffle.
+PARTITIONS_PER_CORE = 4
+
+
+def training_input(train: DataFrame, per_core: int = PARTITIONS_PER_CORE) -> DataFrame:
+    """Fit the trainer's partitions to the cluster.
 
-    The trainer makes several passes over one RDD of its input (size, split candidates, binning), so
-    an input with fewer partitions than cores is spread once, in that RDD's lineage, before fitting.
+    The trainer passes over one RDD of its input several times (size, split candidates, binning) and
+    then once per level. Too few partitions leave cores idle, so a small input is spread once in that
+    RDD's lineage; too many multiply the per-level statistics shuffle, so a large input is coalesced,
+    without a shuffle, to ``per_core`` partitions per core.
     """
-    return delay_tree_estimator(max_depth, max_bins).fit(spread_to_cores(train))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() > per_core * cores:
+        return train.coalesce(per_core * cores)
+    return spread_to_cores(train)
+
+
+def train_delay_tree(train: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> DecisionTreeClassificationModel:
+    """Fit the tree on labelled vectors; categorical slots come from the features' metadata."""
+    return delay_tree_estimator(max_depth, max_bins).fit(training_input(train))
 
 
 def tree_size(spark: SparkSession, model: DecisionTreeClassificationModel) -> DataFrame:

@@ -45,7 +45,6 @@ def start_ingest_stream(
         flight_lines_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint_path)
         .foreachBatch(_ingest_writer(ingest_path))
-        .queryName("ingest_flights")
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()

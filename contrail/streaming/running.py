@@ -87,7 +87,6 @@ def start_running_statistic(
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_snapshot_writer(snapshot_path))
-        .queryName(f"running_{statistic}")
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()

@@ -29,7 +29,6 @@ def start_scoring_stream(
         .option("checkpointLocation", checkpoint_path)
         .option("path", predictions_path)
         .outputMode("append")
-        .queryName("score_scheduled_flights")
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()

@@ -118,3 +118,13 @@ def test_split_examples_fits_numbering_before_sampling(legs):
     split = split_examples(legs)
     labels = features.category_labels(split.encoder, "origin")
     assert len(labels) == legs.select("origin").distinct().count()
+
+
+def test_training_input_partitions_follow_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(2000).withColumnRenamed("id", "label")
+    assert tree.training_input(rows.coalesce(1)).rdd.getNumPartitions() == cores
+    wide = rows.repartition(tree.PARTITIONS_PER_CORE * cores + 5)
+    assert tree.training_input(wide).rdd.getNumPartitions() == tree.PARTITIONS_PER_CORE * cores
+    fitting = rows.repartition(cores + 1)
+    assert tree.training_input(fitting).rdd.getNumPartitions() == cores + 1
