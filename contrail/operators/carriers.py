@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import DELAY_THRESHOLD, count_where, percent
@@ -20,12 +20,12 @@ def carrier_counts(flights: DataFrame, threshold: float = DELAY_THRESHOLD) -> Da
 
 
 def share_of_total(counts: DataFrame, count_col: str, out: str) -> DataFrame:
-    """Each row's ``count_col`` as a percentage of the column's total over all rows.
+    """Each row's ``count_col`` as a percentage of the column's total over all rows (NULL for a 0 total).
 
-    The total is a scalar subquery over the same grouped rows, so no window gathers the groups into one
-    partition and no join is needed; it is NULL when the total is 0.
+    ``counts`` is already grouped by carrier, a bounded key set, so the total is a window over those few
+    rows. A scalar subquery would instead repeat the grouping with a second scan of the flights.
     """
-    total = counts.agg(F.sum(count_col)).scalar()
+    total = F.sum(count_col).over(Window.partitionBy())
     return counts.withColumn(out, percent(F.col(count_col), total))
 
 
