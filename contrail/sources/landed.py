@@ -47,16 +47,26 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def first_line(lines: DataFrame) -> DataFrame:
-    """One row, ``header``: the value at line 1 of the first source file in code-point order."""
-    return lines.filter(F.col("line_no") == 1).agg(F.min_by("value", "source_file").alias("header"))
+def first_line(lines: DataFrame) -> str | None:
+    """The value at line 1 of the first source file in code-point order, or None for no lines.
+
+    Two small reads: the first file name from the file-name and line-number columns only, then that
+    file's line 1, whose literal filters reach the Parquet reader and skip row groups of other files.
+    The text column is read for the one row only, not for the whole input.
+    """
+    first_file = lines.filter(F.col("line_no") == 1).agg(F.min("source_file")).first()[0]
+    if first_file is None:
+        return None
+    row = lines.filter((F.col("source_file") == first_file) & (F.col("line_no") == 1)).select("value").first()
+    return row[0] if row else None
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:
     """Drop every line exactly equal to the first line of the first file, wherever it occurs.
 
-    The header is found by a scalar subquery over the line-1 rows only, so the comparison runs inside
-    the scan of ``lines`` with no join and nothing collected to the driver.
+    The header is found first (two small reads, one string to the driver); the lines are then filtered
+    against it as a literal in a single pass.
     """
-    header = first_line(lines).scalar()
-    return lines.filter(~F.col("value").eqNullSafe(header)).select("source_file", "line_no", "value")
+    header = first_line(lines)
+    kept = lines if header is None else lines.filter(~F.col("value").eqNullSafe(F.lit(header)))
+    return kept.select("source_file", "line_no", "value")
