@@ -27,7 +27,8 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.lines)
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job; a session passed in is used and left running, otherwise one is made and stopped."""
     parser = argparse.ArgumentParser(prog="contrail", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     jobs = parser.add_subparsers(dest="job", required=True)
 
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True, help="predictions table to write")
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    owned = spark is None
+    spark = spark or build_session()
     if args.job in ("summary-report", "delay-report"):
         report = args.job.replace("-", "_") + ("_intended" if args.intended else "")
         work = args.work or run_folder(spark, report)
@@ -68,7 +70,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "score":
         model = model_queries.train_scoring_model(spark, spark.read.parquet(args.flights), args.model)
         model_queries.run_scoring(model, spark.read.parquet(args.scheduled), args.out)
-    spark.stop()
+    if owned:
+        spark.stop()
 
 
 if __name__ == "__main__":
