@@ -7,7 +7,7 @@ keeps only the counts they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import DELAY_THRESHOLD, count_where, percent
@@ -96,3 +96,17 @@ def delay_counts(flights: DataFrame, threshold: float = DELAY_THRESHOLD, extra:
         (F.col("dep_delayed") + F.col("arr_delayed_intended")).alias("total_delay_intended"),
         percent(F.col("dep_delayed"), F.col("total_flights")).alias("delay_pct"),
     )
+
+
+def late_delivery_profile(flights: DataFrame) -> DataFrame:
+    """Rows per landing delay: whole UTC days from the flight date to the day the row landed.
+
+    The feed delivers rows weeks late and re-delivers some later still; this is the profile that
+    decides how long streaming state must wait, which is why the running statistics use no watermark.
+    Days are counted from epoch seconds, so the session time zone does not matter.
+    """
+    landed_day = F.floor(F.unix_seconds("loaded_at") / F.lit(86400)).cast("long")
+    days_late = landed_day - F.unix_date("fl_date").cast("long")
+    by_day = flights.groupBy(days_late.alias("days_late")).agg(F.count(F.lit(1)).alias("flights"))
+    total = F.sum("flights").over(Window.partitionBy())
+    return by_day.withColumn("pct", percent(F.col("flights"), total))

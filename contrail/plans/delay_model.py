@@ -11,8 +11,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,8 @@ from contrail.operators import features, sampling, tree
 
 @dataclass
 class DelayModel:
+    """The fitted category numbering and the tree, saved and loaded together."""
+
     encoder: PipelineModel
     tree: DecisionTreeClassificationModel
 
@@ -43,6 +45,8 @@ class DelayModel:
 
 @dataclass
 class SplitExamples:
+    """The numbering fitted on all flights and the downsampled examples with their split."""
+
     encoder: PipelineModel
     examples: DataFrame  # split, label and the eight features
 

@@ -74,6 +74,10 @@ def overall_delay_pct(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.overall_delay_pct(_legs(spark, base_dir))
 
 
+def late_delivery_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts.late_delivery_profile(_legs(spark, base_dir))
+
+
 # Airports.
 
 def top_origins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,6 +242,10 @@ def flight_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.flight_line_rejects(_lines(spark, base_dir))
 
 
+def ingest_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.ingest_lineage(_lines(spark, base_dir))
+
+
 def ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_audit(_lines(spark, base_dir))
 
