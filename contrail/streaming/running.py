@@ -5,9 +5,10 @@ any other row, and the state holds one entry per key (origin, carrier or weekday
 state lives in the query's checkpoint, so a stopped query resumes where its last committed batch ended
 and never counts a row twice.
 
-After every micro-batch the whole result (complete mode) replaces the snapshot table. A batch that is
-replayed after a failure writes the same snapshot again, so the snapshot is exact once the query has
-caught up.
+Each micro-batch appends the keys it changed (update mode) to a change table, under its own
+``batch_id`` partition. The table is only ever appended to: a batch replayed after a failure rewrites
+just its own partition, and a reader never sees a half-written result. The current value of each key
+is its row from the latest batch, picked with ``max_by``.
 """
 
 from __future__ import annotations
@@ -58,11 +59,26 @@ RUNNING_STATISTICS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "delay_summary": delay_summary,
 }
 
+# The grouping key of each statistic; the summary has none.
+STATISTIC_KEYS: dict[str, list[str]] = {
+    "flights_by_origin": ["origin"],
+    "carrier_delay_counts": ["carrier"],
+    "weekday_delay_hours": ["dofW"],
+    "delay_summary": [],
+}
+
 
-def _snapshot_writer(snapshot_path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The complete result has one row per key, so one file per snapshot.
-        batch.coalesce(1).write.mode("overwrite").parquet(snapshot_path)
+def _changes_writer(changes_path: str) -> Callable[[DataFrame, int], None]:
+    def write(changed: DataFrame, batch_id: int) -> None:
+        # A batch changes at most one row per key, so each batch is one small file.
+        (
+            changed.coalesce(1)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(changes_path)
+        )
 
     return write
 
@@ -71,12 +87,13 @@ def start_running_statistic(
     spark: SparkSession,
     statistic: str,
     landing_dir: str,
-    snapshot_path: str,
+    changes_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = 1,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start one running statistic over the flight rows landing under ``landing_dir``.
+    """Start one running statistic over the flight rows landing under ``landing_dir``; its changes
+    are appended under ``changes_path``, read with ``read_running``.
 
     With ``processing_time`` unset the query drains what has landed (in batches of
     ``max_files_per_trigger`` files) and stops; otherwise it keeps running on that interval.
@@ -84,13 +101,19 @@ def start_running_statistic(
     stream = flight_legs_stream(spark, landing_dir, max_files_per_trigger)
     writer = (
         RUNNING_STATISTICS[statistic](stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_snapshot_writer(snapshot_path))
+        .foreachBatch(_changes_writer(changes_path))
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    return spark.read.parquet(snapshot_path)
+def read_running(spark: SparkSession, statistic: str, changes_path: str) -> DataFrame:
+    """The current value of a running statistic: each key's row from the latest batch that changed it."""
+    changes = spark.read.parquet(changes_path)
+    keys = STATISTIC_KEYS[statistic]
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), "batch_id").alias("latest")
+    grouped = changes.groupBy(*keys).agg(latest) if keys else changes.agg(latest)
+    return grouped.select(*keys, "latest.*")

@@ -29,14 +29,14 @@ def _drain(query):
 
 def test_running_counts_survive_a_restart(spark, scratch):
     flights = edge_flights(spark).withColumn("fl_date", F.to_date(F.lit("2026-01-01"))).withColumn("loaded_at", F.current_timestamp())
-    landing, snap, ckpt = (os.path.join(scratch, d) for d in ("landing", "snapshot", "checkpoint"))
+    landing, changes, ckpt = (os.path.join(scratch, d) for d in ("landing", "changes", "checkpoint"))
     _land(flights.filter(F.col("flnum") <= 3), os.path.join(landing, "a"))
-    _drain(running.start_running_statistic(spark, "carrier_delay_counts", landing, snap, ckpt))
+    _drain(running.start_running_statistic(spark, "carrier_delay_counts", landing, changes, ckpt))
     _land(flights.filter(F.col("flnum") > 3), os.path.join(landing, "b"))
-    _drain(running.start_running_statistic(spark, "carrier_delay_counts", landing, snap, ckpt))
+    _drain(running.start_running_statistic(spark, "carrier_delay_counts", landing, changes, ckpt))
     # A restart with nothing new must not count anything again.
-    _drain(running.start_running_statistic(spark, "carrier_delay_counts", landing, snap, ckpt))
-    got = sorted(map(tuple, running.read_snapshot(spark, snap).collect()))
+    _drain(running.start_running_statistic(spark, "carrier_delay_counts", landing, changes, ckpt))
+    got = sorted(map(tuple, running.read_running(spark, "carrier_delay_counts", changes).collect()))
     want = sorted(map(tuple, carriers.carrier_counts(flights).collect()))
     assert got == want
 
@@ -44,11 +44,11 @@ def test_running_counts_survive_a_restart(spark, scratch):
 @pytest.mark.parametrize("statistic", ["flights_by_origin", "weekday_delay_hours", "delay_summary"])
 def test_running_statistics_equal_batch(spark, scratch, statistic):
     flights = edge_flights(spark).withColumn("fl_date", F.to_date(F.lit("2026-01-01"))).withColumn("loaded_at", F.current_timestamp())
-    landing, snap, ckpt = (os.path.join(scratch, d) for d in ("landing", "snapshot", "checkpoint"))
+    landing, changes, ckpt = (os.path.join(scratch, d) for d in ("landing", "changes", "checkpoint"))
     for i, part in enumerate((flights.filter(F.col("flnum") % 2 == 0), flights.filter(F.col("flnum") % 2 == 1))):
         _land(part, os.path.join(landing, str(i)))
-    _drain(running.start_running_statistic(spark, statistic, landing, snap, ckpt))
-    got = running.read_snapshot(spark, snap)
+    _drain(running.start_running_statistic(spark, statistic, landing, changes, ckpt))
+    got = running.read_running(spark, statistic, changes)
     if statistic == "weekday_delay_hours":
         want = weekday.weekday_profile(flights).select("dofW", "n", (F.col("dep_sum") / 60.0).alias("delay_hours"))
     elif statistic == "flights_by_origin":
