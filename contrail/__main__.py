@@ -2,6 +2,7 @@
 
     python -m contrail summary-report --lines LANDED --report REPORT_TABLE
     python -m contrail delay-report --lines LANDED --report REPORT_TABLE [--intended]
+    python -m contrail delay-report --ingested INGEST_TABLE --report REPORT_TABLE
     python -m contrail ingest --lines LANDED --out INGEST_TABLE [--strict]
     python -m contrail classify --lines LANDED --work FOLDER
     python -m contrail score --flights FLIGHT_LEGS --scheduled SCHEDULED --model FOLDER --out PREDICTIONS
@@ -32,13 +33,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     parser = argparse.ArgumentParser(prog="contrail", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def with_lines(p: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        p.add_argument("--lines", required=True, help="landed lines: a Parquet lines table, or a CSV folder with --text")
+    def with_lines(p: argparse.ArgumentParser, required: bool = True) -> argparse.ArgumentParser:
+        p.add_argument("--lines", required=required, help="landed lines: a Parquet lines table, or a CSV folder with --text")
         p.add_argument("--text", action="store_true", help="read --lines as raw CSV text files")
         return p
 
     for name in ("summary-report", "delay-report"):
-        p = with_lines(jobs.add_parser(name))
+        p = with_lines(jobs.add_parser(name), required=False)
+        p.add_argument("--ingested", help="an ingest table written earlier, used instead of --lines")
         p.add_argument("--report", required=True, help="report table to append to")
         p.add_argument("--intended", action="store_true", help="use the headings' meaning for the changed sections")
         p.add_argument("--work", help="folder for this run's ingest table (default: under spark.checkpoint.dir)")
@@ -58,8 +60,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     spark = spark or build_session()
     if args.job in ("summary-report", "delay-report"):
         report = args.job.replace("-", "_") + ("_intended" if args.intended else "")
-        work = args.work or run_folder(spark, report)
-        reports.run_report(spark, _lines(spark, args), args.report, report, args.intended, work).show(1000, truncate=False)
+        if args.ingested:
+            flights = ingest.read_ingested_flights(spark, args.ingested)
+            rows = reports.append_flight_report(flights, args.report, report, args.intended)
+        elif args.lines:
+            work = args.work or run_folder(spark, report)
+            rows = reports.run_report(spark, _lines(spark, args), args.report, report, args.intended, work)
+        else:
+            parser.error("give --lines or --ingested")
+        rows.show(1000, truncate=False)
     elif args.job == "ingest":
         if args.strict:
             ingest.write_ingest_strict(_lines(spark, args), args.out)

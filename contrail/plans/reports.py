@@ -210,7 +210,11 @@ def run_report(spark: SparkSession, lines: DataFrame, report_path: str, report:
     work = work or run_folder(spark, report)
     ingest_path = os.path.join(work, "ingest")
     write_ingest(lines, ingest_path)
-    flights = read_ingested_flights(spark, ingest_path)
+    return append_flight_report(read_ingested_flights(spark, ingest_path), report_path, report, intended)
+
+
+def append_flight_report(flights: DataFrame, report_path: str, report: str, intended: bool = False) -> DataFrame:
+    """Compute a report over a typed flight table (such as an earlier ingest) and append it."""
     build = summary_rows if report.startswith("summary_report") else delay_rows
     return append_report(build(flights, intended), report_path, report)
 

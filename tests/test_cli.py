@@ -45,3 +45,13 @@ def test_score_job(spark, sf0001, scratch):
         spark,
     )
     assert spark.read.parquet(out).count() == spark.read.parquet(os.path.join(sf0001, "scheduled_flights.parquet")).count()
+
+
+def test_report_from_an_earlier_ingest(spark, sf0001, scratch):
+    lines = os.path.join(sf0001, "flight_lines.parquet")
+    ingested, report = os.path.join(scratch, "ingest"), os.path.join(scratch, "report")
+    main(["ingest", "--lines", lines, "--out", ingested], spark)
+    main(["delay-report", "--ingested", ingested, "--report", report], spark)
+    main(["delay-report", "--lines", lines, "--report", report], spark)
+    rows = read_report(spark, report, "delay_report").groupBy("section", "position", "key", "value").count()
+    assert rows.filter("count != 2").count() == 0
