@@ -27,8 +27,9 @@ class DelayModel:
     tree: DecisionTreeClassificationModel
 
     def save(self, path: str) -> None:
-        self.encoder.write().overwrite().save(os.path.join(path, "encoder"))
-        self.tree.write().overwrite().save(os.path.join(path, "tree"))
+        """Save under ``path``, which must not exist yet; an existing model is never replaced."""
+        self.encoder.write().save(os.path.join(path, "encoder"))
+        self.tree.write().save(os.path.join(path, "tree"))
 
     @classmethod
     def load(cls, path: str) -> "DelayModel":

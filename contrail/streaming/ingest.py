@@ -1,37 +1,21 @@
 """Continuous ingest: landed CSV lines in, typed flights and quarantined lines out.
 
 Each micro-batch is classified exactly as the batch ingest classifies lines and written as the same
-ingest table (accepted rows typed, rejected lines with their reason), under the batch's own
-``batch_id`` partition. A batch replayed after a failure overwrites only its own partitions, so a
-restart neither loses a line nor appends one twice; the checkpoint records which files each batch took.
+ingest table, partitioned by outcome (accepted rows typed, rejected lines with their reason). The
+classification is a per-line map, so the stream writes through Spark's file sink: each batch's files
+are committed in the sink's log, readers see only committed batches, and a restart resumes from the
+checkpoint without losing a line or writing one twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.sources.ingest import ingest_table, read_ingested_flights, read_quarantine
 from contrail.streaming.sources import flight_lines_stream
 
 
-def _ingest_writer(ingest_path: str) -> Callable[[DataFrame, int], None]:
-    def write(lines: DataFrame, batch_id: int) -> None:
-        (
-            ingest_table(lines)
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "outcome")
-            .parquet(ingest_path)
-        )
-
-    return write
-
-
 def start_ingest_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -42,16 +26,19 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     """Start ingesting line files landing under ``landing_dir``; drains and stops without ``processing_time``."""
     writer = (
-        flight_lines_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_ingest_writer(ingest_path))
+        ingest_table(flight_lines_stream(spark, landing_dir, max_files_per_trigger))
+        .writeStream.format("parquet")
+        .partitionBy("outcome")
+        .option("checkpointLocation", checkpoint_path)
+        .option("path", ingest_path)
+        .outputMode("append")
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_stream_flights(spark: SparkSession, ingest_path: str) -> DataFrame:
-    """The typed flight table written by the stream so far."""
+    """The typed flight table written by the stream so far (committed batches only)."""
     return read_ingested_flights(spark, ingest_path)
 
 

@@ -5,10 +5,11 @@ any other row, and the state holds one entry per key (origin, carrier or weekday
 state lives in the query's checkpoint, so a stopped query resumes where its last committed batch ended
 and never counts a row twice.
 
-Each micro-batch appends the keys it changed (update mode) to a change table, under its own
-``batch_id`` partition. The table is only ever appended to: a batch replayed after a failure rewrites
-just its own partition, and a reader never sees a half-written result. The current value of each key
-is its row from the latest batch, picked with ``max_by``.
+Each micro-batch appends the keys it changed (update mode) to a change table, tagged with its
+``batch_id``. The table is only ever appended to, so a reader never sees a half-written result. The
+current value of each key is its row from the latest batch, picked with ``max_by``. A batch replayed
+after a failure appends the same rows for the same ``batch_id`` again, which leaves every key's latest
+value unchanged, so replays need no clean-up.
 """
 
 from __future__ import annotations
@@ -71,14 +72,7 @@ STATISTIC_KEYS: dict[str, list[str]] = {
 def _changes_writer(changes_path: str) -> Callable[[DataFrame, int], None]:
     def write(changed: DataFrame, batch_id: int) -> None:
         # A batch changes at most one row per key, so each batch is one small file.
-        (
-            changed.coalesce(1)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(changes_path)
-        )
+        changed.coalesce(1).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes_path)
 
     return write
 
