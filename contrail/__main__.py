@@ -2,7 +2,7 @@
 
     python -m contrail summary-report --lines LANDED --report REPORT_TABLE
     python -m contrail delay-report --lines LANDED --report REPORT_TABLE [--intended]
-    python -m contrail delay-report --ingested INGEST_TABLE --report REPORT_TABLE
+    python -m contrail delay-report --ingested INGEST_TABLE --report REPORT_TABLE   (reuse an ingest)
     python -m contrail ingest --lines LANDED --out INGEST_TABLE [--strict]
     python -m contrail classify --lines LANDED --work FOLDER
     python -m contrail score --flights FLIGHT_LEGS --scheduled SCHEDULED --model FOLDER --out PREDICTIONS

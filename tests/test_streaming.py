@@ -94,3 +94,13 @@ def test_scoring_stream_equals_batch_scoring(spark, scratch):
     streamed = sorted(map(tuple, scoring.read_predictions(spark, out).collect()))
     assert streamed == sorted(map(tuple, model.score(scheduled, "sched_id").collect()))
     assert [s for s, _ in streamed] == list(range(1, 8))
+
+
+def test_replayed_changes_leave_running_values_unchanged(spark, scratch):
+    changes = os.path.join(scratch, "changes")
+    first = spark.createDataFrame([("ATL", 3, 0), ("DFW", 2, 0)], "origin string, n long, batch_id long")
+    later = spark.createDataFrame([("ATL", 5, 1)], "origin string, n long, batch_id long")
+    for df in (first, later, later):  # the second copy of batch 1 stands for a replay after a failure
+        df.write.mode("append").parquet(changes)
+    got = sorted(map(tuple, running.read_running(spark, "flights_by_origin", changes).collect()))
+    assert got == [("ATL", 5), ("DFW", 2)]
