@@ -111,6 +111,7 @@ def test_weekday_sum_and_mean(flights):
 
 
 def test_planes_count_distinct_spellings(spark):
+    # Made-up tail numbers: one aircraft spelled five ways, and a missing one.
     rows = [("1", "1", "AA", t, 1, "1", "ATL", "2", "DFW", 900.0, 900.0, 0.0, 1000.0, 1000.0, 0.0, 60.0, 400)
             for t in ["N12AB", "n12ab", "N12AB ", "", None, "N12AB"]]
     df = spark.createDataFrame(rows, FLIGHT_SCHEMA)
