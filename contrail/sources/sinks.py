@@ -1,11 +1,15 @@
 """The report sink: an append-only table of report rows, one folder per report and run.
 
-Each run's rows are computed in full and written by one Spark job. The commit protocol publishes a
-job's files only when every task succeeded, so a failed run appends nothing and earlier runs stay.
+Each run's rows are computed in full and written by one Spark job into the run's own
+``report=<name>/run_id=<id>`` folder, which readers of the table see as partition columns. The commit
+protocol publishes a job's files only when every task succeeded, so a failed run appends nothing and
+earlier runs stay. Because every run stages its files under its own folder, runs appending at the same
+time never share a staging directory.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +24,20 @@ def append_report(rows: DataFrame, report_path: str, report: str, run_id: str |
     A report has a bounded number of rows (one per reported value), so the run is written as one file.
     """
     run_id = run_id or uuid.uuid4().hex
+    run_path = os.path.join(report_path, f"report={report}", f"run_id={run_id}")
     (
         rows.select(*REPORT_COLUMNS)
         .withColumn("written_at", F.current_timestamp())
-        .withColumn("report", F.lit(report))
-        .withColumn("run_id", F.lit(run_id))
         .coalesce(1)
-        .write.mode("append")
-        .partitionBy("report", "run_id")
-        .parquet(report_path)
+        .write.mode("errorifexists")
+        .parquet(run_path)
     )
-    return read_report(rows.sparkSession, report_path, report, run_id)
+    return rows.sparkSession.read.parquet(run_path).select(*REPORT_COLUMNS)
 
 
 def read_report(spark: SparkSession, report_path: str, report: str, run_id: str | None = None) -> DataFrame:
     """Rows of one report, all runs or one run; the partition filters prune to the run's folder."""
-    df = spark.read.parquet(report_path).filter(F.col("report") == report)
+    df = spark.read.option("basePath", report_path).parquet(report_path).filter(F.col("report") == report)
     if run_id is not None:
         df = df.filter(F.col("run_id") == run_id)
     return df.select(*REPORT_COLUMNS)

@@ -83,3 +83,16 @@ def test_failed_run_appends_nothing(spark, edge_lines, scratch):
     with pytest.raises(Exception, match="lost input"):
         reports.run_report(spark, broken, path, "summary_report")
     assert read_report(spark, path, "summary_report").count() == before
+
+
+def test_concurrent_runs_append_independently(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from contrail.sources.sinks import append_report
+
+    path = os.path.join(scratch, "report")
+    rows = spark.createDataFrame([(f"s.{i}", 1, "", float(i)) for i in range(50)], "section string, position int, key string, value double")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(lambda i: append_report(rows, path, "summary_report").count(), range(4)))
+    assert results == [50] * 4
+    assert read_report(spark, path, "summary_report").count() == 200
