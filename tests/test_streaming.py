@@ -104,3 +104,17 @@ def test_replayed_changes_leave_running_values_unchanged(spark, scratch):
         df.write.mode("append").parquet(changes)
     got = sorted(map(tuple, running.read_running(spark, "flights_by_origin", changes).collect()))
     assert got == [("ATL", 5), ("DFW", 2)]
+
+
+def test_late_rows_still_count(spark, scratch):
+    """No watermark: a file of rows loaded long before those already processed is counted in full."""
+    flights = edge_flights(spark).withColumn("fl_date", F.to_date(F.lit("2026-01-01")))
+    recent = flights.withColumn("loaded_at", F.to_timestamp(F.lit("2026-03-01 00:00:00")))
+    late = flights.withColumn("loaded_at", F.to_timestamp(F.lit("2026-01-02 00:00:00")))
+    landing, changes, ckpt = (os.path.join(scratch, d) for d in ("landing", "changes", "checkpoint"))
+    _land(recent, os.path.join(landing, "a"))
+    _drain(running.start_running_statistic(spark, "delay_summary", landing, changes, ckpt))
+    _land(late, os.path.join(landing, "b"))
+    _drain(running.start_running_statistic(spark, "delay_summary", landing, changes, ckpt))
+    row = running.read_running(spark, "delay_summary", changes).first()
+    assert (row.total_flights, row.delayed_over_20) == (14, 6)
