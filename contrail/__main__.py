@@ -6,6 +6,11 @@
     python -m contrail ingest --lines LANDED --out INGEST_TABLE [--strict]
     python -m contrail classify --lines LANDED --work FOLDER
     python -m contrail score --flights FLIGHT_LEGS --scheduled SCHEDULED --model FOLDER --out PREDICTIONS
+    python -m contrail stream-stats --statistic flights_by_origin --landing DIR --changes TABLE --checkpoint DIR
+    python -m contrail stream-ingest --landing DIR --out INGEST_TABLE --checkpoint DIR
+    python -m contrail stream-score --model FOLDER --landing DIR --out PREDICTIONS --checkpoint DIR
+
+Streaming jobs drain what has landed and stop, or with ``--every "1 minute"`` keep running.
 
 LANDED is either a Parquet table of landed lines (source_file, line_no, value) or, with
 ``--text``, a folder of raw CSV files. Every job runs on the session that ``spark-submit`` provides.
@@ -18,8 +23,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import model_queries, reports
+from contrail.plans.delay_model import DelayModel
 from contrail.session import build_session, run_folder
 from contrail.sources import ingest, landed
+from contrail.streaming import ingest as stream_ingest
+from contrail.streaming import running, scoring
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -54,6 +62,23 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     p.add_argument("--scheduled", required=True, help="Parquet table of scheduled flights to score")
     p.add_argument("--model", required=True, help="folder to save the trained model to")
     p.add_argument("--out", required=True, help="predictions table to write")
+    p = jobs.add_parser("stream-stats")
+    p.add_argument("--statistic", required=True, choices=sorted(running.RUNNING_STATISTICS))
+    p.add_argument("--landing", required=True, help="folder where flight row files land")
+    p.add_argument("--changes", required=True, help="change table the statistic appends to")
+    p.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
+    p.add_argument("--every", help="trigger interval; without it the job drains and stops")
+    p = jobs.add_parser("stream-ingest")
+    p.add_argument("--landing", required=True, help="folder where landed line files arrive")
+    p.add_argument("--out", required=True, help="ingest table the stream writes")
+    p.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
+    p.add_argument("--every", help="trigger interval; without it the job drains and stops")
+    p = jobs.add_parser("stream-score")
+    p.add_argument("--model", required=True, help="folder of a model saved by the score job")
+    p.add_argument("--landing", required=True, help="folder where scheduled-flight files land")
+    p.add_argument("--out", required=True, help="predictions table the stream writes")
+    p.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
+    p.add_argument("--every", help="trigger interval; without it the job drains and stops")
     args = parser.parse_args(argv)
 
     owned = spark is None
@@ -79,6 +104,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     elif args.job == "score":
         model = model_queries.train_scoring_model(spark, spark.read.parquet(args.flights), args.model)
         model_queries.run_scoring(model, spark.read.parquet(args.scheduled), args.out)
+    elif args.job == "stream-stats":
+        running.start_running_statistic(
+            spark, args.statistic, args.landing, args.changes, args.checkpoint, processing_time=args.every
+        ).awaitTermination()
+    elif args.job == "stream-ingest":
+        stream_ingest.start_ingest_stream(spark, args.landing, args.out, args.checkpoint, processing_time=args.every).awaitTermination()
+    elif args.job == "stream-score":
+        model = DelayModel.load(args.model)
+        scoring.start_scoring_stream(spark, model, args.landing, args.out, args.checkpoint, processing_time=args.every).awaitTermination()
     if owned:
         spark.stop()
 

@@ -55,3 +55,13 @@ def test_report_from_an_earlier_ingest(spark, sf0001, scratch):
     main(["delay-report", "--lines", lines, "--report", report], spark)
     rows = read_report(spark, report, "delay_report").groupBy("section", "position", "key", "value").count()
     assert rows.filter("count != 2").count() == 0
+
+
+def test_stream_stats_job_drains_landed_files(spark, sf0001, scratch):
+    from contrail.streaming.running import read_running
+
+    landing, changes, ckpt = (os.path.join(scratch, d) for d in ("landing", "changes", "checkpoint"))
+    legs = spark.read.parquet(os.path.join(sf0001, "flight_legs.parquet"))
+    legs.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    main(["stream-stats", "--statistic", "delay_summary", "--landing", landing, "--changes", changes, "--checkpoint", ckpt], spark)
+    assert read_running(spark, "delay_summary", changes).first().total_flights == legs.count()
