@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -48,3 +49,13 @@ def test_one_scan_per_ranked_airport_query(spark, sf0001):
     plan = plan_text(flight_queries.top_dest_ontime(spark, sf0001))
     assert plan.count("FileScan parquet") == 1
     assert "HashAggregate(keys=[dest" in plan
+
+
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_shuffles_carry_aggregates_only(spark, sf0001, name):
+    """Every exchange reads an aggregate's output: flight rows and lines are never shuffled."""
+    lines = plan_text(getattr(flight_queries, name)(spark, sf0001)).split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange " in line:
+            child = lines[i + 1] if i + 1 < len(lines) else ""
+            assert re.search(r"(HashAggregate|SortAggregate|ObjectHashAggregate)", child), (line, child)
