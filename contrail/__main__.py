@@ -22,7 +22,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import model_queries, reports
+from contrail.plans import ingest_jobs, model_queries, reports
 from contrail.plans.delay_model import DelayModel
 from contrail.session import build_session, run_folder
 from contrail.sources import ingest, landed
@@ -96,7 +96,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         rows.show(1000, truncate=False)
     elif args.job == "ingest":
         if args.strict:
-            ingest.write_ingest_strict(_lines(spark, args), args.out)
+            ingest_jobs.run_strict_ingest_job(spark, _lines(spark, args), args.out)
         else:
             ingest.write_ingest(_lines(spark, args), args.out)
     elif args.job == "classify":

@@ -30,7 +30,6 @@ FEATURE_COLUMNS = [
     "origin_idx",
     "dest_idx",
 ]
-EXAMPLE_COLUMNS = ["label", *FEATURE_COLUMNS]
 
 # Calendar slots are categorical with fixed arities: days of month 1..31 and days of week 1..7.
 MONTHDAY_ARITY = 31

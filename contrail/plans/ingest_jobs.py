@@ -18,9 +18,9 @@ def run_ingest_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataF
     return read_ingested_flights(spark, ingest_path)
 
 
-def run_strict_ingest_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``out_dir/flights`` only if no line is malformed; otherwise fail and write no rows."""
-    flights_path = os.path.join(out_dir, "flights")
+def run_strict_ingest_job(spark: SparkSession, lines: DataFrame, flights_path: str) -> DataFrame:
+    """Write the typed flights to ``flights_path`` only if no line is malformed; otherwise fail and
+    write no rows."""
     write_ingest_strict(lines, flights_path)
     return spark.read.parquet(flights_path)
 
