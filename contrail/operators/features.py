@@ -1,9 +1,9 @@
 """Model inputs: category numbering, the labelled feature table, feature vectors and slot arities.
 
 The category numbering is fitted once on all flights, before any sampling, from a single distributed
-distinct-values pass. Its labels (one per carrier or airport, not per flight) become a
-``StringIndexerModel`` per column that numbers values alphabetically from 0 and gives any value it has not seen
-the extra index n, so future flights with new airports or carriers are still scored.
+distinct-values pass. Its labels (one per carrier or airport, not per flight) become one
+``StringIndexerModel`` per column that numbers values alphabetically from 0 and gives any value it
+has not seen the extra index n, so future flights with new airports or carriers are still scored.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def labeled_vectors(examples: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return assembler.transform(examples).select(*keep, "label", "features")
 
 
-def labeled_vectors_unlabelled(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def feature_vectors(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``features`` for rows that have no label yet, such as flights still to be scored."""
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
     return assembler.transform(rows).select(*keep, "features")

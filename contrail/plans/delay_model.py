@@ -41,7 +41,7 @@ class DelayModel:
     def score(self, flights: DataFrame, key: str) -> DataFrame:
         """``key, prediction`` for every flight; unseen carriers and airports get the unknown index."""
         feats = features.feature_columns(flights, self.encoder, keep=(key,))
-        return tree.predict_delay(self.tree, features.labeled_vectors_unlabelled(feats, keep=(key,)), keep=(key,))
+        return tree.predict_delay(self.tree, features.feature_vectors(feats, keep=(key,)), keep=(key,))
 
 
 @dataclass
