@@ -6,6 +6,7 @@
     python -m contrail ingest --lines LANDED --out INGEST_TABLE [--strict]
     python -m contrail classify --lines LANDED --work FOLDER
     python -m contrail score --flights FLIGHT_LEGS --scheduled SCHEDULED --model FOLDER --out PREDICTIONS
+    python -m contrail score --model FOLDER --scheduled SCHEDULED --out PREDICTIONS   (reuse a model)
     python -m contrail stream-stats --statistic flights_by_origin --landing DIR --changes TABLE --checkpoint DIR
     python -m contrail stream-ingest --landing DIR --out INGEST_TABLE --checkpoint DIR
     python -m contrail stream-score --model FOLDER --landing DIR --out PREDICTIONS --checkpoint DIR
@@ -58,9 +59,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     p = with_lines(jobs.add_parser("classify"))
     p.add_argument("--work", required=True, help="folder for the ingest table and the trained model")
     p = jobs.add_parser("score")
-    p.add_argument("--flights", required=True, help="Parquet table of past flights to train on")
+    p.add_argument("--flights", help="Parquet table of past flights to train on; without it --model is loaded")
     p.add_argument("--scheduled", required=True, help="Parquet table of scheduled flights to score")
-    p.add_argument("--model", required=True, help="folder to save the trained model to")
+    p.add_argument("--model", required=True, help="model folder: written after training, or read when --flights is absent")
     p.add_argument("--out", required=True, help="predictions table to write")
     p = jobs.add_parser("stream-stats")
     p.add_argument("--statistic", required=True, choices=sorted(running.RUNNING_STATISTICS))
@@ -102,7 +103,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     elif args.job == "classify":
         model_queries.run_delay_classifier(spark, _lines(spark, args), args.work).show(truncate=False)
     elif args.job == "score":
-        model = model_queries.train_scoring_model(spark, spark.read.parquet(args.flights), args.model)
+        if args.flights:
+            model = model_queries.train_scoring_model(spark, spark.read.parquet(args.flights), args.model)
+        else:
+            model = DelayModel.load(args.model)
         model_queries.run_scoring(model, spark.read.parquet(args.scheduled), args.out)
     elif args.job == "stream-stats":
         running.start_running_statistic(

@@ -65,3 +65,12 @@ def test_stream_stats_job_drains_landed_files(spark, sf0001, scratch):
     legs.coalesce(1).write.parquet(os.path.join(landing, "a"))
     main(["stream-stats", "--statistic", "delay_summary", "--landing", landing, "--changes", changes, "--checkpoint", ckpt], spark)
     assert read_running(spark, "delay_summary", changes).first().total_flights == legs.count()
+
+
+def test_score_job_reuses_a_saved_model(spark, sf0001, scratch):
+    scheduled = os.path.join(sf0001, "scheduled_flights.parquet")
+    model = os.path.join(scratch, "model")
+    first, second = os.path.join(scratch, "p1"), os.path.join(scratch, "p2")
+    main(["score", "--flights", os.path.join(sf0001, "flight_legs.parquet"), "--scheduled", scheduled, "--model", model, "--out", first], spark)
+    main(["score", "--scheduled", scheduled, "--model", model, "--out", second], spark)
+    assert sorted(map(tuple, spark.read.parquet(first).collect())) == sorted(map(tuple, spark.read.parquet(second).collect()))
