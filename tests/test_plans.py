@@ -59,3 +59,13 @@ def test_shuffles_carry_aggregates_only(spark, sf0001, name):
         if "Exchange " in line:
             child = lines[i + 1] if i + 1 < len(lines) else ""
             assert re.search(r"(HashAggregate|SortAggregate|ObjectHashAggregate)", child), (line, child)
+
+
+def test_scoring_stays_in_the_jvm(spark, sf0001):
+    from contrail.plans.delay_model import fit_delay_model
+    from contrail.sources.tables import read_flight_legs, read_scheduled_flights
+
+    model, _ = fit_delay_model(read_flight_legs(spark, sf0001))
+    plan = plan_text(model.score(read_scheduled_flights(spark, sf0001), "sched_id"))
+    assert not any(node in plan for node in PYTHON_NODES)
+    assert "Exchange" not in plan  # scoring is a per-row map
