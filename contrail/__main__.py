@@ -52,6 +52,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         p.add_argument("--ingested", help="an ingest table written earlier, used instead of --lines")
         p.add_argument("--report", required=True, help="report table to append to")
         p.add_argument("--intended", action="store_true", help="use the headings' meaning for the changed sections")
+        p.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="report table format")
         p.add_argument("--work", help="folder for this run's ingest table (default: under spark.checkpoint.dir)")
     p = with_lines(jobs.add_parser("ingest"))
     p.add_argument("--out", required=True, help="ingest table to write (typed flights and quarantine)")
@@ -88,10 +89,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         report = args.job.replace("-", "_") + ("_intended" if args.intended else "")
         if args.ingested:
             flights = ingest.read_ingested_flights(spark, args.ingested)
-            rows = reports.append_flight_report(flights, args.report, report, args.intended)
+            rows = reports.append_flight_report(flights, args.report, report, args.intended, args.format)
         elif args.lines:
             work = args.work or run_folder(spark, report)
-            rows = reports.run_report(spark, _lines(spark, args), args.report, report, args.intended, work)
+            rows = reports.run_report(spark, _lines(spark, args), args.report, report, args.intended, work, args.format)
         else:
             parser.error("give --lines or --ingested")
         rows.show(1000, truncate=False)

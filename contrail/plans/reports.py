@@ -201,7 +201,15 @@ def delay_rows(flights: DataFrame, intended: bool = False) -> DataFrame:
     return number_sections([totals, origins, dests, *tail_rows])
 
 
-def run_report(spark: SparkSession, lines: DataFrame, report_path: str, report: str, intended: bool = False, work: str | None = None) -> DataFrame:
+def run_report(
+    spark: SparkSession,
+    lines: DataFrame,
+    report_path: str,
+    report: str,
+    intended: bool = False,
+    work: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
     """Ingest ``lines``, compute the report's sections and append them; returns this run's rows.
 
     The ingest table (typed flights and quarantine) goes to ``work``, a new run folder by default.
@@ -210,13 +218,13 @@ def run_report(spark: SparkSession, lines: DataFrame, report_path: str, report:
     work = work or run_folder(spark, report)
     ingest_path = os.path.join(work, "ingest")
     write_ingest(lines, ingest_path)
-    return append_flight_report(read_ingested_flights(spark, ingest_path), report_path, report, intended)
+    return append_flight_report(read_ingested_flights(spark, ingest_path), report_path, report, intended, fmt)
 
 
-def append_flight_report(flights: DataFrame, report_path: str, report: str, intended: bool = False) -> DataFrame:
+def append_flight_report(flights: DataFrame, report_path: str, report: str, intended: bool = False, fmt: str = "parquet") -> DataFrame:
     """Compute a report over a typed flight table (such as an earlier ingest) and append it."""
     build = summary_rows if report.startswith("summary_report") else delay_rows
-    return append_report(build(flights, intended), report_path, report)
+    return append_report(build(flights, intended), report_path, report, fmt=fmt)
 
 
 def default_report_path(spark: SparkSession) -> str:

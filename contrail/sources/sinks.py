@@ -14,15 +14,31 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from contrail.schema import REPORT_COLUMNS
+from contrail.schema import REPORT_COLUMNS, REPORT_SCHEMA
 
 
-def append_report(rows: DataFrame, report_path: str, report: str, run_id: str | None = None) -> DataFrame:
+# Report table formats: Parquet, or CSV text with a header line for readers outside Spark. In CSV a
+# missing value is written as \N, so that it stays distinct from empty text (the key of one-row results).
+REPORT_FORMATS = ("parquet", "csv")
+CSV_NULL = "\\N"
+STORED_SCHEMA = T.StructType(REPORT_SCHEMA.fields + [T.StructField("written_at", T.TimestampType(), True)])
+
+
+def _reader(spark: SparkSession, fmt: str):
+    if fmt == "csv":
+        return spark.read.schema(STORED_SCHEMA).option("header", "true").option("nullValue", CSV_NULL).format("csv")
+    return spark.read.format("parquet")
+
+
+def append_report(rows: DataFrame, report_path: str, report: str, run_id: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Append ``rows`` (section, position, key, value) under ``report``; returns this run's rows as stored.
 
     A report has a bounded number of rows (one per reported value), so the run is written as one file.
     """
+    if fmt not in REPORT_FORMATS:
+        raise ValueError(f"report format must be one of {REPORT_FORMATS}")
     run_id = run_id or uuid.uuid4().hex
     run_path = os.path.join(report_path, f"report={report}", f"run_id={run_id}")
     (
@@ -30,14 +46,17 @@ def append_report(rows: DataFrame, report_path: str, report: str, run_id: str |
         .withColumn("written_at", F.current_timestamp())
         .coalesce(1)
         .write.mode("errorifexists")
-        .parquet(run_path)
+        .option("header", "true")
+        .option("nullValue", CSV_NULL)
+        .format(fmt)
+        .save(run_path)
     )
-    return rows.sparkSession.read.parquet(run_path).select(*REPORT_COLUMNS)
+    return _reader(rows.sparkSession, fmt).load(run_path).select(*REPORT_COLUMNS)
 
 
-def read_report(spark: SparkSession, report_path: str, report: str, run_id: str | None = None) -> DataFrame:
+def read_report(spark: SparkSession, report_path: str, report: str, run_id: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Rows of one report, all runs or one run; the partition filters prune to the run's folder."""
-    df = spark.read.option("basePath", report_path).parquet(report_path).filter(F.col("report") == report)
+    df = _reader(spark, fmt).option("basePath", report_path).load(report_path).filter(F.col("report") == report)
     if run_id is not None:
         df = df.filter(F.col("run_id") == run_id)
     return df.select(*REPORT_COLUMNS)

@@ -96,3 +96,15 @@ def test_concurrent_runs_append_independently(spark, scratch):
         results = list(pool.map(lambda i: append_report(rows, path, "summary_report").count(), range(4)))
     assert results == [50] * 4
     assert read_report(spark, path, "summary_report").count() == 200
+
+
+def test_csv_report_round_trip(spark, edge_lines, scratch):
+    path = os.path.join(scratch, "report_csv")
+    parquet_rows = _rows(reports.run_report(spark, edge_lines, os.path.join(scratch, "report"), "delay_report"))
+    csv_rows = _rows(reports.run_report(spark, edge_lines, path, "delay_report", fmt="csv"))
+    assert csv_rows.keys() == parquet_rows.keys()
+    for k, (key, value) in parquet_rows.items():
+        assert csv_rows[k][0] == key
+        assert csv_rows[k][1] == pytest.approx(value)
+    reports.run_report(spark, edge_lines, path, "delay_report", fmt="csv")
+    assert read_report(spark, path, "delay_report", fmt="csv").count() == 2 * len(csv_rows)
