@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def _tail_ranking(tails: DataFrame, section: str, measure: str, descending: bool
     return grouped_rows(ranked, "tailnum", [Part(section, "avg_value", "avg_value", descending)])
 
 
-def summary_rows(flights: DataFrame, intended: bool = False) -> DataFrame:
+def summary_rows(flights: DataFrame, intended: bool = False, kept: list[DataFrame] | None = None) -> DataFrame:
     """Traffic, speed, correlation, weekday and carrier sections."""
     totals = grouped_rows(
         report_totals(flights),
@@ -141,8 +142,13 @@ def summary_rows(flights: DataFrame, intended: bool = False) -> DataFrame:
     return number_sections([totals, origins, dests, preview, *week, carrier])
 
 
-def delay_rows(flights: DataFrame, intended: bool = False) -> DataFrame:
-    """Delay counts, airport rankings and aircraft rankings."""
+def delay_rows(flights: DataFrame, intended: bool = False, kept: list[DataFrame] | None = None) -> DataFrame:
+    """Delay counts, airport rankings and aircraft rankings.
+
+    The four aircraft rankings read one per-tail aggregate. Each would otherwise be pruned to its own
+    column and aggregated from its own scan, so the aggregate is persisted (memory and disk; its size
+    is the number of aircraft) and listed in ``kept`` for the caller to release after the append.
+    """
     sfx = "_intended" if intended else ""
     k = airports.TOP_RANKED
     count_parts = [
@@ -190,7 +196,10 @@ def delay_rows(flights: DataFrame, intended: bool = False) -> DataFrame:
     origins = grouped_rows(airports.origin_profile(flights), "origin", origin_parts)
     dests = grouped_rows(airports.dest_profile(flights), "dest", dest_parts)
 
-    tails = aircraft.tail_profile(flights)
+    tails = aircraft.tail_profile(flights).select("tailnum", "dep_avg", "elapsed_avg", "arr_avg")
+    if kept is not None:
+        tails = tails.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(tails)
     arrival = "arr_avg" if intended else "elapsed_avg"
     tail_rows = [
         _tail_ranking(tails, "tails_highest_dep_delay.avg_value", "dep_avg", True),
@@ -224,7 +233,12 @@ def run_report(
 def append_flight_report(flights: DataFrame, report_path: str, report: str, intended: bool = False, fmt: str = "parquet") -> DataFrame:
     """Compute a report over a typed flight table (such as an earlier ingest) and append it."""
     build = summary_rows if report.startswith("summary_report") else delay_rows
-    return append_report(build(flights, intended), report_path, report, fmt=fmt)
+    kept: list[DataFrame] = []
+    try:
+        return append_report(build(flights, intended, kept), report_path, report, fmt=fmt)
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def default_report_path(spark: SparkSession) -> str:
