@@ -1,7 +1,7 @@
 """Continuous ingest: landed CSV lines in, typed flights and quarantined lines out.
 
 Each micro-batch is classified exactly as the batch ingest classifies lines and written as the same
-ingest table, partitioned by outcome (accepted rows typed, rejected lines with their reason). The
+ingest table, in its two parts (accepted rows typed, rejected lines with their reason). The
 classification is a per-line map, so the stream writes through Spark's file sink: each batch's files
 are committed in the sink's log, readers see only committed batches, and a restart resumes from the
 checkpoint without losing a line or writing one twice.
@@ -28,7 +28,7 @@ def start_ingest_stream(
     writer = (
         ingest_table(flight_lines_stream(spark, landing_dir, max_files_per_trigger))
         .writeStream.format("parquet")
-        .partitionBy("outcome")
+        .partitionBy("part")
         .option("checkpointLocation", checkpoint_path)
         .option("path", ingest_path)
         .outputMode("append")
