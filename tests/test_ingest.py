@@ -140,3 +140,24 @@ def test_validation_splits_each_accepted_line_once(spark, case_lines):
     assert plan.count("split(") == 2
     condition = plan[plan.index("Filter"):]
     assert condition.index("RLIKE") < condition.index("split(")
+
+
+def test_compressed_files_are_numbered_per_file(spark, scratch):
+    import gzip
+
+    folder = os.path.join(scratch, "gz")
+    os.makedirs(folder)
+    for name, n in (("a.csv.gz", 3000), ("b.csv.gz", 10)):
+        with gzip.open(os.path.join(folder, name), "wt") as fh:
+            fh.write("\n".join(f"{name}-{i}" for i in range(1, n + 1)) + "\n")
+    lines = landed.read_landed_files(spark, folder)
+    assert lines.count() == 3010
+    assert lines.filter(
+        F.col("value") != F.concat(F.regexp_extract("source_file", r"([^/]+)$", 1), F.lit("-"), F.col("line_no").cast("string"))
+    ).count() == 0
+
+
+def test_drop_header_on_empty_input(spark):
+    empty = spark.createDataFrame([], LINE_SCHEMA)
+    assert landed.drop_header_lines(empty).count() == 0
+    assert landed.first_line(empty) is None
