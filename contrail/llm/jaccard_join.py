@@ -35,14 +35,15 @@ from contrail.llm.text_arrays import mix, shingle_sets
 GROUP_BYTES = 32 << 20
 #: Shingle hashes of one block of a large cluster; a task holds two blocks.
 BLOCK_SHINGLES = 2_000_000
-#: Frequent shingles moved to the end of the list order. It is only an order: any number gives the same links.
-ORDERED_LAST = 100_000
+#: Shingles that make up at least this share of all are moved to the end of the list order, so there are never
+#: more of them than its inverse. It is only an order: any share gives the same links.
+FREQUENT_SHARE = 1e-6
 #: Set sizes that may be light. Beyond it enumeration costs more than lists at any input.
 LIGHT_LIMIT = 24
 
 FACTS = (
     "id long, n int, sig_a long, sig_b long, counted int, shared int, "
-    "part int, ids binary, lengths binary, codes binary, known binary"
+    "part int, block long, ids binary, lengths binary, codes binary, known binary"
 )
 
 
@@ -66,7 +67,7 @@ def _fact_batches(ids: np.ndarray, sets: list[np.ndarray], parts: int, below: in
     many documents makes one entry per batch, not one per document.
     """
     schema = pa.schema(
-        [("id", pa.int64()), ("n", pa.int32()), ("sig_a", pa.int64()), ("sig_b", pa.int64()), ("counted", pa.int32()), ("shared", pa.int32()), ("part", pa.int32())]
+        [("id", pa.int64()), ("n", pa.int32()), ("sig_a", pa.int64()), ("sig_b", pa.int64()), ("counted", pa.int32()), ("shared", pa.int32()), ("part", pa.int32()), ("block", pa.int64())]
         + [(k, pa.binary()) for k in ("ids", "lengths", "codes", "known")]
     )
     low = [s[: np.searchsorted(s, np.uint64(below))] if below else s for s in sets]
@@ -87,7 +88,7 @@ def _fact_batches(ids: np.ndarray, sets: list[np.ndarray], parts: int, below: in
     sizes = np.array([len(s) for s in sets], np.int32)
     none = lambda n, kind: pa.nulls(n, kind)
     columns = [pa.array(ids), pa.array(sizes), *(pa.array([s[k] for s in signatures], pa.int64()) for k in (0, 1)), pa.array(counted.astype(np.int32)), pa.array(shared)]
-    yield pa.RecordBatch.from_arrays([*columns, none(len(ids), pa.int32()), *[none(len(ids), pa.binary())] * 4], schema=schema)
+    yield pa.RecordBatch.from_arrays([*columns, none(len(ids), pa.int32()), none(len(ids), pa.int64()), *[none(len(ids), pa.binary())] * 4], schema=schema)
     edges = np.searchsorted(part, np.arange(parts + 1))
     for p in range(parts):
         s, e = edges[p], edges[p + 1]
@@ -100,30 +101,37 @@ def _fact_batches(ids: np.ndarray, sets: list[np.ndarray], parts: int, below: in
         known = short[s:e][twice[s:e] & ~same[s:e]]
         blobs = (ids[present], lengths.astype(np.int32), what[by_owner], known)
         yield pa.RecordBatch.from_arrays(
-            [*(none(1, f.type) for f in schema if f.name not in ("part", "ids", "lengths", "codes", "known")), pa.array([p], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)],
+            [*(none(1, f.type) for f in list(schema)[:6]), pa.array([p], pa.int32()), pa.array([int(ids[0])]), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)],
             schema=schema,
         )
 
 
 def _shared_in_group(table: pa.Table) -> pa.Table:
-    """Per document, how many of the group's codes that only its batch's one document had occur elsewhere."""
+    """Per batch and document, how many of the group's codes that only this document of its batch had occur elsewhere."""
     read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
-    ids, lengths, codes = (np.concatenate(read(*x)) for x in (("ids", np.int64), ("lengths", np.int32), ("codes", np.uint32)))
-    known = np.unique(np.concatenate(read("known", np.uint32)))
-    ordered = np.sort(codes)
-    again = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], known)
-    if not len(again):
-        return pa.table({"id": pa.array([], pa.int64()), "found": pa.array([], pa.int32())})
-    hit = again[np.minimum(np.searchsorted(again, codes), len(again) - 1)] == codes
-    sums = np.concatenate([[0], np.cumsum(hit)])
-    ends = np.cumsum(lengths)
-    found = sums[ends] - sums[ends - lengths]
-    return pa.table({"id": ids[found > 0], "found": found[found > 0].astype(np.int32)})
+    ids, lengths, codes = (read(*x) for x in (("ids", np.int64), ("lengths", np.int32), ("codes", np.uint32)))
+    ordered = np.sort(np.concatenate(codes))
+    again = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], np.concatenate(read("known", np.uint32)))
+    who, found = [], []
+    for own, length, code in zip(ids, lengths, codes):
+        hit = again[np.minimum(np.searchsorted(again, code), len(again) - 1)] == code if len(again) else np.zeros(len(code), bool)
+        number = np.bincount(np.repeat(np.arange(len(own)), length)[hit], minlength=len(own)).astype(np.int32)
+        who.append(own[number > 0].tobytes())
+        found.append(number[number > 0].tobytes())
+    return pa.table({"block": table["block"], "ids": pa.array(who, pa.binary()), "found": pa.array(found, pa.binary())})
+
+
+def _found_in_block(table: pa.Table) -> pa.Table:
+    """What all groups found for the documents of a batch, one row per document."""
+    ids, found = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]]) for name, kind in (("ids", np.int64), ("found", np.int32)))
+    who, place = np.unique(ids, return_inverse=True)
+    return pa.table({"id": who, "found": np.bincount(place, found, len(who)).astype(np.int32)})
 
 
 def _matchable(facts: DataFrame, percent: int) -> DataFrame:
     """Sets of which enough shingles occur in other sets for a match to be possible."""
-    found = facts.filter("part IS NOT NULL").groupBy("part").applyInArrow(_shared_in_group, "id long, found int")
+    found = facts.filter("part IS NOT NULL").groupBy("part").applyInArrow(_shared_in_group, "block long, ids binary, found binary")
+    found = found.groupBy("block").applyInArrow(_found_in_block, "id long, found int")
     found = found.groupBy("id").agg(F.sum("found").alias("found"))
     sets = facts.filter("part IS NULL AND n > 0 AND id IS NOT NULL").select("id", "n", "sig_a", "sig_b", "counted", "shared")
     alone = F.col("counted") - F.col("shared") - F.coalesce("found", F.lit(0))
@@ -245,11 +253,12 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _frequent(sets: DataFrame) -> np.ndarray:
-    """The most frequent shingles, at most ``ORDERED_LAST``, each with its rank from rare to frequent."""
-    rows = sets.select("shingles").mapInArrow(_shingle_rows, "code long").groupBy("code").count().filter("count > 2")
-    top = rows.orderBy(F.desc("count"), "code").limit(ORDERED_LAST).toPandas()
+    """The frequent shingles by code, each with its number of sets."""
+    least = max(3.0, FREQUENT_SHARE * (sets.agg(F.sum("n")).first()[0] or 0))
+    counts = sets.select("shingles").mapInArrow(_shingle_rows, "code long").groupBy("code").count()
+    top = counts.filter(F.col("count") >= least).toPandas()
     out = np.zeros(len(top), [("code", np.uint64), ("rank", np.int64)])
-    out["code"], out["rank"] = top["code"].to_numpy(np.int64).view(np.uint64), np.arange(len(top), 0, -1)
+    out["code"], out["rank"] = top["code"].to_numpy(np.int64).view(np.uint64), top["count"]
     return np.sort(out, order="code")
 
 
