@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from contrail.llm.tables import group_count
 from contrail.llm.text_arrays import SPAN, mix, prefix_hash, row_groups, text_bytes
 
-#: Text bytes whose anchors meet in one group; about 5 million anchors of 4 bytes.
-GROUP_BYTES = 64 << 20
+#: Text bytes whose anchors meet in one group; about a million anchors, of which the repeated ones bring text.
+GROUP_BYTES = 16 << 20
 #: Bytes up to which suffixes are sorted by keys; longer common prefixes go to blind tries.
 SHALLOW = 16
 #: Segments that a task holds before it packs them; about 100 bytes each.
@@ -110,8 +110,10 @@ def _owners(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([np.asarray(batch.column(k), np.int64) for k in (0, 1)], axis=1)
 
 
-def _blob_batch(part: int, names: list[str], blobs: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)], ["part", *names])
+def _blob_batch(part: int, owners: np.ndarray, names: list[str], blobs: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    """One row of packed arrays for a group. ``block`` names the batch, so that answers find back to it."""
+    block = int((mix(owners[:1, 0].view(np.uint64)) + owners[:1, 1].view(np.uint64)).view(np.int64)[0])
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([block], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)], ["part", "block", *names])
 
 
 def _joined(table: pa.Table, **kinds: type) -> list[np.ndarray]:
@@ -163,25 +165,41 @@ def _anchor_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatch
     def packed(part: int, owners: np.ndarray, owner: np.ndarray, codes: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(owner, kind="stable")
         present, lengths = np.unique(owner, return_counts=True)
-        return _blob_batch(part, ["owners", "lengths", "codes", "known"], (owners[present], lengths, codes[order], known))
+        return _blob_batch(part, owners, ["owners", "lengths", "codes", "known"], (owners[present], lengths, codes[order], known))
 
     return run
 
 
 def _repeated_anchors(table: pa.Table) -> pa.Table:
-    """The anchors of a group that more than one document has, per document."""
-    owners, lengths, codes, known = _joined(table, owners=np.int64, lengths=np.int64, codes=np.uint32, known=np.uint32)
-    if table["part"][0].as_py() >= 0:
-        ordered = np.sort(codes)
-        again = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], known)
-        if not len(again):
-            return _blob_rows(owners[:0], lengths[:0], codes[:0], "codes")
-        hit = again[np.minimum(np.searchsorted(again, codes), len(again) - 1)] == codes
-        sums = np.concatenate([[0], np.cumsum(hit)])
-        ends = np.cumsum(lengths)
-        codes, lengths = codes[hit], sums[ends] - sums[ends - lengths]
-        owners, lengths = owners[lengths > 0], lengths[lengths > 0]
-    return _blob_rows(owners, lengths, codes, "codes")
+    """The anchors of a group that more than one document has, packed per batch."""
+    if table["part"][0].as_py() < 0:
+        return table.select(["block", "owners", "lengths", "codes"])
+    codes, known = _joined(table, codes=np.uint32, known=np.uint32)
+    ordered = np.sort(codes)
+    again = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], known)
+    out = []
+    for row in table.select(["owners", "lengths", "codes"]).to_batches(max_chunksize=1):
+        owners, lengths, codes = _joined(pa.table(row), owners=np.int64, lengths=np.int64, codes=np.uint32)
+        hit = again[np.minimum(np.searchsorted(again, codes), len(again) - 1)] == codes if len(again) else np.zeros(len(codes), bool)
+        lengths = np.bincount(np.repeat(np.arange(len(owners)), lengths)[hit], minlength=len(owners))
+        out.append([x.tobytes() for x in (owners[lengths > 0], lengths[lengths > 0], codes[hit])])
+    return pa.table({"block": table["block"], **{name: pa.array(x, pa.binary()) for name, x in zip(("owners", "lengths", "codes"), zip(*out))}})
+
+
+def _anchors_of_block(table: pa.Table) -> pa.Table:
+    """The repeated anchors of each document of a batch, in order."""
+    owners, lengths, codes = _joined(table, owners=np.int64, lengths=np.int64, codes=np.uint32)
+    owners = np.repeat(owners, lengths, axis=0)
+    order = np.lexsort((codes, owners[:, 1], owners[:, 0]))
+    return _rows_by_owner(owners[order], codes[order], "codes")
+
+
+def _rows_by_owner(owners: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
+    """One row per owner with its values; equal owners stand together."""
+    new = np.ones(len(owners), bool)
+    new[1:] = (owners[1:] != owners[:-1]).any(axis=1)
+    at = np.flatnonzero(new)
+    return _blob_rows(owners[at], np.diff([*at, len(owners)]), values, name)
 
 
 def _text_rows(data: np.ndarray, first: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
@@ -239,13 +257,13 @@ def _segment_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatc
         order, _, least = _equal_segments(codes, windows, texts, owners[:, 0], starts)
         late = owners[order][:, 0] > least
         gone, kept = order[late], order[~late]
-        yield _blob_batch(-1 - int(codes[0] % np.uint64(parts)), SEGMENTS, (owners[gone], starts[gone], windows[gone], codes[:0], texts[:0]))
+        yield _blob_batch(-1 - int(codes[0] % np.uint64(parts)), owners, SEGMENTS, (owners[gone], starts[gone], windows[gone], codes[:0], texts[:0]))
         part = _part(codes[kept], parts)
         kept = kept[np.argsort(part, kind="stable")]
         edges = np.searchsorted(np.sort(part), np.arange(parts + 1))
         for p in np.flatnonzero(edges[1:] > edges[:-1]).tolist():
             at = kept[edges[p] : edges[p + 1]]
-            yield _blob_batch(p, SEGMENTS, (owners[at], starts[at], windows[at], codes[at], texts[at]))
+            yield _blob_batch(p, owners, SEGMENTS, (owners[at], starts[at], windows[at], codes[at], texts[at]))
 
     return run
 
@@ -328,12 +346,13 @@ def suffix_classes(texts: np.ndarray, row: np.ndarray, start: np.ndarray, length
 
 
 def _repeats(length: int) -> Callable[[pa.Table], pa.Table]:
-    """Runs of windows (start, number) that a document with a smaller key has too, per document."""
+    """Runs of windows (start, number) that a document with a smaller key has too, packed per batch."""
 
     def run(table: pa.Table) -> pa.Table:
         owners, starts, windows = _joined(table, owners=np.int64, starts=np.int64, windows=np.int64)
         if table["part"][0].as_py() < 0:
-            return by_owner(owners, starts, windows)
+            return table.select(["block", "owners", "starts", "windows"])
+        blocks = np.repeat(np.asarray(table["block"].combine_chunks()), [len(x.as_buffer()) // 8 for x in table["starts"]])
         codes, texts = _joined(table, codes=np.uint64, texts=np.uint8)
         texts = texts.reshape(-1, _width(length))
         # Equal segments of an anchor: the smallest key stands for them, all others lose the segment.
@@ -345,7 +364,7 @@ def _repeats(length: int) -> Callable[[pa.Table], pa.Table]:
         number = np.repeat(np.add.reduceat(new.astype(np.int64), at), np.diff([*at, len(order)]))
         one = one[number[~late] > 1]
         if not len(one):
-            return by_owner(owners[gone], starts[gone], windows[gone])
+            return packed(blocks[gone], owners[gone], starts[gone], windows[gone])
         row = np.repeat(np.arange(len(one)), windows[one])
         start = np.arange(len(row)) - np.repeat(np.cumsum(windows[one]) - windows[one], windows[one])
         rank = suffix_classes(texts[one], row, start, length)
@@ -354,22 +373,32 @@ def _repeats(length: int) -> Callable[[pa.Table], pa.Table]:
         at = np.flatnonzero(np.concatenate([[True], rank[order][1:] != rank[order][:-1]]))
         late = order[ids[order] > np.repeat(ids[order][at], np.diff([*at, len(order)]))]
         single = one[row[late]]
-        return by_owner(
+        return packed(
+            np.concatenate([blocks[gone], blocks[single]]),
             np.concatenate([owners[gone], owners[single]]),
             np.concatenate([starts[gone], starts[single] + start[late]]),
             np.concatenate([windows[gone], np.ones(len(late), np.int64)]),
         )
 
-    def by_owner(owners: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa.Table:
-        order = np.lexsort((starts, owners[:, 1], owners[:, 0]))
-        owners = owners[order]
-        at = np.flatnonzero(np.concatenate([np.ones(min(1, len(owners)), bool), (owners[1:] != owners[:-1]).any(axis=1)]))
-        lengths = np.diff([*at, len(owners)])
-        return _blob_rows(owners[at], lengths, np.stack([starts[order], windows[order]], axis=1).view("i8,i8").ravel(), "runs")
+    def packed(blocks: np.ndarray, owners: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa.Table:
+        order = np.argsort(blocks, kind="stable")
+        blocks = blocks[order]
+        edges = [*np.flatnonzero(np.concatenate([np.ones(min(1, len(blocks)), bool), blocks[1:] != blocks[:-1]])), len(blocks)]
+        parts = [order[s:e] for s, e in zip(edges[:-1], edges[1:])]
+        blobs = {name: pa.array([x[p].tobytes() for p in parts], pa.binary()) for name, x in (("owners", owners), ("starts", starts), ("windows", windows))}
+        return pa.table({"block": pa.array(blocks[edges[:-1]], pa.int64()), **blobs})
 
     return run
 
 
+def _runs_of_block(table: pa.Table) -> pa.Table:
+    """The repeated runs of windows (start, number) of each document of a batch."""
+    owners, starts, windows = _joined(table, owners=np.int64, starts=np.int64, windows=np.int64)
+    order = np.lexsort((starts, owners[:, 1], owners[:, 0]))
+    runs = np.stack([starts[order], windows[order]], axis=1).view("i8,i8").ravel()
+    return _rows_by_owner(owners[order], runs, "runs")
+
+
 def _cut_texts(length: int, as_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut the removed runs out of each text; a copy of an earlier text loses everything.
 
@@ -420,12 +449,14 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", key: str
     first = digests.select("first.id", "first.hash", F.lit(True).alias("first"))
     keys = ["id", "hash"]
     texts = rows.join(first, keys)
-    blobs = lambda names: "part int, " + ", ".join(f"{x} binary" for x in names)
+    blobs = lambda names: "part int, block long, " + ", ".join(f"{x} binary" for x in names)
     anchors = texts.select(*keys, "text").mapInArrow(_anchor_blocks(parts, length), blobs(["owners", "lengths", "codes", "known"]))
-    anchors = anchors.groupBy("part").applyInArrow(_repeated_anchors, "id long, hash long, codes binary")
+    anchors = anchors.groupBy("part").applyInArrow(_repeated_anchors, "block long, owners binary, lengths binary, codes binary")
+    anchors = anchors.groupBy("block").applyInArrow(_anchors_of_block, "id long, hash long, codes binary")
     anchors = anchors.groupBy(*keys).agg(F.collect_list("codes").alias("codes"))
     found = rows.join(anchors, keys).select(*keys, "text", "codes").mapInArrow(_segment_blocks(parts, length), blobs(SEGMENTS))
-    runs = found.groupBy("part").applyInArrow(_repeats(length), "id long, hash long, runs binary")
+    runs = found.groupBy("part").applyInArrow(_repeats(length), "block long, owners binary, starts binary, windows binary")
+    runs = runs.groupBy("block").applyInArrow(_runs_of_block, "id long, hash long, runs binary")
     runs = runs.groupBy(*keys).agg(F.collect_list("runs").alias("runs"))
     copy = F.col("first").isNull() & (F.octet_length("text") >= length)
     judged = rows.join(first, keys, "left").join(runs, keys, "left").select(*keys, "text", copy.alias("copy"), "runs")
