@@ -32,7 +32,9 @@ def connected_components(pairs: DataFrame, name: str) -> Stored:
     very many neighbours is never held in one task. Each round is written to the shared folder and its
     predecessor removed.
     """
-    now = Stored(_small_star(pairs.toDF("a", "b")), name)
+    given = Stored(pairs.toDF("a", "b"), name)  # read twice below
+    now = Stored(_small_star(given.df), name)
+    given.drop()
     seen = None
     while True:
         mark = now.df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -35,9 +35,8 @@ from contrail.llm.text_arrays import mix, shingle_sets
 GROUP_BYTES = 32 << 20
 #: Shingle hashes of one block of a large cluster; a task holds two blocks.
 BLOCK_SHINGLES = 2_000_000
-#: Shingles that make up at least this share of all are moved to the end of the list order, so there are never
-#: more of them than its inverse. It is only an order: any share gives the same links.
-FREQUENT_SHARE = 1e-6
+#: Sets that are packed into one row while their shingles are counted.
+PACKED_SETS = 1000
 #: Set sizes that may be light. Beyond it enumeration costs more than lists at any input.
 LIGHT_LIMIT = 24
 
@@ -225,41 +224,69 @@ def _light_links(sets: DataFrame, percent: int) -> DataFrame:
     return rows.join(first, ["key", "common"]).filter(fits & (F.col("id") != F.col("first.id"))).select(F.col("id").alias("a"), F.col("first.id").alias("b"))
 
 
-def _listed(percent: int, last: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The shingles under which each set is listed: its first ones, frequent shingles ordered last."""
+def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many sets in one row: ids, sizes and shingles; the first id names the row."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, PACKED_SETS):
+            ids = np.asarray(batch.column(0), np.int64)[a : a + PACKED_SETS]
+            sets = [x.as_buffer() for x in batch.column(1)[a : a + PACKED_SETS]]
+            sizes = np.array([len(x) // 8 for x in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[:1]), *(pa.array([x], pa.binary()) for x in (ids.tobytes(), sizes.tobytes(), b"".join(sets)))], ["block", "ids", "sizes", "shingles"])
+
+
+def _to_count(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row's distinct shingles and their numbers, cut into ``parts`` ranges of values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, ids = [], []
-            for i, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.frombuffer(raw.as_buffer(), np.uint64)
-                need = (100 - percent) * len(own) // 100 + 1
-                if len(last):
-                    at = np.minimum(np.searchsorted(last["code"], own), len(last) - 1)
-                    rank = np.where(last["code"][at] == own, last["rank"][at], 0)
-                    own = own[np.argsort(rank, kind="stable")]
-                keys.append(own[:need])
-                ids.append(np.full(need, i, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(_signed(np.concatenate([*keys, np.zeros(0, np.uint64)]))), pa.array(np.concatenate([*ids, np.zeros(0, np.int64)]))], ["key", "id"])
+            for block, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
+                codes, number = np.unique(np.frombuffer(raw.as_buffer(), np.uint64), return_counts=True)
+                cuts = np.searchsorted(codes, np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)).tolist()
+                spans = list(zip([0, *cuts], [*cuts, len(codes)]))
+                blobs = ([x[s:e].tobytes() for s, e in spans] for x in (codes, number))
+                yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([block] * parts, pa.int64()), *(pa.array(x, pa.binary()) for x in blobs)], ["part", "block", "codes", "number"])
 
     return run
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a in range(0, batch.num_rows, 1024):
-            own = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.slice(a, 1024).column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*own, np.zeros(0, np.int64)]))], ["code"])
+def _counted(table: pa.Table) -> pa.Table:
+    """For each row of a range, in how many sets of all rows its shingles are."""
+    codes = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["codes"]]
+    number = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["number"]])
+    place = np.unique(np.concatenate(codes), return_inverse=True)[1]
+    total = np.bincount(place, number).astype(np.int64)[place] if len(place) else number
+    ends = np.cumsum([len(c) for c in codes])
+    return pa.table({"part": table["part"], "block": table["block"], "number": pa.array([total[e - len(c) : e].tobytes() for c, e in zip(codes, ends)], pa.binary())})
+
+
+def _listed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The shingles under which each set is listed: its rarest ones. Those of a single set list nothing."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, sizes, raw, ranges in zip(*(c.to_pylist() for c in batch.columns)):
+                codes, place = np.unique(np.frombuffer(raw, np.uint64), return_inverse=True)
+                total = np.concatenate([np.frombuffer(r["number"], np.int64) for r in sorted(ranges, key=lambda r: r["part"])])[place]
+                sizes = np.frombuffer(sizes, np.int64)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((place, total, owner))
+                nth = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                first = order[nth <= np.repeat((100 - percent) * sizes // 100, sizes)]
+                first = first[total[first] > 1]
+                yield pa.RecordBatch.from_arrays([pa.array(_signed(codes[place[first]])), pa.array(np.frombuffer(ids, np.int64)[owner[first]])], ["key", "id"])
+
+    return run
 
 
-def _frequent(sets: DataFrame) -> np.ndarray:
-    """The frequent shingles by code, each with its number of sets."""
-    least = max(3.0, FREQUENT_SHARE * (sets.agg(F.sum("n")).first()[0] or 0))
-    counts = sets.select("shingles").mapInArrow(_shingle_rows, "code long").groupBy("code").count()
-    top = counts.filter(F.col("count") >= least).toPandas()
-    out = np.zeros(len(top), [("code", np.uint64), ("rank", np.int64)])
-    out["code"], out["rank"] = top["code"].to_numpy(np.int64).view(np.uint64), top["count"]
-    return np.sort(out, order="code")
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(key, id): as many of each set's rarest shingles as a match must share one of."""
+    packed = sets.select("id", "shingles").mapInArrow(_packed_sets, "block long, ids binary, sizes binary, shingles binary")
+    packed = Stored(packed, "packed_sets").df
+    parts = group_count(packed, "shingles", GROUP_BYTES)
+    counts = packed.select("block", "shingles").mapInArrow(_to_count(parts), "part int, block long, codes binary, number binary")
+    counts = counts.groupBy("part").applyInArrow(_counted, "part int, block long, number binary")
+    ranges = counts.groupBy("block").agg(F.collect_list(F.struct("part", "number")).alias("ranges"))
+    return packed.join(ranges, "block").select("ids", "sizes", "shingles", "ranges").mapInArrow(_listed(percent), "key long, id long")
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -329,7 +356,7 @@ def _heavy_links(sets: DataFrame, percent: int) -> DataFrame:
     A cluster beyond ``BLOCK_SHINGLES`` is split into blocks and every pair of blocks is compared, so a
     task's memory stays bounded whatever the cluster's size.
     """
-    rows = sets.select("id", "shingles").mapInArrow(_listed(percent, _frequent(sets)), "key long, id long")
+    rows = _rarest_shingles(sets, percent)
     first = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("key", "first")
     together = rows.join(first, "key").filter("id != first").select("id", "first").distinct()
     clusters = connected_components(together, "shingle_clusters")
