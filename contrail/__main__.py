@@ -70,17 +70,20 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     p.add_argument("--changes", required=True, help="change table the statistic appends to")
     p.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
     p.add_argument("--every", help="trigger interval; without it the job drains and stops")
+    p.add_argument("--max-files", type=int, help="most files in one micro-batch (default: no limit)")
     p = jobs.add_parser("stream-ingest")
     p.add_argument("--landing", required=True, help="folder where landed line files arrive")
     p.add_argument("--out", required=True, help="ingest table the stream writes")
     p.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
     p.add_argument("--every", help="trigger interval; without it the job drains and stops")
+    p.add_argument("--max-files", type=int, help="most files in one micro-batch (default: no limit)")
     p = jobs.add_parser("stream-score")
     p.add_argument("--model", required=True, help="folder of a model saved by the score job")
     p.add_argument("--landing", required=True, help="folder where scheduled-flight files land")
     p.add_argument("--out", required=True, help="predictions table the stream writes")
     p.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
     p.add_argument("--every", help="trigger interval; without it the job drains and stops")
+    p.add_argument("--max-files", type=int, help="most files in one micro-batch (default: no limit)")
     args = parser.parse_args(argv)
 
     owned = spark is None
@@ -95,7 +98,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
             rows = reports.run_report(spark, _lines(spark, args), args.report, report, args.intended, work, args.format)
         else:
             parser.error("give --lines or --ingested")
-        rows.show(1000, truncate=False)
+        rows.show(rows.count(), truncate=False)
     elif args.job == "ingest":
         if args.strict:
             ingest_jobs.run_strict_ingest_job(spark, _lines(spark, args), args.out)
@@ -111,13 +114,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         model_queries.run_scoring(model, spark.read.parquet(args.scheduled), args.out)
     elif args.job == "stream-stats":
         running.start_running_statistic(
-            spark, args.statistic, args.landing, args.changes, args.checkpoint, processing_time=args.every
+            spark, args.statistic, args.landing, args.changes, args.checkpoint, args.max_files, args.every
         ).awaitTermination()
     elif args.job == "stream-ingest":
-        stream_ingest.start_ingest_stream(spark, args.landing, args.out, args.checkpoint, processing_time=args.every).awaitTermination()
+        stream_ingest.start_ingest_stream(spark, args.landing, args.out, args.checkpoint, args.max_files, args.every).awaitTermination()
     elif args.job == "stream-score":
         model = DelayModel.load(args.model)
-        scoring.start_scoring_stream(spark, model, args.landing, args.out, args.checkpoint, processing_time=args.every).awaitTermination()
+        scoring.start_scoring_stream(spark, model, args.landing, args.out, args.checkpoint, args.max_files, args.every).awaitTermination()
     if owned:
         spark.stop()
 

@@ -47,8 +47,12 @@ def checked_index(text: str | Column, low: int, high: int, what: str) -> Column:
 
 
 def truncated(c: str | Column) -> Column:
-    """A clock time truncated toward zero (800.9 becomes 800.0); HHMM is kept as is."""
-    return col(c).cast("int").cast("double")
+    """A clock time truncated toward zero (800.9 becomes 800.0); HHMM is kept as is.
+
+    Any double works: from 2**53 on, a double is whole already.
+    """
+    value = col(c).cast("double")
+    return F.when(F.abs(value) < F.lit(2.0**53), value - value % F.lit(1.0)).otherwise(value)
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:

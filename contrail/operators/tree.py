@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import count_where, percent
-from contrail.session import spread_to_cores
+from contrail.session import run_folder
 
 # Tree settings: Gini impurity, depth at most 9, and up to 7000 bins per continuous slot.
 MAX_DEPTH = 9
@@ -30,28 +30,25 @@ def delay_tree_estimator(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, s
     )
 
 
-# Most training partitions per core. Each tree level gathers one statistics block per (partition, node),
-# about 68 KB per node with 7000-bin slots, so the partition count bounds that shuffle.
-PARTITIONS_PER_CORE = 4
+def training_input(train: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Write the training rows once and train from that table.
 
-
-def training_input(train: DataFrame, per_core: int = PARTITIONS_PER_CORE) -> DataFrame:
-    """Fit the trainer's partitions to the cluster.
-
-    The trainer passes over one RDD of its input several times (size, split candidates, binning) and
-    then once per level. Too few partitions leave cores idle, so a small input is spread once in that
-    RDD's lineage; too many multiply the per-level statistics shuffle, so a large input is coalesced,
-    without a shuffle, to ``per_core`` partitions per core.
+    The trainer passes over its input several times (size, split candidates, binning) before it caches
+    it, so the rows should not be encoded anew each time. Each tree level gathers one statistics block
+    per (partition, node), about 68 KB per node with 7000-bin slots. ``partitions`` deals the rows out to
+    that many partitions first; by default they stay as they come, whatever the cluster's size.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() > per_core * cores:
-        return train.coalesce(per_core * cores)
-    return spread_to_cores(train)
+    spark = train.sparkSession
+    folder = run_folder(spark, "tree_training")
+    (train.repartition(partitions) if partitions else train).write.parquet(folder)
+    return spark.read.schema(train.schema).parquet(folder)
 
 
-def train_delay_tree(train: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> DecisionTreeClassificationModel:
+def train_delay_tree(
+    train: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, partitions: int | None = None
+) -> DecisionTreeClassificationModel:
     """Fit the tree on labelled vectors; categorical slots come from the features' metadata."""
-    return delay_tree_estimator(max_depth, max_bins).fit(training_input(train))
+    return delay_tree_estimator(max_depth, max_bins).fit(training_input(train, partitions))
 
 
 def tree_size(spark: SparkSession, model: DecisionTreeClassificationModel) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aircraft, airports, carriers, categories, correlation, counts, weekday
+from contrail.operators import aircraft, airports, carriers, categories, correlation, counts, deliveries, weekday
 from contrail.sources import ingest, landed
 from contrail.sources.tables import read_flight_legs, read_flight_lines
 
@@ -302,3 +302,20 @@ def ingest_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_flights_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strict ingest: evaluating the result fails when any non-header line is malformed."""
     return ingest.ingest_flights_strict(_lines(spark, base_dir))
+
+
+# Repeated deliveries.
+
+def latest_delivery_flights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per flight, its latest delivery, for analyses that must not count a flight twice."""
+    return deliveries.latest_deliveries(_legs(spark, base_dir))
+
+
+def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed's re-delivery rate per carrier and landing day."""
+    return deliveries.redelivery_report(_legs(spark, base_dir))
+
+
+def late_aircraft_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departure delays per origin after a late and after an on-time arrival of the same aircraft."""
+    return deliveries.late_aircraft_report(_legs(spark, base_dir))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
+from contrail.schema import FLIGHT_FIELDS
 from contrail.session import run_folder
 from contrail.sources.ingest import read_ingested_flights, write_ingest, write_ingest_strict
 from contrail.sources.tables import read_flight_lines
@@ -22,7 +24,8 @@ def run_strict_ingest_job(spark: SparkSession, lines: DataFrame, flights_path: s
     """Write the typed flights to ``flights_path`` only if no line is malformed; otherwise fail and
     write no rows."""
     write_ingest_strict(lines, flights_path)
-    return spark.read.parquet(flights_path)
+    schema = StructType([StructField(name, dtype) for name, dtype in FLIGHT_FIELDS])
+    return spark.read.schema(schema).parquet(flights_path)
 
 
 def ingest_flights(spark: SparkSession, base_dir: str) -> DataFrame:

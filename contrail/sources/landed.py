@@ -5,45 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.session import work_dir
-
-
-# Largest number of read splits whose line counts (about 150 bytes each) are broadcast to the line scan.
-# One split holds up to spark.sql.files.maxPartitionBytes of text (128 MB by default), so this covers
-# about 25 TB per read.
-MAX_BROADCAST_SPLITS = 200_000
+from contrail.session import run_folder
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Read landed text files as ``source_file, line_no, value`` rows, with line numbers from 1 per file.
 
-    Files are read in splits by the text source, so a large file is read by many tasks. Each row gets
-    its split's start offset and a row id that counts up within the task; the line number is the count
-    of lines in earlier splits of the same file plus the row's place in its own split. Only the small
-    per-split count table is aggregated and windowed, never the lines of a whole file.
-
-    The per-split table is computed first and counted. Up to ``MAX_BROADCAST_SPLITS`` rows it is
-    broadcast, so the lines are numbered where they are read, without a shuffle; beyond that the join
-    is left to the planner.
+    Files are read in splits by the text source, so a large file is read by many tasks. Each line gets
+    its split's start offset and a row id that counts up within the task. How files are split depends on
+    the executors present, so the lines are written to a new run folder with both values, once, and
+    everything after reads that table. The line number is the count of lines in earlier splits of the
+    same file plus the line's place in its own split. Only the small per-split table is windowed, never
+    the lines of a whole file. A line whose split is missing from that table fails the job.
     """
-    work_dir(spark)  # the per-split table is checkpointed to the shared work folder
+    folder = run_folder(spark, "landed_lines")
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
         "value",
     )
-    blocks = raw.groupBy("source_file", "block_start").agg(
+    raw.write.parquet(folder)
+    lines = spark.read.schema(raw.schema).parquet(folder)
+    blocks = lines.groupBy("source_file", "block_start").agg(
         F.count(F.lit(1)).alias("block_lines"), F.min("row_id").alias("first_row_id")
     )
     earlier = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("block_lines").over(earlier), F.lit(0))).checkpoint()
-    if blocks.count() <= MAX_BROADCAST_SPLITS:
-        blocks = F.broadcast(blocks)
-    return raw.join(blocks, ["source_file", "block_start"]).select(
-        "source_file",
-        (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + F.lit(1)).alias("line_no"),
-        "value",
+    blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("block_lines").over(earlier), F.lit(0)))
+    line_no = F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + F.lit(1)
+    missing = F.raise_error(F.concat(F.lit("no split for a line of "), "source_file")).cast("long")
+    return lines.join(blocks, ["source_file", "block_start"], "left").select(
+        "source_file", F.when(line_no.isNotNull(), line_no).otherwise(missing).alias("line_no"), "value"
     )
 
 

@@ -21,7 +21,7 @@ def start_ingest_stream(
     landing_dir: str,
     ingest_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start ingesting line files landing under ``landing_dir``; drains and stops without ``processing_time``."""

@@ -71,8 +71,9 @@ STATISTIC_KEYS: dict[str, list[str]] = {
 
 def _changes_writer(changes_path: str) -> Callable[[DataFrame, int], None]:
     def write(changed: DataFrame, batch_id: int) -> None:
-        # A batch changes at most one row per key, so each batch is one small file.
-        changed.coalesce(1).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes_path)
+        # A batch changes at most one row per key, so each batch is one small file. The shuffle keeps the
+        # aggregation before it in one task per state partition.
+        changed.repartition(1).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes_path)
 
     return write
 
@@ -83,14 +84,14 @@ def start_running_statistic(
     landing_dir: str,
     changes_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start one running statistic over the flight rows landing under ``landing_dir``; its changes
     are appended under ``changes_path``, read with ``read_running``.
 
-    With ``processing_time`` unset the query drains what has landed (in batches of
-    ``max_files_per_trigger`` files) and stops; otherwise it keeps running on that interval.
+    With ``processing_time`` unset the query drains what has landed and stops; otherwise it keeps running
+    on that interval. ``max_files_per_trigger`` limits the files of one batch; by default there is no limit.
     """
     stream = flight_legs_stream(spark, landing_dir, max_files_per_trigger)
     writer = (
@@ -103,11 +104,24 @@ def start_running_statistic(
     return writer.start()
 
 
-def read_running(spark: SparkSession, statistic: str, changes_path: str) -> DataFrame:
-    """The current value of a running statistic: each key's row from the latest batch that changed it."""
-    changes = spark.read.parquet(changes_path)
+def _latest(changes: DataFrame, statistic: str) -> DataFrame:
+    """Each key's row from the latest batch that changed it, with that batch's id."""
     keys = STATISTIC_KEYS[statistic]
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), "batch_id").alias("latest")
-    grouped = changes.groupBy(*keys).agg(latest) if keys else changes.agg(latest)
-    return grouped.select(*keys, "latest.*")
+    latest = [F.max_by(F.struct(*values), "batch_id").alias("latest"), F.max("batch_id").alias("batch_id")]
+    grouped = changes.groupBy(*keys).agg(*latest) if keys else changes.agg(*latest).filter("batch_id IS NOT NULL")
+    return grouped.select(*keys, "latest.*", "batch_id")
+
+
+def read_running(spark: SparkSession, statistic: str, changes_path: str) -> DataFrame:
+    """The current value of a running statistic: each key's row from the latest batch that changed it."""
+    return _latest(spark.read.parquet(changes_path), statistic).drop("batch_id")
+
+
+def compact_running(spark: SparkSession, statistic: str, changes_path: str, compacted_path: str) -> None:
+    """Write a change table that holds only each key's latest row.
+
+    Run it while the query is stopped and restart the query with ``compacted_path`` as its change table;
+    batch ids go on from the checkpoint, so later changes replace these rows. The old table stays.
+    """
+    _latest(spark.read.parquet(changes_path), statistic).repartition(1).write.parquet(compacted_path)

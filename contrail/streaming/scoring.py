@@ -19,7 +19,7 @@ def start_scoring_stream(
     landing_dir: str,
     predictions_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Score requests landing under ``landing_dir``: one ``sched_id, prediction`` row per request."""

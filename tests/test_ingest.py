@@ -161,3 +161,47 @@ def test_drop_header_on_empty_input(spark):
     empty = spark.createDataFrame([], LINE_SCHEMA)
     assert landed.drop_header_lines(empty).count() == 0
     assert landed.first_line(empty) is None
+
+
+def test_lines_survive_a_change_of_the_cluster_between_reading_and_use(spark, scratch):
+    folder = os.path.join(scratch, "changing")
+    os.makedirs(folder)
+    n = 400_000
+    with open(os.path.join(folder, "f.csv"), "w") as fh:
+        fh.write("\n".join(f"line {i}" for i in range(1, n + 1)) + "\n")
+    old = {k: spark.conf.get(k, None) for k in ("spark.sql.leafNodeDefaultParallelism", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "4")
+        lines = landed.read_landed_files(spark, folder)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "10")
+        right = lines.filter(F.col("value") == F.concat(F.lit("line "), F.col("line_no").cast("string")))
+        assert (lines.count(), right.count()) == (n, n)
+    finally:
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("rows", [[], [("a.csv", 1, PLAIN_HEADER)]])
+def test_input_without_flights_gives_an_empty_table(spark, scratch, rows):
+    out = os.path.join(scratch, "none")
+    ingest.write_ingest(spark.createDataFrame(rows, LINE_SCHEMA), out)
+    assert ingest.read_ingested_flights(spark, out).collect() == []
+    assert ingest.read_quarantine(spark, out).collect() == []
+
+
+def test_strict_ingest_can_be_retried_after_a_failure(spark, case_lines, scratch):
+    out = os.path.join(scratch, "retried")
+    with pytest.raises(Exception, match="malformed flight line"):
+        ingest.write_ingest_strict(case_lines, out)
+    clean = ingest.classify_lines(case_lines).filter(F.col("outcome").isin("accepted", "header")).drop("outcome")
+    ingest.write_ingest_strict(clean, out)
+    assert spark.read.parquet(out).count() == ingest.ingest_flights(clean).count() > 0
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        ingest.write_ingest_strict(clean, out)
+
+
+def test_each_line_is_matched_once(spark, case_lines):
+    for table in (ingest.ingest_table(case_lines), ingest.ingest_lineage(case_lines)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("RLIKE") == 1

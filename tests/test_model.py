@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.functions.expressions import truncated
 from contrail.operators import features, sampling, tree
 from contrail.plans.delay_model import DelayModel, fit_delay_model, split_examples
 from contrail.sources.tables import read_flight_legs
@@ -120,11 +121,14 @@ def test_split_examples_fits_numbering_before_sampling(legs):
     assert len(labels) == legs.select("origin").distinct().count()
 
 
-def test_training_input_partitions_follow_the_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
+def test_training_keeps_every_partition_unless_told_otherwise(spark):
     rows = spark.range(2000).withColumnRenamed("id", "label")
-    assert tree.training_input(rows.coalesce(1)).rdd.getNumPartitions() == cores
-    wide = rows.repartition(tree.PARTITIONS_PER_CORE * cores + 5)
-    assert tree.training_input(wide).rdd.getNumPartitions() == tree.PARTITIONS_PER_CORE * cores
-    fitting = rows.repartition(cores + 1)
-    assert tree.training_input(fitting).rdd.getNumPartitions() == cores + 1
+    many = 8 * spark.sparkContext.defaultParallelism + 5
+    written = [tree.training_input(rows.repartition(many), n) for n in (None, 3)]
+    assert [len(df.inputFiles()) for df in written] == [many, 3]
+    assert [df.count() for df in written] == [2000, 2000]
+
+
+def test_clock_times_beyond_32_bits_are_truncated(spark):
+    times = spark.createDataFrame([(99999999999.0,), (-0.5,), (800.9,), (1e30,), (None,)], "t double")
+    assert [r[0] for r in times.select(truncated("t")).collect()] == [99999999999.0, 0.0, 800.0, 1e30, None]
