@@ -73,3 +73,8 @@ def unit_interval(seed: int, salt: str, columns: list[str]) -> Column:
     """
     h = F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in columns])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+
+
+def utc_day(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / F.lit(86400)).cast("int"))

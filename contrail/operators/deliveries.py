@@ -5,10 +5,10 @@ Two rows are the same flight if they agree in every column but ``loaded_at``, nu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.expressions import DELAY_THRESHOLD, count_where, percent
+from contrail.functions.expressions import DELAY_THRESHOLD, count_where, percent, utc_day
 
 
 def _flight_columns(legs: DataFrame) -> list[str]:
@@ -20,18 +20,13 @@ def latest_deliveries(legs: DataFrame) -> DataFrame:
     return legs.groupBy(*_flight_columns(legs)).agg(F.max("loaded_at").alias("loaded_at")).select(*legs.columns)
 
 
-def _utc_day(time: str) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / F.lit(86400)).cast("int"))
-
-
 def redelivery_report(legs: DataFrame) -> DataFrame:
     """Deliveries per carrier and landing day, and how many of them brought a flight that had landed before.
 
     Exact repeats of a row are one delivery. A flight's first delivery is its earliest, so the others are
     all deliveries less the first ones; both are plain aggregates.
     """
-    day = _utc_day("loaded_at").alias("landing_day")
+    day = utc_day("loaded_at").alias("landing_day")
     every = legs.distinct().select("carrier", day, F.lit(0).alias("first"))
     first = legs.groupBy(*_flight_columns(legs)).agg(F.min("loaded_at").alias("loaded_at")).select("carrier", day, F.lit(1).alias("first"))
     both = every.union(first).groupBy("carrier", "landing_day").agg(count_where(F.col("first") == 0).alias("deliveries"), F.sum("first").alias("first"))
