@@ -59,7 +59,7 @@ def _differences(bad: bytes, good: bytes) -> Callable[[list[bytes]], np.ndarray]
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic curve, by Newton steps with a small penalty on the slope."""
-    scale = float(np.std(x)) or 1.0
+    scale = (float(np.std(x)) if len(x) else 0.0) or 1.0
     design = np.stack([x / scale, np.ones(len(x))], axis=1)
     w = np.zeros(2)
     for _ in range(50):
@@ -72,19 +72,29 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def fit_quality(good: list[str], bad: list[str]) -> QualityModel:
-    """Fit on labelled texts. A class without enough text for a dictionary raises ValueError."""
+def _dictionary(slices: list[bytes]) -> bytes:
+    """A trained dictionary, or the slices themselves where they are too little text to train one."""
     import zstandard
 
+    size = min(DICTIONARY_BYTES, sum(map(len, slices)) // 4)
+    if size >= 1024 and len(slices) >= 8:
+        try:
+            return zstandard.train_dictionary(size, slices).as_bytes()
+        except zstandard.ZstdError:  # such as for slices that are all the same
+            pass
+    return b"".join(slices)[:DICTIONARY_BYTES]
+
+
+def fit_quality(good: list[str], bad: list[str]) -> QualityModel:
+    """Fit on labelled texts.
+
+    Little text gives a weaker model. Without any, every score is 0.5; with one class only, that class is predicted.
+    """
     raw = {1: [t.encode()[:SAMPLED_BYTES] for t in good], 0: [t.encode()[:SAMPLED_BYTES] for t in bad]}
     dictionaries = {}
     for label, texts in raw.items():
         slices = [t[k : k + SLICE * 2] for t in texts[::2] for k in range(0, len(t), SLICE * 2)]
-        slices = [s for s in slices if len(s) >= 8]
-        size = min(DICTIONARY_BYTES, sum(map(len, slices)) // 4)
-        if size < 1024 or len(slices) < 8:
-            raise ValueError(f"too little labelled text of quality {label} to build a dictionary")
-        dictionaries[label] = zstandard.train_dictionary(size, slices).as_bytes()
+        dictionaries[label] = _dictionary([s for s in slices if len(s) >= 8])
     differences = _differences(dictionaries[0], dictionaries[1])
     unseen = {label: texts[1::2] for label, texts in raw.items()}
     x = differences(unseen[0] + unseen[1])

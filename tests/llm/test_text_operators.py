@@ -107,6 +107,16 @@ def test_quality_model_separates_held_out_text(spark, sf001):
     assert sum(right) / len(right) > 0.9
 
 
+@pytest.mark.parametrize(
+    "good, bad, predicted",
+    [([], [], {1}), (["A quiet line."] * 4, [], {1}), ([], ["BUY!! NOW!!"] * 4, {0}), (["same text " * 500] * 20, ["same text " * 500] * 20, {0, 1}), (["", "a"], ["b", ""], {0, 1})],
+)
+def test_quality_model_of_little_text(good, bad, predicted):
+    scores = compression_quality.fit_quality(good, bad).scorer()([b"", b"A quiet line.", b"x" * 5000])
+    assert ((0 <= scores) & (scores <= 1)).all()
+    assert set((scores >= 0.5).astype(int)) <= predicted
+
+
 def test_languages_of_held_out_text(spark, sf001):
     found = language_id.document_languages(spark, sf001).filter("held_out").join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     right = [r.lang == r.lang_pred for r in found.filter("lang IS NOT NULL AND text IS NOT NULL").collect()]
