@@ -96,11 +96,11 @@ def _parts(word: bytes) -> list[bytes]:
 
 
 def fit_languages(texts: dict[str, list[str]], pieces: np.ndarray) -> LanguageModel:
-    """Fit piece probabilities of each language on its texts."""
+    """Fit piece probabilities of each language on its texts. Without any, the model names no language."""
     languages = sorted(texts)
     counts = [Counter(p for t in texts[x] for w in words(t) for p in _parts(w)) for x in languages]
     every = sorted(set().union(*counts), key=lambda p: (len(p), p))
-    weights = np.array([[c[p] for c in counts] for p in every], float).reshape(-1, len(languages))
+    weights = np.array([[c[p] for c in counts] for p in every], float).reshape(len(every), len(languages))
     probabilities = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
     probabilities[-1] = 0
     for _ in range(ROUNDS):
@@ -148,7 +148,7 @@ class _Judge:
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[str, float]]:
         """Language and score of each text."""
-        split = [words(t) if LETTER.search(t) else [] for t in texts]
+        split = [words(t) if self.model.languages and LETTER.search(t) else [] for t in texts]
         # Most words are one part; the others are cut up before they are looked up.
         split = [[b" " + w for w in own] if max(map(len, own), default=0) < PART else [p for w in own for p in _parts(w)] for own in split]
         self._learn({p for own in split for p in own})
@@ -177,7 +177,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     """The most probable language of each whole text: (``key``, lang_pred, score), one row per input row.
 
     ``score`` is that language's share of the probability of all languages. A null text, or one without a
-    letter, is ``und`` with score 0. Ties go to the first language in order. Other columns are ignored.
+    letter, is ``und`` with score 0, and so is every text if the model has no language. Ties go to the first language in order. Other columns are ignored.
     """
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(_identify(model), "key long, lang_pred string, score double").withColumnRenamed("key", key)

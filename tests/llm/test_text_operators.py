@@ -138,3 +138,9 @@ def test_part_score_sums_all_segmentations():
     pieces = np.array(sorted(int.from_bytes(p.ljust(8, b"\0")) for p in (b"a", b"b", b"ab", b"ba")), np.uint64)
     chance = np.append(np.array([0.1, 0.2, 0.3, 0.4]), 0)[:, None]  # a, ab, b, ba
     assert np.exp(language_id.part_scores([b"aba"], pieces, chance)[0, 0]) == pytest.approx(0.1 * 0.3 * 0.1 + 0.2 * 0.1 + 0.1 * 0.4)
+
+
+def test_language_model_without_labelled_text(documents):
+    pieces = language_id.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language_id.VOCABULARY))
+    found = language_id.identify_languages(documents, language_id.fit_languages({}, pieces)).collect()
+    assert len(found) == documents.count() and {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
