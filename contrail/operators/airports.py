@@ -7,7 +7,7 @@ costs one partial row per task, not a hot partition. Rankings then take the top
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import DELAY_THRESHOLD, RANKING_THRESHOLD, count_where
@@ -17,8 +17,11 @@ TOP_AIRPORTS = 5
 TOP_RANKED = 3
 
 
-def origin_profile(flights: DataFrame) -> DataFrame:
-    """Everything the reports need per origin, in one aggregate. Unused columns are pruned by Catalyst."""
+def origin_profile(flights: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """Everything the reports need per origin, in one aggregate. Unused columns are pruned by Catalyst.
+
+    ``extra`` adds more aggregate columns to the same pass.
+    """
     dep = F.col("depdelaymins")
     return flights.groupBy("origin").agg(
         F.count(F.lit(1)).alias("total_flights"),
@@ -29,6 +32,7 @@ def origin_profile(flights: DataFrame) -> DataFrame:
         count_where(dep > RANKING_THRESHOLD).alias("dep_positive"),
         count_where(dep > DELAY_THRESHOLD).alias("dep_over_20"),
         count_where(dep == 0).alias("dep_zero"),
+        *(extra or []),
     )
 
 

@@ -7,7 +7,7 @@ keeps only the counts they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.expressions import DELAY_THRESHOLD, count_where, percent
@@ -71,26 +71,29 @@ def overall_delay_pct(flights: DataFrame, threshold: float = DELAY_THRESHOLD) ->
     )
 
 
-def delay_counts(flights: DataFrame, threshold: float = DELAY_THRESHOLD, extra: list | None = None) -> DataFrame:
-    """All whole-table counts in one aggregate, for both readings of "arrival delay".
+def count_columns(threshold: float = DELAY_THRESHOLD) -> dict[str, Column]:
+    """Aggregates that count flights, for both readings of "arrival delay", by name.
 
-    ``extra`` adds more aggregate columns to the same pass.
+    The counts of groups add up to those of the whole table.
     """
     dep = F.col("depdelaymins")
     dur = F.col(CODE_MEASURE)
     arr = F.col(INTENDED_MEASURE)
-    return flights.agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        count_where(dep > threshold).alias("dep_delayed"),
-        count_where(dur > threshold).alias("arr_delayed"),
-        count_where(arr > threshold).alias("arr_delayed_intended"),
-        count_where((dep > threshold) & (dur > threshold)).alias("both_delayed"),
-        count_where((dep > threshold) & (arr > threshold)).alias("both_delayed_intended"),
-        count_where((dep > threshold) | (arr > threshold)).alias("either_delayed_intended"),
-        count_where((dep == 0) & (dur == CODE_NOT_DELAYED_VALUE)).alias("not_delayed"),
-        count_where((dep == 0) & (arr == INTENDED_NOT_DELAYED_VALUE)).alias("not_delayed_intended"),
-        *(extra or []),
-    ).select(
+    return {
+        "total_flights": F.count(F.lit(1)),
+        "dep_delayed": count_where(dep > threshold),
+        "arr_delayed": count_where(dur > threshold),
+        "arr_delayed_intended": count_where(arr > threshold),
+        "both_delayed": count_where((dep > threshold) & (dur > threshold)),
+        "both_delayed_intended": count_where((dep > threshold) & (arr > threshold)),
+        "either_delayed_intended": count_where((dep > threshold) | (arr > threshold)),
+        "not_delayed": count_where((dep == 0) & (dur == CODE_NOT_DELAYED_VALUE)),
+        "not_delayed_intended": count_where((dep == 0) & (arr == INTENDED_NOT_DELAYED_VALUE)),
+    }
+
+
+def _with_totals(counted: DataFrame) -> DataFrame:
+    return counted.select(
         "*",
         (F.col("dep_delayed") + F.col("arr_delayed")).alias("total_delay"),
         (F.col("dep_delayed") + F.col("arr_delayed_intended")).alias("total_delay_intended"),
@@ -98,6 +101,19 @@ def delay_counts(flights: DataFrame, threshold: float = DELAY_THRESHOLD, extra:
     )
 
 
+def delay_counts(flights: DataFrame, threshold: float = DELAY_THRESHOLD, extra: list | None = None) -> DataFrame:
+    """All whole-table counts in one aggregate, for both readings of "arrival delay".
+
+    ``extra`` adds more aggregate columns to the same pass.
+    """
+    return _with_totals(flights.agg(*[c.alias(name) for name, c in count_columns(threshold).items()], *(extra or [])))
+
+
+def add_up_counts(groups: DataFrame) -> DataFrame:
+    """The result of ``delay_counts`` from groups that were counted with ``count_columns``; 0 without groups."""
+    return _with_totals(groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in count_columns()]))
+
+
 def late_delivery_profile(flights: DataFrame) -> DataFrame:
     """Rows per landing delay: whole UTC days from the flight date to the day the row landed.
 

@@ -5,9 +5,8 @@ counts from 1 in the query's own order, or in key order for a result without one
 query's key as text, or '' for a one-row result; ``value`` is the number as a double.
 
 The landed lines are ingested once into the run's folder and every statistic reads the typed flights,
-pruned to its columns. Each grouping (origin, destination, weekday, carrier, and the whole table) is
-aggregated once, and all the sections it feeds are emitted from that one aggregate as rows carrying a
-sort score and an optional top-k cut. One window, partitioned by section, then numbers every section.
+pruned to its columns. Groupings over bounded keys are added up from a shared aggregate, and all the
+sections that a grouping feeds are emitted from it as rows carrying a sort score and an optional top-k cut. One window, partitioned by section, then numbers every section.
 These groupings have bounded key sets (airports, carriers, days), so each window partition is small.
 Per-aircraft rankings are different: the number of aircraft grows with the data, so each of them is a
 distributed top-k (``TakeOrderedAndProject``) and only its k rows reach the window.
@@ -22,10 +21,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.expressions import pearson
+from contrail.functions.expressions import DELAY_THRESHOLD, count_where, pearson
 from contrail.operators import aircraft, airports, carriers, correlation, counts, weekday
 from contrail.session import run_folder, work_dir
-from contrail.sources.ingest import read_ingested_flights, write_ingest
+from contrail.sources.ingest import drop_ingested_flights, read_ingested_flights, write_ingest
 from contrail.sources.sinks import append_report
 from contrail.sources.tables import read_flight_lines
 
@@ -99,8 +98,22 @@ def _tail_ranking(tails: DataFrame, section: str, measure: str, descending: bool
     return grouped_rows(ranked, "tailnum", [Part(section, "avg_value", "avg_value", descending)])
 
 
+def _keep(groups: DataFrame, kept: list[DataFrame] | None) -> DataFrame:
+    """Persist an aggregate that several sections read, and list it in ``kept`` to be released after the append.
+
+    Each section would otherwise be pruned to its own columns and aggregated from its own scan.
+    """
+    if kept is None:
+        return groups
+    kept.append(groups.persist(StorageLevel.MEMORY_AND_DISK))
+    return groups
+
+
 def summary_rows(flights: DataFrame, intended: bool = False, kept: list[DataFrame] | None = None) -> DataFrame:
-    """Traffic, speed, correlation, weekday and carrier sections."""
+    """Traffic, speed, correlation, weekday and carrier sections.
+
+    Origins, weekdays and carriers add up one aggregate by all three, whose number of groups is bounded.
+    """
     totals = grouped_rows(
         report_totals(flights),
         None,
@@ -112,14 +125,20 @@ def summary_rows(flights: DataFrame, intended: bool = False, kept: list[DataFram
         ],
     )
     top = airports.TOP_AIRPORTS
-    origins = grouped_rows(airports.flights_per(flights, "origin"), "origin", [Part("top_origins.n", "n", "n", keep=top)])
+    dep = F.col("depdelaymins")
+    groups = flights.groupBy("origin", "carrier", "dofW").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(dep).alias("dep_sum"), F.count(dep).alias("dep_known"), count_where(dep > DELAY_THRESHOLD).alias("delayed")
+    )
+    groups = _keep(groups, kept)
+    origins = grouped_rows(groups.groupBy("origin").agg(F.sum("n").alias("n")), "origin", [Part("top_origins.n", "n", "n", keep=top)])
     dests = grouped_rows(airports.flights_per(flights, "dest"), "dest", [Part("top_destinations.n", "n", "n", keep=top)])
     preview = grouped_rows(
         aircraft.speed_preview(flights),
         "tailnum",
         [Part("speed_preview.avg_speed", "avg_speed"), Part("speed_preview.stddev_speed", "stddev_speed")],
     )
-    days = weekday.weekday_profile(flights).withColumn("sum_hours", F.col("dep_sum") / 60.0).withColumn("mean_hours", F.col("dep_avg") / 60.0)
+    days = groups.groupBy("dofW").agg(*[F.sum(c).alias(c) for c in ("n", "dep_sum", "dep_known")])
+    days = days.withColumn("sum_hours", F.col("dep_sum") / 60.0).withColumn("mean_hours", F.try_divide("dep_sum", "dep_known") / 60.0)
     if intended:
         week = [
             grouped_rows(weekday.planes_by_weekday(flights), "dofW", [Part("planes_by_weekday_intended.planes", "planes")]),
@@ -136,7 +155,7 @@ def summary_rows(flights: DataFrame, intended: bool = False, kept: list[DataFram
                 ],
             )
         ]
-    delayed = flights.filter(F.col("depdelaymins") > 20).groupBy("carrier").agg(F.count(F.lit(1)).alias("delayed"))
+    delayed = groups.groupBy("carrier").agg(F.sum("delayed").alias("delayed")).filter("delayed > 0")
     shares = carriers.share_of_total(delayed, "delayed", "pct")
     carrier = grouped_rows(shares, "carrier", [Part("carrier_delay_share.pct", "pct", "pct", keep=carriers.TOP_CARRIERS)])
     return number_sections([totals, origins, dests, preview, *week, carrier])
@@ -145,9 +164,8 @@ def summary_rows(flights: DataFrame, intended: bool = False, kept: list[DataFram
 def delay_rows(flights: DataFrame, intended: bool = False, kept: list[DataFrame] | None = None) -> DataFrame:
     """Delay counts, airport rankings and aircraft rankings.
 
-    The four aircraft rankings read one per-tail aggregate. Each would otherwise be pruned to its own
-    column and aggregated from its own scan, so the aggregate is persisted (memory and disk; its size
-    is the number of aircraft) and listed in ``kept`` for the caller to release after the append.
+    The flights are read three times: per origin, whose counts add up to those of all flights, per
+    destination and per aircraft.
     """
     sfx = "_intended" if intended else ""
     k = airports.TOP_RANKED
@@ -161,7 +179,9 @@ def delay_rows(flights: DataFrame, intended: bool = False, kept: list[DataFrame]
     ]
     if intended:
         count_parts.append(Part("either_delayed_count_intended.n", "either_delayed_intended"))
-    totals = grouped_rows(counts.delay_counts(flights), None, count_parts)
+    counted = [c.alias(name) for name, c in counts.count_columns().items() if name != "total_flights"]
+    by_origin = _keep(airports.origin_profile(flights, counted), kept)
+    totals = grouped_rows(counts.add_up_counts(by_origin), None, count_parts)
 
     origin_parts = [
         Part("top_origins.n", "total_flights", "total_flights", keep=airports.TOP_AIRPORTS),
@@ -193,13 +213,10 @@ def delay_rows(flights: DataFrame, intended: bool = False, kept: list[DataFrame]
             Part("top_dest_ontime.total_flights", "total_flights", "elapsed_sum", keep=k),
             Part("top_dest_ontime.ontime_flights", "elapsed_zero", "elapsed_sum", keep=k),
         ]
-    origins = grouped_rows(airports.origin_profile(flights), "origin", origin_parts)
+    origins = grouped_rows(by_origin, "origin", origin_parts)
     dests = grouped_rows(airports.dest_profile(flights), "dest", dest_parts)
 
-    tails = aircraft.tail_profile(flights).select("tailnum", "dep_avg", "elapsed_avg", "arr_avg")
-    if kept is not None:
-        tails = tails.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.append(tails)
+    tails = _keep(aircraft.tail_profile(flights).select("tailnum", "dep_avg", "elapsed_avg", "arr_avg"), kept)
     arrival = "arr_avg" if intended else "elapsed_avg"
     tail_rows = [
         _tail_ranking(tails, "tails_highest_dep_delay.avg_value", "dep_avg", True),
@@ -221,13 +238,16 @@ def run_report(
 ) -> DataFrame:
     """Ingest ``lines``, compute the report's sections and append them; returns this run's rows.
 
-    The ingest table (typed flights and quarantine) goes to ``work``, a new run folder by default.
+    The ingest table (typed flights and quarantine) goes to ``work``. By default this is a new run folder, of
+    which only the quarantine stays once the report is appended.
     Nothing reaches the report until every section has been computed, in the single append job.
     """
-    work = work or run_folder(spark, report)
-    ingest_path = os.path.join(work, "ingest")
+    ingest_path = os.path.join(work or run_folder(spark, report), "ingest")
     write_ingest(lines, ingest_path)
-    return append_flight_report(read_ingested_flights(spark, ingest_path), report_path, report, intended, fmt)
+    rows = append_flight_report(read_ingested_flights(spark, ingest_path), report_path, report, intended, fmt)
+    if not work:
+        drop_ingested_flights(spark, ingest_path)
+    return rows
 
 
 def append_flight_report(flights: DataFrame, report_path: str, report: str, intended: bool = False, fmt: str = "parquet") -> DataFrame:

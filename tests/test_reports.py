@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from contrail.plans import reports
 from contrail.schema import LINE_SCHEMA, REPORT_COLUMNS
 from contrail.sources.ingest import read_quarantine
 from contrail.sources.sinks import read_report
+from contrail.sources.tables import read_flight_legs
 from tests.edge_rows import EDGE_CSV_LINES
 
 SUMMARY_SECTIONS = [
@@ -108,3 +110,39 @@ def test_csv_report_round_trip(spark, edge_lines, scratch):
         assert csv_rows[k][1] == pytest.approx(value)
     reports.run_report(spark, edge_lines, path, "delay_report", fmt="csv")
     assert read_report(spark, path, "delay_report", fmt="csv").count() == 2 * len(csv_rows)
+
+
+@pytest.mark.parametrize(
+    "build, intended, scans",
+    [(reports.delay_rows, False, 3), (reports.delay_rows, True, 3), (reports.summary_rows, False, 4), (reports.summary_rows, True, 5)],
+)
+def test_sections_share_flight_scans(spark, sf0001, build, intended, scans):
+    flights = read_flight_legs(spark, sf0001)
+    alone = _rows(build(flights, intended))
+    kept = []
+    shared = build(flights, intended, kept)
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    # A persisted aggregate shows its scan wherever it is read, each time with the same column ids.
+    assert len(set(re.findall(r"FileScan parquet (\[[^\]]*\])", plan))) == scans
+    rows = _rows(shared)
+    for df in kept:
+        df.unpersist()
+    assert rows.keys() == alone.keys()
+    for place, (key, value) in alone.items():
+        assert rows[place] == (key, pytest.approx(value, rel=1e-9))
+
+
+def test_only_the_quarantine_of_a_run_stays(spark, edge_lines, scratch, monkeypatch):
+    run = os.path.join(scratch, "run")
+    monkeypatch.setattr(reports, "run_folder", lambda session, name: run)
+    out = reports.run_report(spark, edge_lines, os.path.join(scratch, "report"), "delay_report")
+    assert out.count() > 0
+    assert read_quarantine(spark, os.path.join(run, "ingest")).count() == 1
+    assert not os.path.exists(os.path.join(run, "ingest", "part=flights"))
+
+
+def test_report_without_flights(spark, scratch):
+    lines = spark.createDataFrame([], LINE_SCHEMA)
+    for report in ("delay_report", "summary_report"):
+        rows = _rows(reports.run_report(spark, lines, os.path.join(scratch, "report"), report))
+        assert rows[("total_flights.total_flights", 1)] == ("", 0.0)
