@@ -110,9 +110,19 @@ def _owners(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([np.asarray(batch.column(k), np.int64) for k in (0, 1)], axis=1)
 
 
+def _block(owners: np.ndarray) -> int:
+    """A number that names a batch by its first row."""
+    return int((mix(owners[:1, 0].view(np.uint64)) + owners[:1, 1].view(np.uint64)).view(np.int64)[0])
+
+
+def _settled(owners: np.ndarray, parts: int) -> int:
+    """The negative group for what a batch settles by itself: batches spread over as many groups as anchors do."""
+    return -1 - _block(owners) % parts
+
+
 def _blob_batch(part: int, owners: np.ndarray, names: list[str], blobs: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     """One row of packed arrays for a group. ``block`` names the batch, so that answers find back to it."""
-    block = int((mix(owners[:1, 0].view(np.uint64)) + owners[:1, 1].view(np.uint64)).view(np.int64)[0])
+    block = _block(owners)
     return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([block], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)], ["part", "block", *names])
 
 
@@ -138,7 +148,7 @@ def _anchor_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatch
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for batch in batches:
             owners = _owners(batch)
             got = [(row, codes) for _, _, row, _, _, codes in _row_anchors(batch.column(2), length)]
             if not got:
@@ -156,7 +166,7 @@ def _anchor_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatch
             same = np.zeros(len(codes) + 1, bool)
             same[1:-1] = (codes[1:] == codes[:-1]) & (part[1:] == part[:-1])
             several = same[1:] | same[:-1]
-            yield packed(-1 - number % parts, owners, owner[several], codes[several], codes[:0])
+            yield packed(_settled(owners, parts), owners, owner[several], codes[several], codes[:0])
             edges = np.searchsorted(part, np.arange(parts + 1))
             for p in range(parts):
                 at = slice(edges[p], edges[p + 1])
@@ -257,7 +267,7 @@ def _segment_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatc
         order, _, least = _equal_segments(codes, windows, texts, owners[:, 0], starts)
         late = owners[order][:, 0] > least
         gone, kept = order[late], order[~late]
-        yield _blob_batch(-1 - int(codes[0] % np.uint64(parts)), owners, SEGMENTS, (owners[gone], starts[gone], windows[gone], codes[:0], texts[:0]))
+        yield _blob_batch(_settled(owners, parts), owners, SEGMENTS, (owners[gone], starts[gone], windows[gone], codes[:0], texts[:0]))
         part = _part(codes[kept], parts)
         kept = kept[np.argsort(part, kind="stable")]
         edges = np.searchsorted(np.sort(part), np.arange(parts + 1))

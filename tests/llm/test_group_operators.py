@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from contrail.llm import suffix_dedup
 from contrail.llm.components import connected_components
 from contrail.llm.jaccard_join import light_boundary, similar_documents
 from contrail.llm.nearest_vectors import nearest_vectors
@@ -92,6 +94,14 @@ def test_removed_passages_equal_every_window(spark, seed):
     assert {r.id for r in carried} == {"clash"} and len(carried) == len(rows)
 
 
+def test_settled_anchors_spread_over_groups():
+    text = "a passage that both documents of every batch have in common, word by word"
+    batch = lambda k: pa.record_batch({"id": [2 * k, 2 * k + 1], "hash": [0, 0], "text": [text, text]})
+    tasks = [list(suffix_dedup._anchor_blocks(50, 50)(iter([batch(k)]))) for k in range(100)]
+    groups = [row["part"][0].as_py() for task in tasks for row in task if row["part"][0].as_py() < 0]
+    assert len(groups) == 100 and max(map(groups.count, groups)) < 12
+
+
 def test_suffixes_are_ordered_by_text():
     draw = random.Random(6)
     texts = np.array([[draw.choice(b"ab") if k % 13 else 97 for k in range(80)] for _ in range(30)], np.uint8)
