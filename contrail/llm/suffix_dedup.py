@@ -10,6 +10,8 @@ key. Three steps find these strings without sorting every suffix of the corpus:
    segments count once, for their smallest document. Where an anchor has several segments, their suffixes
    are sorted deep-shallow: multikey quicksort on 8-byte keys to a shallow depth, then a blind trie for each
    group with a longer common prefix. Windows that end up equal take the smallest document of their class.
+   An anchor of very many documents would bring too many segments to one place: its windows part ways there
+   and travel by a hash of their own bytes, again once for their smallest document.
 3. Each document drops the bytes of its windows whose class has a smaller document.
 
 Exact copies of a whole text are settled first, from a digest.
@@ -17,7 +19,7 @@ Exact copies of a whole text are settled first, from a digest.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ GROUP_BYTES = 16 << 20
 SHALLOW = 16
 #: Segments that a task holds before it packs them; about 100 bytes each.
 HELD_SEGMENTS = 200_000
+#: Documents from which on an anchor's windows travel one by one, and the segments cut into windows at a time.
+FREQUENT, CUT_SEGMENTS = 10_000, 20_000
 _LOW = np.uint64((1 << 22) - 1)
 
 
@@ -105,6 +109,11 @@ def _part(codes: np.ndarray, parts: int) -> np.ndarray:
     return ((codes >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
 
 
+def _classes(codes: np.ndarray, part: np.ndarray | int) -> np.ndarray:
+    """Group and 4-byte code of anchors as one number: what their group tells apart."""
+    return (np.asarray(part).astype(np.uint64) << np.uint64(32)) | codes.astype(np.uint32)
+
+
 def _owners(batch: pa.RecordBatch) -> np.ndarray:
     """Key and text hash of each row: rows with equal keys but other texts stay apart."""
     return np.stack([np.asarray(batch.column(k), np.int64) for k in (0, 1)], axis=1)
@@ -139,12 +148,15 @@ def _blob_rows(owners: np.ndarray, lengths: np.ndarray, values: np.ndarray, name
     return pa.table({"id": pa.array(owners[:, 0]), "hash": pa.array(owners[:, 1]), name: blob})
 
 
+ANCHORS = ["owners", "lengths", "codes", "known", "number"]
+
+
 def _anchor_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per group, the anchors of a batch's documents as 4-byte codes.
 
     An anchor of several documents of the batch is known to repeat: they get it back at once, under a
-    negative group number, and a single copy travels for others to see. So a frequent anchor makes one
-    entry per batch, not one per document.
+    negative group number, and a single copy travels for others to see, with their number. So a frequent
+    anchor makes one entry per batch, not one per document.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,46 +178,71 @@ def _anchor_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatch
             same = np.zeros(len(codes) + 1, bool)
             same[1:-1] = (codes[1:] == codes[:-1]) & (part[1:] == part[:-1])
             several = same[1:] | same[:-1]
-            yield packed(_settled(owners, parts), owners, owner[several], codes[several], codes[:0])
+            none = np.zeros(0, np.int64)
+            yield packed(_settled(owners, parts), owners, owner[several], codes[several], codes[:0], none)
+            head = np.flatnonzero(~same[:-1])
+            number = np.diff([*head, len(codes)])  # documents of each anchor
+            head, number = head[number > 1], number[number > 1]
             edges = np.searchsorted(part, np.arange(parts + 1))
             for p in range(parts):
                 at = slice(edges[p], edges[p + 1])
-                yield packed(p, owners, owner[at][~several[at]], codes[at][~several[at]], codes[at][several[at] & ~same[:-1][at]])
+                known = slice(*np.searchsorted(head, edges[p : p + 2]))
+                yield packed(p, owners, owner[at][~several[at]], codes[at][~several[at]], codes[head[known]], number[known])
 
-    def packed(part: int, owners: np.ndarray, owner: np.ndarray, codes: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+    def packed(part: int, owners: np.ndarray, owner: np.ndarray, codes: np.ndarray, known: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(owner, kind="stable")
         present, lengths = np.unique(owner, return_counts=True)
-        return _blob_batch(part, owners, ["owners", "lengths", "codes", "known"], (owners[present], lengths, codes[order], known))
+        return _blob_batch(part, owners, ANCHORS, (owners[present], lengths, codes[order], known, number))
 
     return run
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
-    """The anchors of a group that more than one document has, packed per batch."""
-    if table["part"][0].as_py() < 0:
-        return table.select(["block", "owners", "lengths", "codes"])
-    codes, known = _joined(table, codes=np.uint32, known=np.uint32)
-    ordered = np.sort(codes)
-    again = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], known)
-    out = []
-    for row in table.select(["owners", "lengths", "codes"]).to_batches(max_chunksize=1):
-        owners, lengths, codes = _joined(pa.table(row), owners=np.int64, lengths=np.int64, codes=np.uint32)
-        hit = again[np.minimum(np.searchsorted(again, codes), len(again) - 1)] == codes if len(again) else np.zeros(len(codes), bool)
-        lengths = np.bincount(np.repeat(np.arange(len(owners)), lengths)[hit], minlength=len(owners))
-        out.append([x.tobytes() for x in (owners[lengths > 0], lengths[lengths > 0], codes[hit])])
-    return pa.table({"block": table["block"], **{name: pa.array(x, pa.binary()) for name, x in zip(("owners", "lengths", "codes"), zip(*out))}})
+def _repeated_anchors(frequent: int) -> Callable[[pa.Table], pa.Table]:
+    """The anchors of a group that more than one document has, packed per batch.
+
+    ``often`` holds the classes of those that more than ``frequent`` documents have. Every batch with such an
+    anchor is told, so that all agree on how its windows travel.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        part = table["part"][0].as_py()
+        if part < 0:
+            return table.select(["block", "owners", "lengths", "codes"]).append_column("often", pa.array([b""] * len(table), pa.binary()))
+        codes, known, number = _joined(table, codes=np.uint32, known=np.uint32, number=np.int64)
+        every, at = np.unique(np.concatenate([codes, known]), return_inverse=True)
+        total = np.bincount(at, np.concatenate([np.ones(len(codes), np.int64), number]), len(every))
+        again, many = every[total > 1], every[total > frequent]
+        out = []
+        for row in table.select(["owners", "lengths", "codes", "known"]).to_batches(max_chunksize=1):
+            owners, lengths, codes, known = _joined(pa.table(row), owners=np.int64, lengths=np.int64, codes=np.uint32, known=np.uint32)
+            often = _classes(np.intersect1d(many, np.concatenate([codes, known])), part)
+            hit = again[np.minimum(np.searchsorted(again, codes), len(again) - 1)] == codes if len(again) else np.zeros(len(codes), bool)
+            lengths = np.bincount(np.repeat(np.arange(len(owners)), lengths)[hit], minlength=len(owners))
+            out.append([x.tobytes() for x in (owners[lengths > 0], lengths[lengths > 0], codes[hit], often)])
+        return pa.table({"block": table["block"], **{name: pa.array(x, pa.binary()) for name, x in zip(("owners", "lengths", "codes", "often"), zip(*out))}})
+
+    return run
 
 
 def _anchors_of_block(table: pa.Table) -> pa.Table:
-    """The repeated anchors of each document of a batch, in order."""
-    owners, lengths, codes = _joined(table, owners=np.int64, lengths=np.int64, codes=np.uint32)
+    """The repeated anchors of each document of a batch, in order, and in rows of their own the classes of frequent ones."""
+    owners, lengths, codes, often = _joined(table, owners=np.int64, lengths=np.int64, codes=np.uint32, often=np.uint64)
     owners = np.repeat(owners, lengths, axis=0)
     order = np.lexsort((codes, owners[:, 1], owners[:, 0]))
-    return _rows_by_owner(owners[order], codes[order], "codes")
+    owners, codes = owners[order], codes[order]
+    # Classes of several groups can share a code; a document gets them all, and its segments tell them apart.
+    often = often[np.argsort(often.astype(np.uint32), kind="stable")]
+    first, last = (np.searchsorted(often.astype(np.uint32), codes, side) for side in ("left", "right"))
+    number = last - first
+    own = np.arange(number.sum()) + np.repeat(first - np.cumsum(number) + number, number)
+    tables = [_rows_by_owner(owners, codes, "codes"), _rows_by_owner(np.repeat(owners, number, axis=0), often[own], "often")]
+    return pa.concat_tables(tables, promote_options="default")
 
 
 def _rows_by_owner(owners: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
     """One row per owner with its values; equal owners stand together."""
+    if not len(owners):
+        return _blob_rows(owners, np.zeros(0, np.int64), values, name)
     new = np.ones(len(owners), bool)
     new[1:] = (owners[1:] != owners[:-1]).any(axis=1)
     at = np.flatnonzero(new)
@@ -233,6 +270,21 @@ def _equal_segments(codes: np.ndarray, windows: np.ndarray, texts: np.ndarray, i
     return order, new, np.repeat(ids[order][at], np.diff([*at, len(order)]))
 
 
+def _window_digests(texts: np.ndarray, row: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """A hash of all ``length`` bytes from ``start[k]`` of text ``row[k]``."""
+    keys = np.lib.stride_tricks.sliding_window_view(texts, 8, axis=1)
+    digest = np.zeros(len(row), np.uint64)
+    for depth in [*range(0, length - 8, 8), length - 8]:
+        digest = mix(digest + np.ascontiguousarray(keys[row, start + depth]).view(np.uint64).ravel())
+    return digest
+
+
+def _each_window(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Segment and place in it of every window."""
+    row = np.repeat(np.arange(len(windows)), windows)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+
+
 SEGMENTS = ["owners", "starts", "windows", "codes", "texts"]
 
 
@@ -240,7 +292,8 @@ def _segment_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatc
     """The segments of repeated anchors, packed per group.
 
     Among equal segments that come together only the smallest document's travels; the others are known to
-    repeat and go out under a negative group number, without text.
+    repeat and go out under a negative group number, without text. Segments of frequent anchors are cut into
+    windows, which go to groups from ``parts`` on by their digest, with the digest as text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,12 +302,14 @@ def _segment_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatc
             owners = _owners(batch)
             # A row and a 4-byte code as one number, in order, to look up the anchors of many rows at once.
             wanted = np.concatenate([(np.uint64(k) << np.uint64(32)) | np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in row])) for k, row in enumerate(batch.column(3).to_pylist())])
+            often = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x, np.uint64) for row in batch.column(4).to_pylist() for x in row)]))
             offsets = text_bytes(batch.column(2))[1]
             for data, at, row, first, windows, codes in _row_anchors(batch.column(2), length):
                 keys = (row.astype(np.uint64) << np.uint64(32)) | codes.astype(np.uint32)
                 hit = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
                 row, first, windows, codes = row[hit], first[hit], windows[hit], codes[hit]
-                held.append((owners[row], first + at - offsets[row], windows, codes, _text_rows(data, first, windows, length)))
+                many = np.isin(_classes(codes, _part(codes, parts)), often)
+                held.append((owners[row], first + at - offsets[row], windows, codes, _text_rows(data, first, windows, length), many))
                 number += len(row)
                 if number > HELD_SEGMENTS:
                     yield from flush(held)
@@ -263,17 +318,33 @@ def _segment_blocks(parts: int, length: int) -> Callable[[Iterator[pa.RecordBatc
             yield from flush(held)
 
     def flush(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        owners, starts, windows, codes, texts = (np.concatenate(x) for x in zip(*held))
+        owners, starts, windows, codes, texts, many = (np.concatenate(x) for x in zip(*held))
+        kept = yield from settle(owners, owners, starts, windows, codes, texts)
+        some = kept[~many[kept]]
+        yield from spread(_part(codes[some], parts), owners, *(x[some] for x in (owners, starts, windows, codes, texts)))
+        kept = kept[many[kept]]
+        for a in range(0, len(kept), CUT_SEGMENTS):
+            some = kept[a : a + CUT_SEGMENTS]
+            row, start = _each_window(windows[some])
+            digests = _window_digests(texts[some], row, start, length)
+            row = some[row]
+            cut = owners[row], starts[row] + start, np.ones(len(row), np.int64), codes[row], digests.view(np.uint8).reshape(-1, 8)
+            one = yield from settle(owners, *cut)
+            yield from spread(parts + _part(digests[one], parts), owners, *(x[one] for x in cut))
+
+    def settle(named: np.ndarray, owners: np.ndarray, starts: np.ndarray, windows: np.ndarray, codes: np.ndarray, texts: np.ndarray) -> Generator[pa.RecordBatch, None, np.ndarray]:
+        """Send out what an earlier document here has too; returns the others, in order of their anchors."""
         order, _, least = _equal_segments(codes, windows, texts, owners[:, 0], starts)
         late = owners[order][:, 0] > least
-        gone, kept = order[late], order[~late]
-        yield _blob_batch(_settled(owners, parts), owners, SEGMENTS, (owners[gone], starts[gone], windows[gone], codes[:0], texts[:0]))
-        part = _part(codes[kept], parts)
-        kept = kept[np.argsort(part, kind="stable")]
-        edges = np.searchsorted(np.sort(part), np.arange(parts + 1))
-        for p in np.flatnonzero(edges[1:] > edges[:-1]).tolist():
-            at = kept[edges[p] : edges[p + 1]]
-            yield _blob_batch(p, owners, SEGMENTS, (owners[at], starts[at], windows[at], codes[at], texts[at]))
+        gone = order[late]
+        yield _blob_batch(_settled(named, parts), named, SEGMENTS, (owners[gone], starts[gone], windows[gone], codes[:0], texts[:0]))
+        return order[~late]
+
+    def spread(part: np.ndarray, named: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(part, kind="stable")
+        groups, edges = np.unique(part[order], return_index=True)
+        for p, s, e in zip(groups.tolist(), edges, [*edges[1:], len(part)]):
+            yield _blob_batch(p, named, SEGMENTS, tuple(x[order[s:e]] for x in columns))
 
     return run
 
@@ -355,28 +426,30 @@ def suffix_classes(texts: np.ndarray, row: np.ndarray, start: np.ndarray, length
     return rank
 
 
-def _repeats(length: int) -> Callable[[pa.Table], pa.Table]:
+def _repeats(parts: int, length: int) -> Callable[[pa.Table], pa.Table]:
     """Runs of windows (start, number) that a document with a smaller key has too, packed per batch."""
 
     def run(table: pa.Table) -> pa.Table:
         owners, starts, windows = _joined(table, owners=np.int64, starts=np.int64, windows=np.int64)
-        if table["part"][0].as_py() < 0:
+        part = table["part"][0].as_py()
+        if part < 0:
             return table.select(["block", "owners", "starts", "windows"])
         blocks = np.repeat(np.asarray(table["block"].combine_chunks()), [len(x.as_buffer()) // 8 for x in table["starts"]])
         codes, texts = _joined(table, codes=np.uint64, texts=np.uint8)
-        texts = texts.reshape(-1, _width(length))
+        texts = texts.reshape(-1, _width(length) if part < parts else 8)
         # Equal segments of an anchor: the smallest key stands for them, all others lose the segment.
         order, new, least = _equal_segments(codes, windows, texts, owners[:, 0], starts)
         late = owners[order][:, 0] > least
         gone, one = order[late], order[~late]
+        if part >= parts:  # single windows have no parts
+            return packed(blocks[gone], owners[gone], starts[gone], windows[gone])
         # Anchors with several texts: parts of them may still be equal.
         at = np.flatnonzero(np.concatenate([[True], codes[order][1:] != codes[order][:-1]]))
         number = np.repeat(np.add.reduceat(new.astype(np.int64), at), np.diff([*at, len(order)]))
         one = one[number[~late] > 1]
         if not len(one):
             return packed(blocks[gone], owners[gone], starts[gone], windows[gone])
-        row = np.repeat(np.arange(len(one)), windows[one])
-        start = np.arange(len(row)) - np.repeat(np.cumsum(windows[one]) - windows[one], windows[one])
+        row, start = _each_window(windows[one])
         rank = suffix_classes(texts[one], row, start, length)
         ids = owners[one][row][:, 0]
         order = np.lexsort((ids, rank))
@@ -460,12 +533,12 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", key: str
     keys = ["id", "hash"]
     texts = rows.join(first, keys)
     blobs = lambda names: "part int, block long, " + ", ".join(f"{x} binary" for x in names)
-    anchors = texts.select(*keys, "text").mapInArrow(_anchor_blocks(parts, length), blobs(["owners", "lengths", "codes", "known"]))
-    anchors = anchors.groupBy("part").applyInArrow(_repeated_anchors, "block long, owners binary, lengths binary, codes binary")
-    anchors = anchors.groupBy("block").applyInArrow(_anchors_of_block, "id long, hash long, codes binary")
-    anchors = anchors.groupBy(*keys).agg(F.collect_list("codes").alias("codes"))
-    found = rows.join(anchors, keys).select(*keys, "text", "codes").mapInArrow(_segment_blocks(parts, length), blobs(SEGMENTS))
-    runs = found.groupBy("part").applyInArrow(_repeats(length), "block long, owners binary, starts binary, windows binary")
+    anchors = texts.select(*keys, "text").mapInArrow(_anchor_blocks(parts, length), blobs(ANCHORS))
+    anchors = anchors.groupBy("part").applyInArrow(_repeated_anchors(FREQUENT), "block long, owners binary, lengths binary, codes binary, often binary")
+    anchors = anchors.groupBy("block").applyInArrow(_anchors_of_block, "id long, hash long, codes binary, often binary")
+    anchors = anchors.groupBy(*keys).agg(F.collect_list("codes").alias("codes"), F.collect_list("often").alias("often"))
+    found = rows.join(anchors, keys).select(*keys, "text", "codes", "often").mapInArrow(_segment_blocks(parts, length), blobs(SEGMENTS))
+    runs = found.groupBy("part").applyInArrow(_repeats(parts, length), "block long, owners binary, starts binary, windows binary")
     runs = runs.groupBy("block").applyInArrow(_runs_of_block, "id long, hash long, runs binary")
     runs = runs.groupBy(*keys).agg(F.collect_list("runs").alias("runs"))
     copy = F.col("first").isNull() & (F.octet_length("text") >= length)

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.accumulators import AccumulatorParam
 
 from contrail.llm import suffix_dedup
 from contrail.llm.components import connected_components
@@ -72,8 +73,10 @@ def test_light_boundary_follows_the_cost():
     assert light_boundary({9: 10, 20: 100_000}, 80) < 20
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_removed_passages_equal_every_window(spark, seed):
+@pytest.mark.parametrize(("seed", "frequent"), [(4, 10_000), (5, 10_000), (4, 3), (5, 1)])
+def test_removed_passages_equal_every_window(spark, monkeypatch, seed, frequent):
+    monkeypatch.setattr(suffix_dedup, "FREQUENT", frequent)
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 5_000)
     rows = corpus(seed)
     first: dict[bytes, int] = {}
     for i, text, _ in sorted(rows):
@@ -102,6 +105,47 @@ def test_settled_anchors_spread_over_groups():
     assert len(groups) == 100 and max(map(groups.count, groups)) < 12
 
 
+def largest_segment_group(spark, monkeypatch, count: int) -> int:
+    """Bytes of text in the largest group when ``count`` documents share a passage between words of their own."""
+    draw = random.Random(8)
+    passage = "".join(draw.choices("abcdefgh ", k=120))
+    own = lambda: "".join(draw.choices("abcdefgh ", k=60))
+    table = spark.createDataFrame([(k, own() + passage + own()) for k in range(count)], "doc_id long, text string")
+    seen = spark.sparkContext.accumulator([], Rows())
+    repeats = suffix_dedup._repeats
+
+    def watched(*given):
+        run = repeats(*given)
+
+        def counted(group):
+            seen.add([sum(len(x.as_py()) for x in group["texts"])])
+            return run(group)
+
+        return counted
+
+    monkeypatch.setattr(suffix_dedup, "_repeats", watched)
+    assert remove_repeated_passages(table).filter("n_removed >= 120").count() == count - 1
+    monkeypatch.setattr(suffix_dedup, "_repeats", repeats)
+    return max(seen.value)
+
+
+class Rows(AccumulatorParam):
+    """Collects lists."""
+
+    def zero(self, value: list) -> list:
+        return []
+
+    def addInPlace(self, a: list, b: list) -> list:
+        return a + b
+
+
+def test_no_group_grows_with_the_documents_of_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "FREQUENT", 100, raising=False)
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 10_000)
+    few, many = (largest_segment_group(spark, monkeypatch, count) for count in (500, 2000))
+    assert many < 2 * few
+
+
 def test_suffixes_are_ordered_by_text():
     draw = random.Random(6)
     texts = np.array([[draw.choice(b"ab") if k % 13 else 97 for k in range(80)] for _ in range(30)], np.uint8)
