@@ -184,7 +184,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
 
 def with_known_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The documents for which a language can be named, with all their columns as they are."""
+    """The documents for which a language can be named, with all their columns as they are.
+
+    A model without languages names none, so it leaves out only documents without a letter, as any model does.
+    """
     at = documents.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +195,9 @@ def with_known_language(documents: DataFrame, model: LanguageModel, text: str =
         for batch in batches:
             for a in range(0, batch.num_rows, 200):
                 part = batch.slice(a, 200)
-                yield part.filter(pa.array([x != UNKNOWN for x, _ in judge(part.column(at).fill_null("").to_pylist())], pa.bool_()))
+                texts = part.column(at).fill_null("").to_pylist()
+                known = [x != UNKNOWN for x, _ in judge(texts)] if model.languages else [LETTER.search(t) is not None for t in texts]
+                yield part.filter(pa.array(known, pa.bool_()))
 
     return documents.mapInArrow(run, documents.schema)
 

@@ -144,3 +144,10 @@ def test_language_model_without_labelled_text(documents):
     pieces = language_id.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language_id.VOCABULARY))
     found = language_id.identify_languages(documents, language_id.fit_languages({}, pieces)).collect()
     assert len(found) == documents.count() and {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "é", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_document_languages(documents, os.path.join(os.environ["TOKENIZER_DIR"], language_id.VOCABULARY))
+    assert sorted(r.doc_id for r in language_id.with_known_language(documents, model).collect()) == [1, 4]
