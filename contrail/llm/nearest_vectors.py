@@ -2,7 +2,8 @@
 
 A table rotates unit vectors at random and assigns each to the nearest signed axis. The rotation is three
 rounds of random signs and a fast Hadamard transform. A query looks into the buckets of its nearest few
-axes in every table, and everything found there is compared exactly.
+axes in every table, and everything found there is compared exactly. A query that finds too few vectors there
+is compared with all.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.llm.tables import Stored
+
 #: Tables, and buckets that a query visits in each. On vectors without structure, where neighbours are
 #: hardest to find, these reach a recall of over 0.95; clustered vectors need fewer.
 TABLES, PROBES = 14, 8
@@ -107,7 +110,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 5, ke
     ignored.
 
     Of equal vectors only the first few by key can be among the nearest, so just these are stored. Buckets
-    are compared in blocks, whose number follows the number of rows.
+    are compared in blocks, whose number follows the number of rows. Queries whose buckets hold fewer than
+    ``nearest`` others are compared with every stored vector, so a query gets fewer only if there are no more.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     valid = lambda df: df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).filter(F.col("id").isNotNull() & F.col("vector").isNotNull()).filter(finite)
@@ -125,13 +129,25 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 5, ke
     # Every block of a bucket's vectors meets every block of the queries that look into it.
     own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    stored = stored.mapInArrow(_buckets(width, tables, 1), schema).select("*", own(across).alias("across"), each(down).alias("down"))
-    asked = asked.mapInArrow(_buckets(width, tables, probes), schema).select("*", each(across).alias("across"), own(down).alias("down"))
-    block = ["bucket", "across", "down"]
-    found = asked.groupBy(*block).cogroup(stored.groupBy(*block)).applyInArrow(_compare(width, nearest), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", rank).filter(F.col("rank") <= nearest)
-    return best.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+    def best(asked: DataFrame, stored: DataFrame, across: int, down: int) -> DataFrame:
+        stored = stored.select("*", own(across).alias("across"), each(down).alias("down"))
+        asked = asked.select("*", each(across).alias("across"), own(down).alias("down"))
+        block = ["bucket", "across", "down"]
+        found = asked.groupBy(*block).cogroup(stored.groupBy(*block)).applyInArrow(_compare(width, nearest), "query_id long, vec_id long, score double")
+        ranked = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", rank).filter(F.col("rank") <= nearest)
+        return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+    near = best(asked.mapInArrow(_buckets(width, tables, probes), schema), stored.mapInArrow(_buckets(width, tables, 1), schema), across, down)
+    near = Stored(near, "nearest_in_buckets").df
+    full = near.filter(F.col("rank") == nearest).select("query_id")
+    few = asked.join(full, asked["id"] == full["query_id"], "left_anti")
+    count = few.count()
+    if not count:
+        return near
+    together = lambda df: df.select(F.lit(0).cast("long").alias("bucket"), "id", "vector")
+    return near.join(full, "query_id", "left_semi").select(*near.columns).union(best(together(few), together(stored), ceil(rows / BLOCK), ceil(count / BLOCK)))
 
 
 def embedding_neighbours(spark, base_dir: str) -> DataFrame:

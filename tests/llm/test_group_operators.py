@@ -186,6 +186,19 @@ def test_nearest_vectors_recall_ties_and_odd_rows(spark):
     assert found / (75 * 5) >= 0.9
 
 
+def test_every_query_gets_all_it_can(spark):
+    draw = np.random.default_rng(5)
+    four = draw.normal(size=(4, 64))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(four)], "vec_id long, embedding array<double>")
+    assert sorted((r.query_id, r.rank) for r in nearest_vectors(table, table).collect()) == [(q, k) for q in range(4) for k in (1, 2, 3)]
+    # One tight cluster, and queries far from it.
+    cluster = draw.normal(size=64) + 0.01 * draw.normal(size=(300, 64))
+    far = draw.normal(size=(40, 64))
+    stored, asked = (spark.createDataFrame([(k + a, v.tolist()) for k, v in enumerate(x)], table.schema) for a, x in ((0, cluster), (1000, far)))
+    got = nearest_vectors(stored, asked).collect()
+    assert sorted((r.query_id, r.rank) for r in got) == [(1000 + q, k) for q in range(40) for k in range(1, 6)]
+
+
 def test_preference_pairs(spark):
     # Made-up conversations.
     good = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello."), (1, 2, "user", "Bye"), (1, 3, "assistant", "See you<|im_end|>"), (2, 0, None, None), (3, 0, "user", "alone"), (None, 0, "user", "x")]
