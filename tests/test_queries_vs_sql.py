@@ -9,7 +9,7 @@ import pytest
 from contrail import expected_sql
 from tests.compare import assert_rows_match, duck_rows
 
-QUERY_MODULES = ["contrail.plans.flight_queries", "contrail.plans.model_queries", "contrail.plans.ingest_jobs", "contrail.plans.reports", "contrail.plans.delivery_jobs"]
+QUERY_MODULES = ["contrail.plans.flight_queries", "contrail.plans.model_queries", "contrail.plans.ingest_jobs", "contrail.plans.reports", "contrail.plans.delivery_jobs", "contrail.plans.analysis_queries"]
 
 
 def find_query(name: str):
