@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +25,14 @@ LANDED_SCHEMA = T.StructType([*FLIGHT_SCHEMA.fields, FLIGHT_DATE])
 DAYS_SCHEMA = "fl_date date, carrier string, flights bigint, cancelled bigint, delayed bigint, delay_mins double, load bigint"
 
 
-def _table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The table at ``path``, which is made empty if there is none."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+def _days(spark: SparkSession, table: str) -> DataFrame:
+    """The counts of all loads so far; none before the first load."""
+    try:
+        return spark.read.schema(DAYS_SCHEMA).parquet(os.path.join(table, "days"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], DAYS_SCHEMA)
 
 
 def load_landed_flights(landed: DataFrame, table: str) -> None:
@@ -43,7 +48,7 @@ def load_landed_flights(landed: DataFrame, table: str) -> None:
     if None in dates:
         touched = touched | F.col("fl_date").isNull()
     stored = spark.read.schema(LANDED_SCHEMA).parquet(flights_path).filter(touched).distinct()
-    last = _table(spark, days_path, DAYS_SCHEMA).agg(F.max("load")).first()[0] or 0
+    last = _days(spark, table).agg(F.max("load")).first()[0] or 0
     delay = F.col("depdelaymins")
     stored.groupBy("fl_date", "carrier").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -56,7 +61,7 @@ def load_landed_flights(landed: DataFrame, table: str) -> None:
 
 def read_daily_delays(spark: SparkSession, table: str) -> DataFrame:
     """One row per flight date and carrier, as the last load that touched the date counted it."""
-    days = _table(spark, os.path.join(table, "days"), DAYS_SCHEMA)
+    days = _days(spark, table)
     counts = F.struct("load", "flights", "cancelled", "delayed", "delay_mins")
     return days.groupBy("fl_date", "carrier").agg(F.max(counts).alias("last")).select(
         "fl_date", "carrier", "last.flights", "last.cancelled", "last.delayed", "last.delay_mins"

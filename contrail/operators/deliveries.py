@@ -38,10 +38,10 @@ def late_aircraft_report(legs: DataFrame) -> DataFrame:
     """Per origin, how often departures are delayed after the aircraft's previous flight arrived late or on time.
 
     The previous flight is the same aircraft's last earlier scheduled departure of the day. Of several at that
-    time, one late arrival makes it late. Flights without a tail number or a delay take no part, and each
+    time, one late arrival makes it late. Flights without a tail number, a scheduled time or a delay take no part, and each
     flight counts once however often it was delivered.
     """
-    known = latest_deliveries(legs).filter("tailnum != '' AND depdelaymins IS NOT NULL AND arrdelay IS NOT NULL")
+    known = latest_deliveries(legs).filter("tailnum != '' AND crsdeptime IS NOT NULL AND depdelaymins IS NOT NULL AND arrdelay IS NOT NULL")
     delayed = F.struct("origin", (F.col("depdelaymins") > DELAY_THRESHOLD).alias("delayed"))
     times = known.groupBy("tailnum", "fl_date", "crsdeptime").agg(F.max(F.col("arrdelay") > DELAY_THRESHOLD).alias("late"), F.collect_list(delayed).alias("flights"))
     before = F.lag("late").over(Window.partitionBy("tailnum", "fl_date").orderBy("crsdeptime"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from contrail.operators import daily_delays, risk_backtest
+from contrail.operators.deliveries import late_aircraft_report
 from contrail.plans.delivery_jobs import delay_risk_backtest
 from contrail.schema import FLIGHT_LEGS_SCHEMA
 
@@ -41,6 +43,20 @@ def test_loads_correct_earlier_dates_and_can_be_repeated(spark, scratch):
         assert rows(spark, scratch) == after
 
 
+def test_reading_writes_nothing(spark, scratch):
+    files = lambda: sorted(str(p) for p in Path(scratch).rglob("*"))
+    assert rows(spark, scratch) == set() and files() == []
+    daily_delays.load_landed_flights(spark.createDataFrame(FIRST, FLIGHT_LEGS_SCHEMA), scratch)
+    before = files()
+    assert rows(spark, scratch) and files() == before
+
+
+def test_flight_without_a_scheduled_time_is_no_previous_flight(spark):
+    late, next_ = list(leg(1, JAN, 30.0, datetime(2026, 1, 6))), list(leg(2, JAN, 30.0, datetime(2026, 1, 6)))
+    late[9], late[14] = None, 90.0
+    assert late_aircraft_report(spark.createDataFrame([tuple(late), tuple(next_)], FLIGHT_LEGS_SCHEMA)).collect() == []
+
+
 def test_load_after_one_that_stored_flights_but_no_counts(spark, scratch):
     first = spark.createDataFrame(FIRST, FLIGHT_LEGS_SCHEMA)
     first.drop("loaded_at").write.partitionBy("fl_date").parquet(f"{scratch}/flights")
