@@ -22,8 +22,8 @@ SAMPLE = 2000
 #: Bytes of a dictionary, and of text compressed at a time: short slices depend on the dictionary, not on themselves.
 DICTIONARY_BYTES = 65_536
 SLICE = 1000
-#: Bytes of each sampled text that a dictionary or the calibration sees, so that no single text rules the model.
-SAMPLED_BYTES = 8_000
+#: Slices of each sampled text that a dictionary is made from, spread over the whole text, so that no single text rules it.
+SPREAD = 4
 LEVEL = 3
 
 
@@ -85,15 +85,22 @@ def _dictionary(slices: list[bytes]) -> bytes:
     return b"".join(slices)[:DICTIONARY_BYTES]
 
 
+def _spread_slices(text: bytes) -> list[bytes]:
+    """Up to ``SPREAD`` slices of a text, at even distances from its beginning to its end."""
+    starts = range(0, len(text), SLICE * 2)
+    chosen = starts if len(starts) <= SPREAD else [starts[k * (len(starts) - 1) // (SPREAD - 1)] for k in range(SPREAD)]
+    return [text[k : k + SLICE * 2] for k in chosen]
+
+
 def fit_quality(good: list[str], bad: list[str]) -> QualityModel:
-    """Fit on labelled texts.
+    """Fit on labelled texts: dictionaries on slices of every second one, the curve on the others as a whole.
 
     Little text gives a weaker model. Without any, every score is 0.5; with one class only, that class is predicted.
     """
-    raw = {1: [t.encode()[:SAMPLED_BYTES] for t in good], 0: [t.encode()[:SAMPLED_BYTES] for t in bad]}
+    raw = {1: [t.encode() for t in good], 0: [t.encode() for t in bad]}
     dictionaries = {}
     for label, texts in raw.items():
-        slices = [t[k : k + SLICE * 2] for t in texts[::2] for k in range(0, len(t), SLICE * 2)]
+        slices = [s for t in texts[::2] for s in _spread_slices(t)]
         dictionaries[label] = _dictionary([s for s in slices if len(s) >= 8])
     differences = _differences(dictionaries[0], dictionaries[1])
     unseen = {label: texts[1::2] for label, texts in raw.items()}

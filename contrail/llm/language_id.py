@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,61 +24,131 @@ from contrail.llm.samples import fold, labelled_sample
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Labelled texts per language that a model is fitted on, at most.
 SAMPLE = 500
-#: Bytes of the longest piece, and of a word's part that is scored as a whole; longer words are scored in parts.
-PIECE, PART = 8, 24
+#: Longer words are first cut where no piece of the vocabulary could cross; that does not change their probability.
+SHORT = 24
 ROUNDS = 4
-#: Word parts whose scores a task remembers; cleared when full.
+#: Words whose scores a task remembers; cleared when full.
 REMEMBERED = 400_000
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: ASCII other than letters separates words. Each word keeps one space in front.
 _SEPARATE = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
+_BASE = 0x9E3779B97F4A7C15
 
 
 def words(text: str) -> list[bytes]:
-    """Lower-case words as bytes."""
-    return text.lower().encode().translate(_SEPARATE).split()
+    """Lower-case words as bytes, each with a space in front."""
+    return [b" " + w for w in text.lower().encode().translate(_SEPARATE).split()]
 
 
-def load_pieces(path: str) -> np.ndarray:
-    """Pieces of up to 8 bytes as sorted numbers: the bytes from the highest down, zero after the end."""
+@dataclass(frozen=True)
+class Pieces:
+    """A vocabulary as sorted 64-bit hashes, and the length of the longest piece that a word can hold."""
+
+    hashes: np.ndarray
+    longest: int
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each piece, or -1."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at, -1)
+
+
+def _longer(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of strings that grow by one byte each."""
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(_BASE) + last + np.uint64(1)
+
+
+def hashed_pieces(vocabulary: set[bytes]) -> Pieces:
+    """The given pieces, in the form that words are searched for them."""
+    pieces = sorted(vocabulary, key=len)
+    sizes = np.array([len(p) for p in pieces])
+    text = np.frombuffer(b"".join(p.ljust(sizes[-1]) for p in pieces), np.uint8).reshape(len(pieces), -1)
+    hashes = np.zeros(len(pieces), np.uint64)
+    for k in range(sizes[-1]):
+        own = sizes > k
+        hashes[own] = _longer(hashes[own], text[own, k])
+    # A word has a space only in front and no other separator.
+    fits = [len(p) for p in pieces if b" " not in (p[:1].strip() + p[1:]).translate(_SEPARATE)]
+    return Pieces(np.sort(hashes), max(fits))
+
+
+def load_pieces(path: str) -> Pieces:
+    """All pieces of a vocabulary file in lower case, and every single byte."""
     with open(path, "rb") as lines:
-        tokens = {base64.b64decode(line.split()[0]).lower() for line in lines}
-    tokens |= {bytes([b]) for b in range(1, 256)}
-    return np.array(sorted(int.from_bytes(t.ljust(PIECE, b"\0")) for t in tokens if 0 < len(t) <= PIECE and b"\0" not in t), np.uint64)
+        return hashed_pieces({base64.b64decode(line.split()[0]).lower() for line in lines} | {bytes([b]) for b in range(256)})
+
+
+def segments(word: bytes, pieces: Pieces) -> list[bytes]:
+    """A word cut at every place that no piece of the vocabulary crosses."""
+    text = np.frombuffer(word, np.uint8)
+    crossed, hashes = np.zeros(len(word) + 1, np.int32), np.zeros(len(word), np.uint64)
+    for size in range(1, min(pieces.longest, len(word)) + 1):
+        hashes = _longer(hashes[: len(word) - size + 1], text[size - 1 :])
+        start = np.flatnonzero(pieces.find(hashes) >= 0)
+        crossed[start + 1] += 1
+        crossed[start + size] -= 1
+    cuts = [*np.flatnonzero(np.cumsum(crossed)[:-1] == 0).tolist(), len(word)]
+    return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def _piece_table(parts: list[bytes], pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lengths of the parts, and the vocabulary index of each part's bytes [i, i + l), or -1."""
+def _parts(word: bytes, pieces: Pieces) -> list[bytes]:
+    return [word] if len(word) <= SHORT else segments(word, pieces)
+
+
+def _piece_table(parts: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths of the parts, and the vocabulary number of each part's bytes [i, i + k], or -1."""
     sizes = np.array([len(p) for p in parts])
     width = int(sizes.max())
-    text = np.frombuffer(b"".join(p.ljust(width + PIECE, b"\0") for p in parts), np.uint8).reshape(len(parts), -1)
-    at = np.full((len(parts), width, PIECE), -1, np.int32)
-    for i in range(width):
-        value = np.zeros(len(parts), np.uint64)
-        for k in range(PIECE):
-            value |= text[:, i + k].astype(np.uint64) << np.uint64(8 * (PIECE - 1 - k))
-            found = np.minimum(np.searchsorted(pieces, value), len(pieces) - 1)
-            at[:, i, k] = np.where((pieces[found] == value) & (i + k < sizes), found, -1)
-    return sizes, at
-
-
-def _forward(sizes: np.ndarray, at: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    """Probability of each part's first i bytes, for every i and language. The last row of probabilities is 0."""
-    count, width, _ = at.shape
-    total = np.zeros((width + 1, count, probabilities.shape[1]))
-    total[0] = 1
-    for i in range(width):
-        for k in range(min(PIECE, width - i)):
-            total[i + k + 1] += total[i] * probabilities[at[:, i, k]]
-    return total
+    longest = min(width, pieces.longest)
+    text = np.frombuffer(b"".join(p.ljust(width + longest) for p in parts), np.uint8).reshape(len(parts), -1)
+    at, hashes = np.full((longest, len(parts), width), -1, np.int32), np.zeros((len(parts), width), np.uint64)
+    for k in range(longest):
+        hashes = _longer(hashes, text[:, k : k + width])
+        at[k] = np.where(np.arange(width) + k < sizes[:, None], pieces.find(hashes), -1)
+    return sizes, np.ascontiguousarray(at.transpose(1, 2, 0))
+
 
+def _forward(sizes: np.ndarray, at: np.ndarray, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each part's first i bytes, for every i and language, and the logarithm of what it was divided by.
 
-def part_scores(parts: list[bytes], pieces: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    The last row of probabilities is 0. Every 16 bytes the values are brought back to about 1, so that long
+    parts do not run out of range; up to ``SHORT`` bytes there is no need, and nothing is divided.
+    """
+    count, width, longest = at.shape
+    total, divided = np.zeros((width + 1, count, probabilities.shape[1])), np.zeros((count, probabilities.shape[1]))
+    total[0] = 1
+    used = np.flatnonzero((at >= 0).any(axis=(0, 1))).tolist()
+    for i in range(width):
+        if i % 16 == 0 and width > SHORT:
+            most = total[i : i + longest + 1].max(axis=0)
+            open_ = (sizes >= i)[:, None] & (most > 0)
+            most = np.where(open_, most, 1)
+            total[i : i + longest + 1] /= most
+            divided += np.log(most)
+        for k in used:
+            if k < width - i:
+                total[i + k + 1] += total[i] * probabilities[at[:, i, k]]
+    return total, divided
+
+
+def part_scores(parts: list[bytes], pieces: Pieces, probabilities: np.ndarray) -> np.ndarray:
     """Log-probability of each part in each language, all segmentations summed."""
     sizes, at = _piece_table(parts, pieces)
-    return np.log(_forward(sizes, at, probabilities)[sizes, np.arange(len(parts))])
+    total, divided = _forward(sizes, at, probabilities)
+    return np.log(total[sizes, np.arange(len(parts))]) + divided
+
+
+def _batches(parts: list[bytes], pieces: Pieces) -> Iterator[list[bytes]]:
+    """Parts in the given order, by length, as many at a time as fit the tables of about 5,000 short words."""
+    a = 0
+    while a < len(parts):
+        b = a + 5000
+        while b > a + 1 and len(parts[min(b, len(parts)) - 1]) * min(len(parts[min(b, len(parts)) - 1]), pieces.longest) * (b - a) > 5000 * SHORT**2:
+            b = a + (b - a) // 2
+        yield parts[a:b]
+        a = b
 
 
 @dataclass(frozen=True)
@@ -86,34 +156,36 @@ class LanguageModel:
     """Languages in order, vocabulary, and piece probabilities by vocabulary index and language."""
 
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     probabilities: np.ndarray
 
 
-def _parts(word: bytes) -> list[bytes]:
-    word = b" " + word
-    return [word[k : k + PART] for k in range(0, len(word), PART)]
+def _learned_parts(text: str, pieces: Pieces) -> Iterator[bytes]:
+    """Parts to learn from; a stretch that pieces cross everywhere, such as one letter repeated, is learned in short parts."""
+    for word in words(text):
+        for part in _parts(word, pieces):
+            yield from (part[k : k + SHORT] for k in range(0, len(part), SHORT))
 
 
-def fit_languages(texts: dict[str, list[str]], pieces: np.ndarray) -> LanguageModel:
+def fit_languages(texts: dict[str, list[str]], pieces: Pieces) -> LanguageModel:
     """Fit piece probabilities of each language on its texts. Without any, the model names no language."""
     languages = sorted(texts)
-    counts = [Counter(p for t in texts[x] for w in words(t) for p in _parts(w)) for x in languages]
+    counts = [Counter(p for t in texts[x] for p in _learned_parts(t, pieces)) for x in languages]
     every = sorted(set().union(*counts), key=lambda p: (len(p), p))
     weights = np.array([[c[p] for c in counts] for p in every], float).reshape(len(every), len(languages))
-    probabilities = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
+    probabilities = np.full((len(pieces.hashes) + 1, len(languages)), 1 / len(pieces.hashes))
     probabilities[-1] = 0
     for _ in range(ROUNDS):
         expected = np.full_like(probabilities, 0.01)  # unseen pieces stay possible
         for a in range(0, len(every), 10_000):
             sizes, at = _piece_table(every[a : a + 10_000], pieces)
-            ahead = _forward(sizes, at, probabilities)
-            count, width, _ = at.shape
+            ahead, _ = _forward(sizes, at, probabilities)
+            count, width, longest = at.shape
             behind = np.zeros_like(ahead)
             behind[sizes, np.arange(count)] = 1
             share = weights[a : a + 10_000] / ahead[sizes, np.arange(count)]
             for i in range(width - 1, -1, -1):
-                for k in range(min(PIECE, width - i)):
+                for k in range(min(longest, width - i)):
                     use = probabilities[at[:, i, k]] * behind[i + k + 1]
                     behind[i] += use
                     use *= ahead[i] * share
@@ -139,9 +211,7 @@ class _Judge:
             new = every
             if len(new) > len(self.scores):
                 self.scores = np.zeros((len(new), len(self.model.languages)))
-        ordered = sorted(new, key=len)
-        for a in range(0, len(ordered), 5000):
-            some = ordered[a : a + 5000]
+        for some in _batches(sorted(new, key=len), self.model.pieces):
             at = len(self.index)
             self.scores[at : at + len(some)] = part_scores(some, self.model.pieces, self.model.probabilities)
             self.index.update(zip(some, range(at, at + len(some))))
@@ -149,8 +219,7 @@ class _Judge:
     def __call__(self, texts: list[str]) -> Iterator[tuple[str, float]]:
         """Language and score of each text."""
         split = [words(t) if self.model.languages and LETTER.search(t) else [] for t in texts]
-        # Most words are one part; the others are cut up before they are looked up.
-        split = [[b" " + w for w in own] if max(map(len, own), default=0) < PART else [p for w in own for p in _parts(w)] for own in split]
+        split = [own if max(map(len, own), default=0) <= SHORT else [p for w in own for p in _parts(w, self.model.pieces)] for own in split]
         self._learn({p for own in split for p in own})
         for own in split:
             if not own:

@@ -134,10 +134,48 @@ def test_classifiers_take_odd_rows(documents):
     assert language_id.with_known_language(documents, model).columns == documents.columns
 
 
-def test_part_score_sums_all_segmentations():
-    pieces = np.array(sorted(int.from_bytes(p.ljust(8, b"\0")) for p in (b"a", b"b", b"ab", b"ba")), np.uint64)
-    chance = np.append(np.array([0.1, 0.2, 0.3, 0.4]), 0)[:, None]  # a, ab, b, ba
-    assert np.exp(language_id.part_scores([b"aba"], pieces, chance)[0, 0]) == pytest.approx(0.1 * 0.3 * 0.1 + 0.2 * 0.1 + 0.1 * 0.4)
+def plain_probability(word: bytes, chance: dict[bytes, float]) -> float:
+    """Sum over all ways to split a word into pieces."""
+    upto = [1.0]
+    for end in range(1, len(word) + 1):
+        upto.append(sum(upto[end - len(p)] * c for p, c in chance.items() if word[:end].endswith(p)))
+    return upto[-1]
+
+
+def test_word_scores_sum_all_segmentations():
+    draw = random.Random(9)
+    vocabulary = sorted({b"a", b"b", b"c", b" ", b"ab", b" ab", b"ba", b"aaaaaaaaab", b"cabcabcabcabc"})
+    chance = {p: draw.uniform(0.2, 0.5) for p in vocabulary}
+    pieces = language_id.hashed_pieces(set(vocabulary))
+    assert pieces.longest == 13
+    numbers = {p: int(pieces.find(language_id.hashed_pieces({p}).hashes)[0]) for p in vocabulary}
+    table = np.zeros((len(vocabulary) + 1, 1))
+    for p, k in numbers.items():
+        table[k] = chance[p]
+    judge = language_id._Judge(language_id.LanguageModel(["xx"], pieces, table))
+    texts = ["".join(draw.choices("abc", [5, 2, 1], k=draw.choice([1, 7, 24, 25, 60, 150]))) for _ in range(200)] + ["cabcabcabcabc" * 5, "a" * 400]
+    for text in texts:
+        parts = language_id._parts(b" " + text.encode(), pieces)
+        judge._learn(set(parts))
+        got = sum(judge.scores[judge.index[p], 0] for p in parts)
+        assert b"".join(parts) == b" " + text.encode() and got == pytest.approx(np.log(plain_probability(b" " + text.encode(), chance)), rel=1e-9)
+
+
+def test_long_words_and_number_signs():
+    pieces = language_id.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], language_id.VOCABULARY))
+    model = language_id.fit_languages({"en": ["the house of the king"], "ja": ["これは長い文章です。空白はありません。"]}, pieces)
+    texts = ["½ ²", "Ⅷ 12", "これは長い文章です" * 400, "x" * 30_000, "the " * 3, ""]
+    found = list(language_id._Judge(model)(texts))
+    assert [x for x, _ in found[:3]] == ["und", "und", "ja"] and found[4][0] == "en" and found[5] == ("und", 0.0)
+    assert all(0 <= score <= 1 for _, score in found)
+
+
+def test_quality_sees_whole_texts():
+    # Made-up texts whose quality shows only after 50,000 characters.
+    same = "plain words that say nothing about it. " * 1300
+    good, bad = ([same + f"{k} {text} " * 1500 for k in range(40)] for text in ("A river runs quietly by the old mill", "BUY NOW!! click >>> here $$$ win"))
+    scores = compression_quality.fit_quality(good, bad).scorer()([(same + "A river runs quietly by the old mill " * 1500).encode(), (same + "BUY NOW!! click >>> here $$$ win " * 1500).encode()])
+    assert scores[0] > 0.9 and scores[1] < 0.1
 
 
 def test_language_model_without_labelled_text(documents):
