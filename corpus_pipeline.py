@@ -23,16 +23,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.similar_documents(docs)
-    return docs.join(groups.filter("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A document is known by its id and text, so different texts with one id are different documents. Rows that
+    repeat both are one document, and stay or go together.
+    """
+    own = F.xxhash64("doc_id", "text")
+    ids = docs.select(own.alias("document"), "doc_id")
+    groups = jaccard_join.similar_documents(docs.select(own.alias("document"), "text"), key="document")
+    first = ids.join(groups.distinct(), "document").groupBy("component_id").agg(F.min_by("document", F.struct("doc_id", "document")).alias("_document"))
+    return docs.withColumn("_document", own).join(first.select("_document"), "_document", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages of 50 bytes and more that an earlier document has; a document may end up empty."""
-    other = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = suffix_dedup.remove_repeated_passages(docs, as_text=True, carry=other)
-    return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(*docs.columns)
+    # The other columns travel under names that clash with nothing.
+    other = {c: f"_carried_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+    named = docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(name) for c, name in other.items()))
+    cut = suffix_dedup.remove_repeated_passages(named, as_text=True, carry=tuple(other.values()))
+    of = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.length("kept").cast("long"), **{c: F.col(name) for c, name in other.items()}}
+    return cut.select(*(of[c].alias(c) for c in docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
