@@ -30,7 +30,7 @@ PRIOR = 10.0
 #: Filter bits per stored level, and bits set for each; a missing level is found by mistake about once in 80 times.
 BITS, HASHES = 12, 5
 #: Text that one part of the model is counted from, and that is hashed at a time.
-PART_BYTES, RUN_BYTES = 16 << 20, 8 << 20
+PART_BYTES, RUN_BYTES = 8 << 20, 2 << 20
 #: The largest model that is broadcast, in bytes.
 BROADCAST_BYTES = 256 << 20
 #: A word is frequent if more than one in so many tokens is it; so there are fewer frequent words than this.
@@ -225,12 +225,16 @@ def learn_pairs(documents: DataFrame, text: str = "text", bits: int = BITS) -> N
 
 
 def _load(rows: dict[int, dict[str, bytes]], parts: int) -> Tallies:
-    """Parts of the table as one model. A part that no training text touched has an empty filter."""
-    own = [rows.get(p, {"words": b"", "counts": b"", "filter": bytes(8)}) for p in range(parts)]
-    words = [np.frombuffer(r["words"], np.uint64) for r in own]
-    counts = [np.frombuffer(r["counts"], f"u{len(r['counts']) // max(1, len(w)) or 1}") for r, w in zip(own, words)]
-    filters = [np.frombuffer(r["filter"], np.uint64) for r in own]
-    return Tallies(*map(np.concatenate, (words, counts, filters)), np.array([len(f) for f in filters], np.int64))
+    """Parts of the table as one model. A part that no training text touched has an empty filter.
+
+    Takes the columns out of the rows one by one, so that little is in memory twice.
+    """
+    own = [rows.pop(p, None) or {"words": b"", "counts": b"", "filter": bytes(8)} for p in range(parts)]
+    widths = [8 * len(r["counts"]) // len(r["words"]) if r["words"] else 1 for r in own]
+    counts = np.concatenate([np.frombuffer(r.pop("counts"), f"u{size}") for r, size in zip(own, widths)])
+    words = np.concatenate([np.frombuffer(r.pop("words"), np.uint64) for r in own])
+    sizes = np.array([len(r["filter"]) // 8 for r in own], np.int64)
+    return Tallies(words, counts, np.concatenate([np.frombuffer(r.pop("filter"), np.uint64) for r in own]), sizes)
 
 
 def token_terms(model: NgramModel, tallies: Tallies, tokens: np.ndarray, pairs: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
