@@ -41,9 +41,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return shared.select("source", "source_size", F.least(F.col("source_size") * float(most), F.col("weight") * level).alias("target"))
 
 
-def _bucket(level: int) -> Column:
-    """The ``level``-th group of leading hash bits."""
-    return F.shiftrightunsigned(F.shiftleft("hash", BITS * level), 64 - BITS)
+def _boundary(sized: DataFrame, state: DataFrame, level: int) -> DataFrame:
+    """The documents that a level still has to sum: all at first, then those in the bucket where a budget ends."""
+    if not level:
+        return sized
+    inside = F.col("source").eqNullSafe(F.col("of")) & (F.shiftrightunsigned("hash", 64 - BITS * level) == F.col("prefix"))
+    return sized.join(state.select("of", "prefix"), inside, "left_semi")
 
 
 def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     state = targets.withColumn("repeats", whole).withColumn("budget", F.col("target") - F.col("repeats") * F.col("source_size"))
     state = state.withColumn("prefix", F.lit(0).cast("long")).withColumnRenamed("source", "of")
     for level in range(LEVELS):
-        inside = sized.groupBy("source", F.shiftrightunsigned("hash", 64 - BITS * (level + 1)).alias("bits")).agg(F.sum("size").alias("sum"))
+        inside = _boundary(sized, state, level).groupBy("source", F.shiftrightunsigned("hash", 64 - BITS * (level + 1)).alias("bits")).agg(F.sum("size").alias("sum"))
         same = F.col("source").eqNullSafe(F.col("of")) & (F.shiftrightunsigned("bits", BITS) == F.col("prefix"))
         upto = F.sum("sum").over(Window.partitionBy("of").orderBy("bits"))
         histogram = state.join(inside, same, "left").withColumn("upto", upto)
@@ -63,13 +66,14 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         found = histogram.groupBy("of").agg(*(F.first(c).alias(c) for c in kept), F.min(past).alias("end"))
         after = F.shiftleft(F.col("prefix") + 1, BITS)  # nothing passes the budget: all of the prefix is taken
         state = found.select("of", *kept[:3], (F.col("budget") - F.coalesce("end.spent", F.lit(0))).alias("budget"), F.coalesce("end.bits", after).alias("prefix"))
+        state = Stored(state, "mix_boundaries").df  # one row per source
     return state.select(F.col("of").alias("from_source"), "source_size", "target", "repeats", F.col("prefix").alias("threshold"))
 
 
 def mix_thresholds(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
     """What each source gives to the mix, from its documents' (source, size, hash)."""
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    return Stored(_thresholds(sized, targets), "mix_thresholds").df
+    return _thresholds(sized, targets)
 
 
 def _sized(documents: DataFrame, text: str, key: str, source: str) -> DataFrame:

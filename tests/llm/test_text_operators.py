@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.llm import byte_bpe, compression_quality, language_id, mixing, quality_rules, token_counts
 
@@ -96,6 +97,44 @@ def test_mix_meets_its_targets(spark):
     assert {tuple(r) for r in repeats.collect()} == {(r.doc_id, r.repeats) for r in mixed.collect() if r.repeats}
 
 
+def test_mix_equals_taking_documents_in_order_of_their_hash(spark):
+    draw = random.Random(5)
+    sizes = {"a": [draw.randint(1, 50) for _ in range(900)], "b": [3] * 300, None: [7] * 40, "c": [0, 0], "d": [1000, 1, 1]}
+    rows = [(k, "w " * n, source) for k, (source, n) in enumerate((x, n) for x, own in sizes.items() for n in own)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    place = {r.doc_id: (r.h % 2**64) >> 28 for r in table.select("doc_id", F.xxhash64("doc_id").alias("h")).collect()}
+    order, weights = ["a", "b", "c", "d", None], [5, 2, 1, 5, 2]
+    total = {x: sum(sizes[x]) for x in order}
+    # Share what is left by weight until no source is above three times its size.
+    target, open_, left = {}, dict(zip(order, weights)), sum(total.values())
+    while full := [x for x in open_ if left * open_[x] / sum(open_.values()) > 3 * total[x]]:
+        for x in full:
+            target[x] = 3 * total[x]
+        left = sum(total.values()) - sum(target.values())
+        open_ = {x: w for x, w in open_.items() if x not in target}
+    target |= {x: left * w / sum(open_.values()) for x, w in open_.items()}
+    expected = {}
+    for x in order:
+        own = sorted((place[k], k, len(text) // 2) for k, text, source in rows if source == x)
+        repeats = int(target[x] // total[x]) if total[x] else 0
+        budget, spent = target[x] - repeats * total[x], 0
+        for _, k, size in own:  # no two hashes here share their first 36 bits
+            more = spent + size / 2 <= budget and repeats < 3
+            spent = spent + size if more else float("inf")
+            expected[k] = (repeats + more) * size
+    got = mixing.mix_sources(table).collect()
+    assert {r.source_size: r.target for r in got} == pytest.approx({total[x]: target[x] for x in order})
+    assert {r.doc_id: r.taken for r in got} == expected
+
+
+def test_later_levels_read_only_the_boundary_bucket(spark):
+    sized = spark.range(50_000).select(F.lit("a").alias("source"), F.lit(1).cast("long").alias("size"), F.xxhash64("id").alias("hash"))
+    state = spark.createDataFrame([("a", 77)], "of string, prefix long")
+    inside = mixing._boundary(sized, state, 1).select(F.shiftrightunsigned("hash", 64 - mixing.BITS).alias("bucket")).collect()
+    assert mixing._boundary(sized, state, 0).count() == 50_000
+    assert 1 <= len(inside) < 40 and {r.bucket for r in inside} == {77}
+
+
 def test_mix_of_odd_and_empty_tables(documents):
     assert mixing.mix_sources(documents).count() == documents.count()
     assert mixing.mix_sources(documents.limit(0)).count() == 0
