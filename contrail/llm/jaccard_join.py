@@ -5,7 +5,8 @@ The join is size-aware. A document's set holds the hashes of its distinct word s
 * Light (small) sets enumerate their subsets of every size that a match can have in common. Two small sets
   match if and only if they meet on a subset that is large enough, so no comparison follows.
 * Heavy (large) sets go through inverted lists. Every set lists itself under its rarest shingles, as many as
-  guarantee that two matching sets share a list; sets connected through lists are then compared exactly.
+  guarantee that two matching sets share a list. Sets that meet in a list and differ little in size are
+  compared exactly.
 * The boundary between the two comes from the number of rows that either way would make for each set size.
 
 Two exact reductions come first. Documents with equal sets count as one. And a set of which more than
@@ -13,14 +14,14 @@ Two exact reductions come first. Documents with equal sets count as one. And a s
 shingle hashes, packed in blocks of bytes.
 
 Results need links, not pairs: inside a group of near copies a search from each found member looks only at
-members not yet found, so a group of n copies costs about n comparisons and never emits n * n pairs.
+members of its lists not yet found, so a group of n copies costs about n comparisons and never emits n * n pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import combinations
-from math import comb
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from contrail.llm.text_arrays import mix, shingle_sets
 
 #: Text bytes whose shingle hashes meet in one group; about 2.5 million hashes of 4 bytes.
 GROUP_BYTES = 32 << 20
-#: Shingle hashes of one block of a large cluster; a task holds two blocks.
-BLOCK_SHINGLES = 2_000_000
+#: Shingle hashes of one block of a large cluster or list; a task holds two blocks.
+BLOCK_SHINGLES = 1_000_000
 #: Sets that are packed into one row while their shingles are counted.
 PACKED_SETS = 1000
 #: Set sizes that may be light. Beyond it enumeration costs more than lists at any input.
@@ -273,105 +274,150 @@ def _listed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 nth = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 first = order[nth <= np.repeat((100 - percent) * sizes // 100, sizes)]
                 first = first[total[first] > 1]
-                yield pa.RecordBatch.from_arrays([pa.array(_signed(codes[place[first]])), pa.array(np.frombuffer(ids, np.int64)[owner[first]])], ["key", "id"])
+                yield pa.RecordBatch.from_arrays([pa.array(_signed(codes[place[first]])), pa.array(np.frombuffer(ids, np.int64)[owner[first]]), pa.array(sizes[owner[first]])], ["key", "id", "n"])
 
     return run
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, id): as many of each set's rarest shingles as a match must share one of."""
+    """(key, id, n): as many of each set's rarest shingles as a match must share one of, and the set's size."""
     packed = sets.select("id", "shingles").mapInArrow(_packed_sets, "block long, ids binary, sizes binary, shingles binary")
     packed = Stored(packed, "packed_sets").df
     parts = group_count(packed, "shingles", GROUP_BYTES)
     counts = packed.select("block", "shingles").mapInArrow(_to_count(parts), "part int, block long, codes binary, number binary")
     counts = counts.groupBy("part").applyInArrow(_counted, "part int, block long, number binary")
     ranges = counts.groupBy("block").agg(F.collect_list(F.struct("part", "number")).alias("ranges"))
-    return packed.join(ranges, "block").select("ids", "sizes", "shingles", "ranges").mapInArrow(_listed(percent), "key long, id long")
+    return packed.join(ranges, "block").select("ids", "sizes", "shingles", "ranges").mapInArrow(_listed(percent), "key long, id long, n long")
+
+
+def _ranges(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one after another."""
+    return np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the smallest index of a set reachable by links.
 
-    A breadth-first search that compares each found set with all sets not found yet.
+    Shingles that are in exactly the same sets, such as those of a shared paragraph, act as one with their
+    number as its weight. Every set is in the lists of its rarest shingles, so many that two matching sets meet
+    in ``needed`` of them. A search from each found set scans its lists, which lose the sets that are found, and
+    compares it with those that it meets often enough.
     """
     root = np.full(len(sets), -1)
     sizes = np.array([len(s) for s in sets])
-    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    codes = codes.astype(np.int32)
-    ends = np.cumsum(sizes)
-    left, codes_left, ends_left = np.arange(len(sets)), codes, ends
-    marked = np.zeros(len(values), bool)
+    values = np.concatenate(sets)
+    order = np.argsort(values)
+    values = values[order]
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order
+    begin = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+    holders = np.diff(begin, append=len(values))
+    # Equal sums of their sets' codes stand for equal members.
+    members = np.add.reduceat(mix(owner.astype(np.uint64) + np.uint64(1)), begin)
+    del values
+    first, weight = np.unique(members, return_index=True, return_counts=True)[1:]
+    several = holders[first] > 1
+    first, weight = first[several], weight[several]
+    order = np.argsort(holders[first], kind="stable")
+    first, weight = first[order], weight[order]
+    # One entry for each set of each kind of shingle, the rarest kind first; then the same by set.
+    entry = owner[_ranges(begin[first], holders[first])]
+    kind = np.repeat(np.arange(len(first)), holders[first])
+    order = np.argsort(entry, kind="stable")
+    entry, kind = entry[order], kind[order]
+    number = np.bincount(entry, minlength=len(sets))
+    start = np.cumsum(number) - number
+    sums = np.concatenate([[0], np.cumsum(weight[kind])])
+    alone = sizes - (sums[start + number] - sums[start])
+    # A match misses at most so many shingles; the rarest ``needed`` common ones have no more others before them.
+    needed = percent * sizes // 400 + 1
+    listed = (alone - sums[start])[entry] + sums[:-1] < ((100 - percent) * sizes // 100 + needed)[entry]
+    lists = np.split(entry[listed][np.argsort(kind[listed], kind="stable")], np.cumsum(np.bincount(kind[listed], minlength=len(first)))[:-1])
+    own = np.bincount(entry[listed], minlength=len(sets))
+    marked = np.zeros(len(first), np.int64)
     for seed in range(len(sets)):
         if root[seed] >= 0:
             continue
         queue = [seed]
         root[seed] = seed
-        gone = left == seed
         while queue:
-            if gone.any():
-                stay = np.repeat(~gone, sizes[left])
-                left, codes_left = left[~gone], codes_left[stay]
-                ends_left = np.cumsum(sizes[left])
-            if not len(left):
-                break
             now = queue.pop()
-            own = codes[ends[now] - sizes[now] : ends[now]]
-            marked[own] = True
-            sums = np.concatenate([[0], np.cumsum(marked[codes_left], dtype=np.int64)])
-            marked[own] = False
-            common = sums[ends_left] - sums[ends_left - sizes[left]]
-            gone = (100 + percent) * common >= percent * (sizes[left] + sizes[now])
-            root[left[gone]] = seed
-            queue += left[gone].tolist()
-        else:
-            if gone.any():
-                stay = np.repeat(~gone, sizes[left])
-                left, codes_left = left[~gone], codes_left[stay]
-                ends_left = np.cumsum(sizes[left])
+            mine = kind[start[now] : start[now] + own[now]]
+            for k in mine.tolist():
+                if len(lists[k]):
+                    lists[k] = lists[k][root[lists[k]] < 0]
+            scanned = [lists[k] for k in mine]
+            met = np.bincount(np.concatenate([np.zeros(0, int), *scanned]), np.repeat(weight[mine], [len(x) for x in scanned]))
+            near = np.flatnonzero(met)
+            near = near[met[near] >= np.minimum(needed[near], needed[now])]
+            near = near[(100 * sizes[near] >= percent * sizes[now]) & (percent * sizes[near] <= 100 * sizes[now])]
+            if not len(near):
+                continue
+            mine = kind[start[now] : start[now] + number[now]]
+            marked[mine] = weight[mine]
+            common = np.add.reduceat(marked[kind[_ranges(start[near], number[near])]], np.cumsum(number[near]) - number[near])
+            marked[mine] = 0
+            found = near[(100 + percent) * common >= percent * (sizes[near] + sizes[now])]
+            root[found] = seed
+            queue += found.tolist()
     return root
 
 
 def _compare(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Links within each cluster, or pair of blocks of a large cluster, of a group."""
+    """Links within a group of sets."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("cluster", "ascending"), ("id", "ascending")])
-        clusters, ids = (np.asarray(table[c].combine_chunks()) for c in ("cluster", "id"))
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
-        a, b = [], []
-        for s, e in zip(starts := np.flatnonzero(np.concatenate([[True], clusters[1:] != clusters[:-1]])), [*starts[1:], len(ids)]):
-            root = linked_sets(sets[s:e], percent)
-            linked = np.flatnonzero(root != np.arange(e - s))
-            a.append(ids[s:e][linked])
-            b.append(ids[s:e][root[linked]])
-        return pa.table({"a": pa.array(np.concatenate(a), pa.int64()), "b": pa.array(np.concatenate(b), pa.int64())})
+        table = table.sort_by("id")
+        ids = np.asarray(table["id"].combine_chunks())
+        root = linked_sets([np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]], percent)
+        linked = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(ids[root[linked]], pa.int64())})
 
     return run
 
 
+def _shared_lists(rows: DataFrame) -> DataFrame:
+    """(key, id, n, first): the lists of two or more sets, each with its smallest id. Of lists with equal members one stays."""
+    code = F.xxhash64("id")
+    halves = F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned(code, 32)).alias("high")
+    lists = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), *halves).filter("first < last")
+    return rows.join(lists.groupBy("first", "last", "low", "high").agg(F.min("key").alias("key")).select("key", "first"), "key")
+
+
 def _heavy_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links found through inverted lists.
 
-    Sets that share a list are connected, connected sets form a cluster, and clusters are compared exactly.
-    A cluster beyond ``BLOCK_SHINGLES`` is split into blocks and every pair of blocks is compared, so a
-    task's memory stays bounded whatever the cluster's size.
+    Sets connected through lists form a cluster, and small clusters are compared as a whole. A cluster beyond
+    ``BLOCK_SHINGLES`` is compared list by list, or in pairs of blocks if that copies fewer shingles. So a set
+    is copied at most once for each of its lists, however large the cluster. A single list beyond that size
+    is split into blocks as well, which bounds a task's memory.
     """
-    rows = _rarest_shingles(sets, percent)
-    first = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("key", "first")
-    together = rows.join(first, "key").filter("id != first").select("id", "first").distinct()
-    clusters = connected_components(together, "shingle_clusters")
+    rows = Stored(_rarest_shingles(sets, percent), "listed_shingles")
+    lists = Stored(_shared_lists(rows.df), "shared_lists")
+    rows.drop()
+    clusters = connected_components(lists.df.filter("id != first").select("id", "first").distinct(), "shingle_clusters")
     # A cluster's smallest member has no row of its own there.
     of = clusters.df.union(clusters.df.select("component", "component").distinct()).toDF("id", "cluster")
-    members = sets.join(of, "id")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    copied = lists.df.groupBy("id", "n").agg(F.count("*").alias("lists")).join(of, "id")
+    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES)
+    by_list = copied.groupBy("cluster").agg((F.sum(F.col("n") * F.col("lists")) < F.sum("n") * (blocks - 1)).alias("by_list"))
+    placed = copied.join(by_list, "cluster")
+    whole = placed.filter("NOT by_list").select("id", "n", F.lit(False).alias("listed"), F.col("cluster").alias("unit"))
+    single = lists.df.join(placed.filter("by_list").select("id").distinct(), "id").select("id", "n", F.lit(True), "key")
+    units = Stored(whole.union(single), "compared_units")
+    lists.drop()
+    clusters.drop()
+    # Small units share groups; a pair of blocks has its own.
+    shared = ceil((units.df.agg(F.sum("n")).first()[0] or 0) / BLOCK_SHINGLES)
+    shared = max(shared, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    members = units.df.join(units.df.groupBy("listed", "unit").agg(blocks.cast("int").alias("blocks")), ["listed", "unit"])
+    members = members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     other = F.explode(F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE filter(sequence(0, blocks - 1), x -> x != block) END"))
-    members = members.select("cluster", "id", "shingles", "blocks", "block", other.alias("other"))
-    pair = F.when(F.col("blocks") > 1, F.struct("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    # Small clusters share groups; a pair of blocks has its own.
-    spread = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    group = F.when(F.col("blocks") > 1, F.xxhash64(pair)).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(spread)))
-    return members.select(group.alias("part"), "cluster", "id", "shingles").groupBy("part").applyInArrow(_compare(percent), "a long, b long")
+    members = members.select("*", other.alias("other"))
+    pair = F.xxhash64("listed", "unit", F.least("block", "other"), F.greatest("block", "other"))
+    group = F.when(F.col("blocks") > 1, pair).otherwise(F.pmod(F.xxhash64("listed", "unit"), F.lit(shared)))
+    members = members.select(group.alias("part"), "id").distinct()
+    return members.join(sets.select("id", "shingles"), "id").groupBy("part").applyInArrow(_compare(percent), "a long, b long")
 
 
 def similar_documents(documents: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:

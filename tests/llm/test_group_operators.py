@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.accumulators import AccumulatorParam
 
-from contrail.llm import suffix_dedup
+from contrail.llm import jaccard_join, suffix_dedup
 from contrail.llm.components import connected_components
-from contrail.llm.jaccard_join import light_boundary, similar_documents
+from contrail.llm.jaccard_join import light_boundary, linked_sets, similar_documents
 from contrail.llm.nearest_vectors import nearest_vectors
 from contrail.llm.preference_chat import preference_pairs
 from contrail.llm.suffix_dedup import blind_trie, remove_repeated_passages, suffix_classes
@@ -41,8 +41,9 @@ def corpus(seed: int) -> list[tuple[int | None, str | None, str]]:
 SCHEMA = "doc_id long, text string, id string"
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_similar_documents_equal_all_pairs(spark, seed):
+@pytest.mark.parametrize(("seed", "block"), [(1, 1_000_000), (2, 1_000_000), (3, 1_000_000), (1, 400), (2, 100)])
+def test_similar_documents_equal_all_pairs(spark, monkeypatch, seed, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     rows = corpus(seed)
     sets = {}
     for i, text, _ in rows:
@@ -62,6 +63,29 @@ def test_similar_documents_equal_all_pairs(spark, seed):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_linked_sets_equal_all_pairs(percent):
+    draw = random.Random(percent)
+    for _ in range(60):
+        paragraphs = [draw.sample(range(10_000), draw.randint(1, 15)) for _ in range(8)]
+        sets: list[set[int]] = [{1}]
+        for _ in range(draw.randint(1, 40)):
+            kind = draw.random()
+            if kind < 0.4:
+                sets.append(set(sorted(draw.choice(sets))[draw.randint(0, 2) :]) | {draw.randrange(50)})
+            elif kind < 0.7:
+                sets.append({x for p in draw.choices(paragraphs, k=4) for x in p})
+            else:
+                sets.append(set(draw.choices(range(40), k=draw.randint(1, 30))))
+        root = list(range(len(sets)))
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if 100 * len(a & b) >= percent * len(a | b):
+                    old, new = max(root[i], root[j]), min(root[i], root[j])
+                    root = [new if r == old else r for r in root]
+        assert linked_sets([np.array(sorted(s), np.uint64) for s in sets], percent).tolist() == root
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert similar_documents(nothing).collect() == []
