@@ -86,6 +86,31 @@ def test_linked_sets_equal_all_pairs(percent):
         assert linked_sets([np.array(sorted(s), np.uint64) for s in sets], percent).tolist() == root
 
 
+def test_large_clusters_are_compared_list_by_list(spark, monkeypatch):
+    draw = random.Random(6)
+    paragraphs = [draw.sample(range(1 << 40), 10) for _ in range(40)]
+    sets = [sorted({x for p in draw.sample(paragraphs, 5) for x in p}) for _ in range(60)]
+    sets += [sorted({*draw.choice(sets)[draw.randint(0, 4) :], draw.randrange(1 << 40)}) for _ in range(40)]
+    arrays = [np.array(s, np.uint64) for s in sets]
+    listed = []
+
+    class Watched(jaccard_join.Stored):
+        def __init__(self, df, name):
+            super().__init__(df, name)
+            if name == "compared_units":
+                listed.append(self.df.filter("listed").count())
+
+    monkeypatch.setattr(jaccard_join, "Stored", Watched)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 120)
+    table = spark.createDataFrame([(i, len(a), bytearray(a.tobytes())) for i, a in enumerate(arrays)], "id long, n int, shingles binary")
+    root = list(range(len(sets)))
+    for a, b in jaccard_join._heavy_links(table, 80).collect():
+        old, new = max(root[a], root[b]), min(root[a], root[b])
+        root = [new if r == old else r for r in root]
+    assert root == linked_sets(arrays, 80).tolist() != list(range(len(sets)))
+    assert listed[0] > 0
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert similar_documents(nothing).collect() == []
