@@ -15,10 +15,18 @@ SENTENCE_END = re.compile(rb"(?:[.!?:;]|\xe2\x80\xa6|\xe3\x80\x82)(?:[\"')\]]|\x
 MARKED_WORD = re.compile(rb"[!?*#$%&~^=+_]{2,}(?=[.,]?(?:[ \t\r\v\f]|$))")
 #: Signs that stand between the items of menus and breadcrumbs.
 MENU_SIGNS = frozenset([b"|", b">", b">>", b"/", b"\xc2\xbb", b"\xe2\x80\xba", b"\xc2\xb7", b"\xe2\x80\xa2"])
-#: Phrases of page furniture, lower case.
+#: Phrases of page furniture in English, German, French and Spanish, lower case.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|privacy policy|terms of (?:use|service)|cookie (?:policy|settings)|accept (?:all )?cookies|enable javascript"
-    rb"|click here|read more|sign (?:in|up)|log ?in|subscribe to our|share (?:this|on)|skip to (?:main )?content|back to top|lorem ipsum",
+    (
+        "all rights reserved|privacy policy|terms of (?:use|service)|cookie (?:policy|settings)|accept (?:all )?cookies|enable javascript"
+        "|click here|read more|sign (?:in|up)|log ?in|subscribe to our|share (?:this|on)|skip to (?:main )?content|back to top|lorem ipsum"
+        "|alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|cookie-einstellungen|cookies akzeptieren|javascript aktivieren"
+        "|hier klicken|weiterlesen|jetzt (?:anmelden|registrieren)|newsletter abonnieren|zum inhalt springen|zum seitenanfang"
+        "|tous droits réservés|politique de confidentialité|conditions d['’]utilisation|mentions légales|accepter (?:tous )?les cookies|activer javascript"
+        "|cliquez ici|lire la suite|se connecter|s['’]inscrire|abonnez-vous|aller au contenu|haut de page"
+        "|todos los derechos reservados|política de (?:privacidad|cookies)|(?:términos|condiciones) de uso|aviso legal|aceptar (?:todas )?(?:las )?cookies"
+        "|haga clic aquí|leer más|iniciar sesión|regístrese|suscríbase|(?:ir|saltar) al contenido|volver arriba"
+    ).encode(),
     re.IGNORECASE,
 )
 #: A line with fewer words needs a sentence end; a longer one is running text without it.

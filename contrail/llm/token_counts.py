@@ -1,22 +1,32 @@
 """Token counts of documents: batches of text pieces are encoded inside Arrow functions that return only lengths.
 
 A text may be cut before any space that a visible character follows, without changing its tokens: the
-tokenizer's own pre-tokens begin there. So texts are split into short pieces, and a batch encodes each new
-piece once. Lengths of pieces are remembered up to a limit, which bounds memory and affects only speed.
+tokenizer's own pre-tokens begin there. The same holds between a letter and a punctuation mark, and before a
+line break that a visible character follows, where long texts without spaces are cut. So texts are split into
+short pieces, and a batch encodes each new piece once. Lengths of pieces are remembered up to a limit, which
+bounds memory and affects only speed.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKENIZER = "byte_bpe_50k.json"
-#: Texts handled together, and pieces encoded together, in characters.
-BATCH_CHARS = 2_000_000
+#: Bytes of text handled together, and bytes of pieces encoded together.
+BATCH_BYTES, ENCODED_BYTES = 2_000_000, 200_000
+#: How special strings begin. White space before one is a text of its own, so it stays together.
+SPECIAL = "<"
+#: Pieces with more characters are cut again, where that is safe.
+LONG_PIECE = 4_000
+#: Safe cuts within a long piece. Letters are Latin, Cyrillic, Thai, kana, Han and Hangul ones that every version of
+#: Unicode in use counts as letters; marks are common ones that no special string of a vocabulary begins with.
+SAFE_CUT = re.compile("(?<=[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁก-ะぁ-ゖァ-ヺ一-龥가-힣])(?=[.,;:!?()、。「」！，：；？])|(?=\n[^\\s<])")
 #: Pieces whose lengths a task remembers; cleared when full.
 REMEMBERED = 500_000
 
@@ -26,15 +36,29 @@ def text_pieces(text: str) -> list[str]:
     parts = text.split(" ")
     pieces, held = [], parts[0]
     for part in parts[1:]:
-        if part and not part[0].isspace():
+        if part and part[0] != SPECIAL and not part[0].isspace():
             pieces.append(held)
             held = " " + part
-        else:  # the next space may belong to this white space
+        else:  # this space may belong to the white space around it
             held += " " + part
     pieces.append(held)
+    if len(text) > LONG_PIECE and max(map(len, pieces)) > LONG_PIECE:
+        return [cut for piece in pieces for cut in (SAFE_CUT.split(piece) if len(piece) > LONG_PIECE else [piece])]
     return pieces
 
 
+def byte_groups(sizes: Iterable[int], limit: int) -> Iterator[slice]:
+    """Consecutive groups that end as soon as they hold ``limit`` bytes."""
+    begin = end = held = 0
+    for end, size in enumerate(sizes, 1):
+        held += size
+        if held >= limit:
+            yield slice(begin, end)
+            begin, held = end, 0
+    if end > begin:
+        yield slice(begin, end)
+
+
 def _count(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
@@ -49,22 +73,14 @@ def _count(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             if len(lengths) + len(new) > REMEMBERED:
                 lengths.clear()
                 new = list({p for pieces in split for p in pieces})
-            for a in range(0, len(new), 20_000):
-                some = new[a : a + 20_000]
+            for group in byte_groups((len(p.encode()) for p in new), ENCODED_BYTES):
+                some = new[group]
                 lengths.update(zip(some, map(len, tokenizer.encode_batch_fast(some, add_special_tokens=False))))
             return [sum(map(lengths.__getitem__, pieces)) for pieces in split]
 
         for batch in batches:
             texts = batch.column(1).fill_null("").to_pylist()
-            tokens: list[int] = []
-            held, chars = [], 0
-            for text in texts:
-                held.append(text)
-                chars += len(text)
-                if chars >= BATCH_CHARS:
-                    tokens += counted(held)
-                    held, chars = [], 0
-            tokens += counted(held)
+            tokens = [n for group in byte_groups(batch.column(2).to_pylist(), BATCH_BYTES) for n in counted(texts[group])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(tokens, pa.int64())], ["key", "n_bytes", "n_tokens"])
 
     return run

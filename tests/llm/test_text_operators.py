@@ -15,7 +15,7 @@ from contrail.llm import byte_bpe, compression_quality, language_id, mixing, qua
 
 SCHEMA = "doc_id long, text string, source string, key string, score string"
 # Made-up texts: empty, repeated, very long, with odd white space, special strings and a lone word of one letter.
-ODD = [None, "", " \t\n ", "a", "a a a a a", "A  b\n\n c\t\td's 12 it's!", "x<|endoftext|> y", "é" * 40_000, "word " * 30_000, "ß\x1c\x85   q", "\n".join(["Same line here."] * 9)]
+ODD = [None, "", " \t\n ", "a", "a a a a a", "A  b\n\n c\t\td's 12 it's!", "x<|endoftext|> y", "x  <|endoftext|>  y", "é" * 40_000, "word " * 30_000, "ß\x1c\x85   q", "\n".join(["Same line here."] * 9)]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_counts_of_cleaning(documents):
 
 @pytest.mark.parametrize(
     "line, fault",
-    [("A plain sentence stands here.", None), ("Contents", "punctuation"), ("WOW!! SO!! LOUD!! HERE!!", "punctuation"), ("Home | News | About | Contact | Help us.", "navigation"), ("All rights reserved.", "boilerplate")],
+    [("A plain sentence stands here.", None), ("Contents", "punctuation"), ("WOW!! SO!! LOUD!! HERE!!", "punctuation"), ("Home | News | About | Contact | Help us.", "navigation"), ("All rights reserved.", "boilerplate"), ("Alle Rechte vorbehalten.", "boilerplate"), ("Politique de confidentialité.", "boilerplate"), ("Todos los derechos reservados.", "boilerplate")],
 )
 def test_line_rules(line, fault):
     assert quality_rules.line_fault(line.encode(), line.encode().split()) == fault
@@ -63,6 +63,25 @@ def test_token_counts_equal_the_library(documents):
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), tokens, tokens > 512)
 
 
+def test_long_texts_without_spaces_are_cut_where_tokens_begin(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER)
+    draw = random.Random(8)
+    signs = [*"aZéß的字かカ한ก1٣²½.,;:!?()、。！？：'\n\t\r\u00a0\u3000\x1c-#|<>", "'s", "<|endoftext|>", "\n\n", " "]
+    texts = ["".join(draw.choices(signs[: draw.choice([-1, None])], k=draw.randint(5_000, 9_000))) for _ in range(60)]
+    assert max(map(len, token_counts.text_pieces("的字かカ。" * 10_000))) < 10
+    assert all("".join(token_counts.text_pieces(t)) == t for t in texts)
+    got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()}
+    tokenizer = Tokenizer.from_file(path)
+    assert got == {k: len(tokenizer.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)}
+
+
+def test_batches_follow_bytes():
+    assert [(s.start, s.stop) for s in token_counts.byte_groups([3, 3, 9, 0, 1], 6)] == [(0, 2), (2, 3), (3, 5)]
+    assert list(token_counts.byte_groups([], 6)) == []
+
+
 def test_encoding_equals_the_library_and_decodes(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
     encoding = byte_bpe.load_encoding(path)
