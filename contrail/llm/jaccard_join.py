@@ -36,6 +36,8 @@ from contrail.llm.text_arrays import mix, shingle_sets
 GROUP_BYTES = 32 << 20
 #: Shingle hashes of one block of a large cluster or list; a task holds two blocks.
 BLOCK_SHINGLES = 1_000_000
+#: A set is common if over one in so many documents has it, so there are fewer common sets than this.
+COMMON = 1000
 #: Sets that are packed into one row while their shingles are counted.
 PACKED_SETS = 1000
 #: Set sizes that may be light. Beyond it enumeration costs more than lists at any input.
@@ -447,11 +449,19 @@ def similar_documents(documents: DataFrame, text: str = "text", key: str = "doc_
     groups = connected_components(links, "similar_documents")
     left.drop()
     # Every document takes the group of the one that stands for its set.
-    every = facts.df.filter("part IS NULL").select("id", "n", "sig_a", "sig_b")
-    stands = every.filter("n > 0").groupBy("n", "sig_a", "sig_b").agg(F.min("id").alias("first"), F.count("*").alias("members"))
+    own_set = ["n", "sig_a", "sig_b"]
+    every = facts.df.filter("part IS NULL").select("id", *own_set)
+    stands = every.filter("n > 0").groupBy(*own_set).agg(F.min("id").alias("first"), F.count("*").alias("members"))
     stands = stands.join(groups.df.withColumnRenamed("node", "first"), "first", "left").filter("members > 1 OR component IS NOT NULL")
+    stands = Stored(stands, "set_groups").df
+    # Fewer than COMMON sets can hold so many documents each; they are broadcast, so their copies need not meet.
+    is_common = F.col("members") * COMMON > every.count()
+    common, others = F.broadcast(stands.filter(is_common)), stands.filter(~is_common)
+    rest = every.filter("n > 0").join(common, own_set, "left_anti").join(others, own_set, "left")
+    alone = every.filter("n = 0").select("*", *(F.lit(None).cast("long").alias(c) for c in ("first", "component")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id"))
-    return every.join(stands, ["n", "sig_a", "sig_b"], "left").select(F.col("id").alias(key), F.col("n").cast("long").alias("n_shingles"), component.alias("component_id"))
+    columns = [F.col("id").alias(key), F.col("n").cast("long").alias("n_shingles"), component.alias("component_id")]
+    return every.join(common, own_set).select(*columns).union(rest.select(*columns)).union(alone.select(*columns))
 
 
 def near_duplicate_groups(spark, base_dir: str) -> DataFrame:
