@@ -1,15 +1,16 @@
 """Approximate nearest neighbours by cosine, with cross-polytope hashing and exact reranking.
 
 A table rotates unit vectors at random and assigns each to the nearest signed axis. The rotation is three
-rounds of random signs and a fast Hadamard transform. A query looks into the buckets of its nearest few
-axes in every table, and everything found there is compared exactly. A query that finds too few vectors there
-is compared with all.
+rounds of random signs and a fast Hadamard transform. The more vectors there are, the more such hashes a table
+joins, so that a query is compared with an ever smaller share of them. A query looks into its nearest few
+buckets in every table, and everything found there is compared exactly. A query that finds too few vectors
+there is compared with all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,14 @@ from contrail.llm.tables import Stored
 #: Tables, and buckets that a query visits in each. On vectors without structure, where neighbours are
 #: hardest to find, these reach a recall of over 0.95; clustered vectors need fewer.
 TABLES, PROBES = 14, 8
-#: Vectors and queries that one task compares at a time, on average.
+#: How many times more buckets a query visits for each further hash of a table.
+FURTHER = 12
+#: Vectors that a bucket should hold on average before tables join another hash: below that, comparing fewer
+#: vectors saves nothing.
+FILLED = 16
+#: Nearest axes of one rotation that joined codes are made of.
+AXES = 24
+#: Vectors and queries that one task compares at a time.
 BLOCK = 5000
 SEED = 20240229
 
@@ -36,17 +44,40 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(x.shape[1])
 
 
-def nearest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
-    """The ``count`` nearest signed axes of each unit vector after a table's rotation, nearest first."""
+def signed_axes(vectors: np.ndarray, rotation: int) -> np.ndarray:
+    """How far each vector points along each signed axis after a random rotation."""
     width = 1 << (vectors.shape[1] - 1).bit_length()
-    signs = np.random.default_rng([SEED, table]).choice([-1.0, 1.0], (3, width))
+    signs = np.random.default_rng([SEED, rotation]).choice([-1.0, 1.0], (3, width))
     turned = np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])])
     for row in signs:
         turned = _hadamard(turned * row)
-    both = np.concatenate([turned, -turned], axis=1)
-    if count == 1:
-        return both.argmax(axis=1)[:, None]
-    return np.argsort(-both, axis=1, kind="stable")[:, : min(count, 2 * width)]
+    return np.concatenate([turned, -turned], axis=1)
+
+
+def nearest_codes(vectors: np.ndarray, table: int, hashes: int, count: int) -> np.ndarray:
+    """The ``count`` nearest codes of each unit vector in a table, nearest first.
+
+    A code joins one signed axis of each of the table's rotations, as digits; the axes' lengths add up to
+    its nearness.
+    """
+    codes, near = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+    for k in range(hashes):
+        along = signed_axes(vectors, table * hashes + k)
+        if count == 1:
+            codes = codes * along.shape[1] + along.argmax(axis=1)[:, None]
+            continue
+        axes = np.argsort(-along, axis=1, kind="stable")[:, : max(AXES, count if hashes == 1 else 0)]
+        total = (near[:, :, None] + np.take_along_axis(along, axes, 1)[:, None, :]).reshape(len(vectors), -1)
+        joined = (codes[:, :, None] * along.shape[1] + axes[:, None, :]).reshape(len(vectors), -1)
+        best = np.argsort(-total, axis=1, kind="stable")[:, :count]
+        codes, near = np.take_along_axis(joined, best, 1), np.take_along_axis(total, best, 1)
+    return codes
+
+
+def hash_count(rows: int, width: int) -> int:
+    """Hashes to join in each table, so that a bucket holds ``FILLED`` vectors or more on average."""
+    axes = 2 << (width - 1).bit_length()
+    return max(1, int(log(max(rows / FILLED, 1)) / log(axes) + 1e-9))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -58,25 +89,27 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _buckets(width: int, tables: int, probes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A copy of each vector for every bucket that it is stored in, or looks into."""
+def _buckets(width: int, tables: int, hashes: int, probes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A copy of each vector for every first axis that it is stored under, or looks into, with the rest of its codes there."""
+    rest = (2 << (width - 1).bit_length()) ** (hashes - 1)
+    rows = max(1, 10_000 // probes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            unit = _unit(_matrix(batch.column(1), width))
+        for part in (batch.slice(a, rows) for batch in batches for a in range(0, batch.num_rows, rows)):
+            unit = _unit(_matrix(part.column(1), width))
             for table in range(tables):
-                axes = nearest_axes(unit, table, probes)
-                for k in range(axes.shape[1]):
-                    bucket = pa.array((axes[:, k] + (table << 20)).astype(np.int64))
-                    yield pa.RecordBatch.from_arrays([bucket, *batch.columns], ["bucket", "id", "vector"])
+                codes = np.sort(nearest_codes(unit, table, hashes, probes), axis=1)
+                row, first = np.repeat(np.arange(len(codes)), codes.shape[1]), codes.ravel() // rest
+                begin = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(first, prepend=-1))
+                lists = pa.ListArray.from_arrays(np.append(begin, len(row)).astype(np.int32), pa.array(codes.ravel() % rest))
+                copies = part.take(pa.array(row[begin]))
+                yield pa.RecordBatch.from_arrays([pa.array(first[begin] + (table << 20)), lists, *copies.columns], ["bucket", "codes", "id", "vector"])
 
     return run
 
 
 def _compare(width: int, nearest: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The nearest vectors of a bucket's block for each query that looks into it."""
+    """The nearest vectors of a block for each query, among those stored under a code that it looks into."""
 
     def run(queries: pa.Table, stored: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -84,13 +117,28 @@ def _compare(width: int, nearest: int) -> Callable[[pa.Table, pa.Table], pa.Tabl
             asked, ids = (np.asarray(t["id"].combine_chunks()) for t in (queries, stored))
             a, b = (_matrix(t["vector"].combine_chunks(), width) for t in (queries, stored))
             ua, ub = _unit(a), _unit(b)
-            for s in range(0, len(a), 256):
-                score = ua[s : s + 256] @ ub.T
-                score[asked[s : s + 256, None] == ids] = -np.inf
-                # Everything within rounding of the last place is scored again, so ties are decided by id.
-                last = np.partition(score, -min(nearest, len(b)), axis=1)[:, -min(nearest, len(b))]
-                q, v = np.nonzero((score >= last[:, None] - 1e-9) & (score > -np.inf))
-                found.append((asked[s + q], ids[v], cosine(a[s + q], b[v])))
+            codes = queries["codes"].combine_chunks()
+            looked, looking = np.asarray(codes.flatten()), np.asarray(codes.value_parent_indices())
+            order = np.argsort(looked, kind="stable")
+            looked, looking = looked[order], looking[order]
+            code = np.asarray(stored["codes"].combine_chunks().flatten())
+            order = np.argsort(code, kind="stable")
+            values, begin = np.unique(code[order], return_index=True)
+            spans = zip(np.split(order, begin[1:]), np.searchsorted(looked, values), np.searchsorted(looked, values, "right"))
+            for own, low, high in spans:
+                for s in range(low, high, 256):
+                    q = looking[s : min(s + 256, high)]
+                    score = ua[q] @ ub[own].T
+                    score[asked[q, None] == ids[own]] = -np.inf
+                    # Everything within rounding of the last place is scored again, so ties are decided by id.
+                    last = np.partition(score, -min(nearest, len(own)), axis=1)[:, -min(nearest, len(own))]
+                    x, y = np.nonzero((score >= last[:, None] - 1e-9) & (score > -np.inf))
+                    found.append((q[x], own[y], cosine(a[q[x]], b[own[y]])))
+            q, v, score = map(np.concatenate, zip(*found))
+            order = np.lexsort((ids[v], -score, q))
+            q, v, score = q[order], v[order], score[order]
+            place = np.arange(len(q)) - np.searchsorted(q, q)
+            found = [tuple(column[place < nearest] for column in (asked[q], ids[v], score))]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return run
@@ -101,7 +149,7 @@ def cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 5, key: str = "vec_id", vector: str = "embedding", tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 5, key: str = "vec_id", vector: str = "embedding", tables: int = TABLES, probes: int = PROBES, hashes: int | None = None) -> DataFrame:
     """The ``nearest`` vectors of each query by cosine: (query_id, rank, vec_id, score), rank from 1.
 
     Both inputs have columns ``key`` and ``vector``. A query's own key is never among its results. Ties go
@@ -109,8 +157,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 5, ke
     length than most, and rows with a null key take no part. Repeated rows count once. Other columns are
     ignored.
 
-    Of equal vectors only the first few by key can be among the nearest, so just these are stored. Buckets
-    are compared in blocks, whose number follows the number of rows. Queries whose buckets hold fewer than
+    Of equal vectors only the first few by key can be among the nearest, so just these are stored. Tables
+    join ``hashes`` hashes, by default a number that grows with the rows; with each one more, a query visits
+    ``FURTHER`` times as many buckets. Large buckets are compared in blocks. Queries whose buckets hold fewer than
     ``nearest`` others are compared with every stored vector, so a query gets fewer only if there are no more.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -123,31 +172,39 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 5, ke
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     stored = stored.filter(F.size("vector") == width).dropDuplicates(["id", "vector"]).withColumn("place", place).filter(F.col("place") <= nearest + 1).drop("place")
     asked = asked.filter(F.size("vector") == width).dropDuplicates(["id", "vector"])
-    schema = f"bucket long, id long, vector {stored.schema['vector'].dataType.simpleString()}"
-    axes = 2 << (width - 1).bit_length()
-    across, down = ceil(rows / (axes * BLOCK)), ceil(asked.count() * probes / (axes * BLOCK)) or 1
-    # Every block of a bucket's vectors meets every block of the queries that look into it.
-    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    schema = f"bucket long, codes array<long>, id long, vector {stored.schema['vector'].dataType.simpleString()}"
+    hashes = hashes or hash_count(rows, width)
+    visited = probes * FURTHER ** (hashes - 1)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-
-    def best(asked: DataFrame, stored: DataFrame, across: int, down: int) -> DataFrame:
-        stored = stored.select("*", own(across).alias("across"), each(down).alias("down"))
-        asked = asked.select("*", each(across).alias("across"), own(down).alias("down"))
-        block = ["bucket", "across", "down"]
+    # Every block of a bucket's vectors meets every block of the queries that look into it.
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)) + 1
+    each = lambda n: F.explode(F.sequence(F.lit(1).cast("long"), F.col(n)))
+    columns = ["bucket", "codes", "id", "vector"]
+
+    def best(asked: DataFrame, stored: DataFrame) -> DataFrame:
+        """``across`` and ``down`` are the numbers of blocks of a bucket's vectors and queries."""
+        stored = stored.select(*columns, own("across").alias("column"), each("down").alias("row"))
+        asked = asked.select(*columns, each("across").alias("column"), own("down").alias("row"))
+        block = ["bucket", "column", "row"]
         found = asked.groupBy(*block).cogroup(stored.groupBy(*block)).applyInArrow(_compare(width, nearest), "query_id long, vec_id long, score double")
         ranked = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", rank).filter(F.col("rank") <= nearest)
         return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
-    near = best(asked.mapInArrow(_buckets(width, tables, probes), schema), stored.mapInArrow(_buckets(width, tables, 1), schema), across, down)
+    looking = asked.mapInArrow(_buckets(width, tables, hashes, visited), schema)
+    kept = stored.mapInArrow(_buckets(width, tables, hashes, 1), schema)
+    # At most one row for each signed axis of each table.
+    blocks = lambda df, name: df.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+    sizes = F.broadcast(blocks(kept, "across").join(blocks(looking, "down"), "bucket"))
+    near = best(looking.join(sizes, "bucket"), kept.join(sizes, "bucket"))
     near = Stored(near, "nearest_in_buckets").df
     full = near.filter(F.col("rank") == nearest).select("query_id")
     few = asked.join(full, asked["id"] == full["query_id"], "left_anti")
     count = few.count()
     if not count:
         return near
-    together = lambda df: df.select(F.lit(0).cast("long").alias("bucket"), "id", "vector")
-    return near.join(full, "query_id", "left_semi").select(*near.columns).union(best(together(few), together(stored), ceil(rows / BLOCK), ceil(count / BLOCK)))
+    sizes = [F.lit(ceil(n / BLOCK)).cast("long").alias(name) for n, name in ((rows, "across"), (count, "down"))]
+    together = lambda df: df.select(F.lit(0).cast("long").alias("bucket"), F.array(F.lit(0).cast("long")).alias("codes"), "id", "vector", *sizes)
+    return near.join(full, "query_id", "left_semi").select(*near.columns).union(best(together(few), together(stored)))
 
 
 def embedding_neighbours(spark, base_dir: str) -> DataFrame:

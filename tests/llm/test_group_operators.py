@@ -12,7 +12,7 @@ from pyspark.accumulators import AccumulatorParam
 from contrail.llm import jaccard_join, suffix_dedup
 from contrail.llm.components import connected_components
 from contrail.llm.jaccard_join import light_boundary, linked_sets, similar_documents
-from contrail.llm.nearest_vectors import nearest_vectors
+from contrail.llm.nearest_vectors import FURTHER, PROBES, TABLES, hash_count, nearest_codes, nearest_vectors
 from contrail.llm.preference_chat import preference_pairs
 from contrail.llm.suffix_dedup import blind_trie, remove_repeated_passages, suffix_classes
 
@@ -212,14 +212,16 @@ def test_components_of_chains_and_stars(spark):
     assert dict(map(tuple, found.collect())) == {k: 0 for k in range(1, 41)} | {k: 100 for k in range(101, 160)}
 
 
-def test_nearest_vectors_recall_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("hashes, block", [(1, 5000), (2, 40)])
+def test_nearest_vectors_recall_ties_and_odd_rows(spark, monkeypatch, hashes, block):
+    monkeypatch.setattr("contrail.llm.nearest_vectors.BLOCK", block)
     random_ = np.random.default_rng(3)
     vectors = random_.normal(size=(1500, 24))
     vectors[200:230] = vectors[0]  # many equal vectors
     rows = [(k, v.tolist(), "clash") for k, v in enumerate(vectors)]
     odd = [(9001, None, ""), (9002, [0.0] * 24, ""), (9003, [float("nan")] * 24, ""), (9004, [None] * 24, ""), (9005, [1.0], ""), (None, vectors[1].tolist(), ""), rows[5]]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, score string")
-    got = nearest_vectors(table, table.filter("vec_id % 20 = 0")).collect()
+    got = nearest_vectors(table, table.filter("vec_id % 20 = 0"), hashes=hashes).collect()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     found = 0
     for q in range(0, 1500, 20):
@@ -235,6 +237,21 @@ def test_nearest_vectors_recall_ties_and_odd_rows(spark):
     assert found / (75 * 5) >= 0.9
 
 
+def test_larger_tables_compare_a_smaller_share():
+    assert [hash_count(n, 64) for n in (0, 1, 100_000, 1_000_000, 100_000_000)] == [1, 1, 1, 2, 3]
+    draw = np.random.default_rng(7)
+    unit = draw.normal(size=(4000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    shares = []
+    for hashes in (1, 2):
+        met = np.zeros((50, 4000), bool)
+        for table in range(TABLES):
+            code, looked = nearest_codes(unit, table, hashes, 1), nearest_codes(unit[:50], table, hashes, PROBES * FURTHER ** (hashes - 1))
+            met |= np.array([np.isin(code[:, 0], own) for own in looked])
+        shares.append(met.mean())
+    assert shares[1] < shares[0] / 4
+
+
 def test_every_query_gets_all_it_can(spark):
     draw = np.random.default_rng(5)
     four = draw.normal(size=(4, 64))
