@@ -102,12 +102,23 @@ def _buckets(width: int, tables: int, hashes: int, probes: int) -> Callable[[Ite
                 row, first = np.repeat(np.arange(len(codes)), codes.shape[1]), codes.ravel() // rest
                 begin = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(first, prepend=-1))
                 lists = pa.ListArray.from_arrays(np.append(begin, len(row)).astype(np.int32), pa.array(codes.ravel() % rest))
-                copies = part.take(pa.array(row[begin]))
+                copies = part if codes.shape[1] == 1 else part.take(pa.array(row[begin]))
                 yield pa.RecordBatch.from_arrays([pa.array(first[begin] + (table << 20)), lists, *copies.columns], ["bucket", "codes", "id", "vector"])
 
     return run
 
 
+def _bucket_sizes(*settings: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many copies ``_buckets`` makes for each bucket, batch by batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for copies in _buckets(*settings)(batches):
+            bucket, size = np.unique(np.asarray(copies.column(0)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(size)], ["bucket", "size"])
+
+    return run
+
+
 def _compare(width: int, nearest: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The nearest vectors of a block for each query, among those stored under a code that it looks into."""
 
@@ -190,12 +201,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 5, ke
         ranked = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", rank).filter(F.col("rank") <= nearest)
         return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
-    looking = asked.mapInArrow(_buckets(width, tables, hashes, visited), schema)
-    kept = stored.mapInArrow(_buckets(width, tables, hashes, 1), schema)
     # At most one row for each signed axis of each table.
-    blocks = lambda df, name: df.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias(name))
-    sizes = F.broadcast(blocks(kept, "across").join(blocks(looking, "down"), "bucket"))
-    near = best(looking.join(sizes, "bucket"), kept.join(sizes, "bucket"))
+    sizes = lambda df, visited, name: df.mapInArrow(_bucket_sizes(width, tables, hashes, visited), "bucket long, size long").groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK).alias(name))
+    blocks = F.broadcast(sizes(stored, 1, "across").join(sizes(asked, visited, "down"), "bucket"))
+    copies = lambda df, visited: df.mapInArrow(_buckets(width, tables, hashes, visited), schema).join(blocks, "bucket")
+    near = best(copies(asked, visited), copies(stored, 1))
     near = Stored(near, "nearest_in_buckets").df
     full = near.filter(F.col("rank") == nearest).select("query_id")
     few = asked.join(full, asked["id"] == full["query_id"], "left_anti")
