@@ -128,6 +128,13 @@ def test_strict_ingest_fails_and_writes_nothing(spark, case_lines, scratch):
     assert glob.glob(os.path.join(out, "*.parquet")) == []
 
 
+def test_strict_ingest_checks_all_lines_before_it_writes(spark, case_lines, scratch):
+    out = os.path.join(scratch, "unwritten")
+    with pytest.raises(Exception, match="malformed flight line"):
+        ingest.write_ingest_strict(case_lines.repartition(8), out)
+    assert not os.path.exists(out)
+
+
 def test_strict_ingest_equals_lenient_on_clean_lines(spark, case_lines):
     clean = ingest.classify_lines(case_lines).filter(F.col("outcome").isin("accepted", "header")).drop("outcome")
     assert sorted(map(tuple, ingest.ingest_flights_strict(clean).collect())) == sorted(map(tuple, ingest.ingest_flights(clean).collect()))
