@@ -88,7 +88,8 @@ def read_distinct_flights(spark: SparkSession, table: str) -> DataFrame:
     marks = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.LongType())]
     rows = spark.read.schema(T.StructType([*FLIGHT_LEGS_SCHEMA.fields, *marks])).parquet(os.path.join(table, "flights"))
     last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return rows.join(last, ["batch_id", "attempt"], "left_semi").select(*FLIGHT_LEGS_SCHEMA.names)
+    # One small row per batch goes to the flights: joined by a shuffle, all flights of a batch would meet in one task.
+    return rows.join(F.broadcast(last), ["batch_id", "attempt"], "left_semi").select(*FLIGHT_LEGS_SCHEMA.names)
 
 
 def read_late_rows(spark: SparkSession, table: str) -> DataFrame:

@@ -70,6 +70,19 @@ def test_repeated_batch_counts_once(spark, scratch):
     assert distinct_flights.read_distinct_flights(spark, scratch).count() == 1
 
 
+def test_flights_of_a_batch_are_read_without_a_shuffle(spark, scratch):
+    row = spark.createDataFrame([leg("N1", date(2026, 1, 1), 800.0, 1.0, 1)], FLIGHT_LEGS_SCHEMA)
+    distinct_flights._append(os.path.join(scratch, "flights"))(row, 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to be sent around
+    try:
+        found = distinct_flights.read_distinct_flights(spark, scratch)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and found.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def runs_of_late_arrivals(rows: list[tuple]) -> list[tuple]:
     """The alerts, from all rows at once."""
     arrivals: dict[str, dict] = {}
