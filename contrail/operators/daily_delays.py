@@ -24,6 +24,15 @@ FLIGHT_DATE = T.StructField("fl_date", T.DateType(), True)
 LANDED_SCHEMA = T.StructType([*FLIGHT_SCHEMA.fields, FLIGHT_DATE])
 DAYS_SCHEMA = "fl_date date, carrier string, flights bigint, cancelled bigint, delayed bigint, delay_mins double, load bigint"
 
+#: Flights that one task compares to find repeats: bounds its memory, however much has landed.
+FLIGHTS_A_TASK = 500_000
+
+
+def _once(flights: DataFrame) -> DataFrame:
+    """Each flight once. Rows are dealt out before repeats are sought: a task that reads files may meet any number of flights."""
+    tasks = 1 + flights.count() // FLIGHTS_A_TASK
+    return flights.repartition(tasks, *flights.columns).distinct()
+
 
 def _days(spark: SparkSession, table: str) -> DataFrame:
     """The counts of all loads so far; none before the first load."""
@@ -47,7 +56,7 @@ def load_landed_flights(landed: DataFrame, table: str) -> None:
     touched = F.col("fl_date").isin([d for d in dates if d is not None])
     if None in dates:
         touched = touched | F.col("fl_date").isNull()
-    stored = spark.read.schema(LANDED_SCHEMA).parquet(flights_path).filter(touched).distinct()
+    stored = _once(spark.read.schema(LANDED_SCHEMA).parquet(flights_path).filter(touched))
     last = _days(spark, table).agg(F.max("load")).first()[0] or 0
     delay = F.col("depdelaymins")
     stored.groupBy("fl_date", "carrier").agg(

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.operators import daily_delays, risk_backtest
 from contrail.operators.deliveries import late_aircraft_report
@@ -64,6 +65,16 @@ def test_load_after_one_that_stored_flights_but_no_counts(spark, scratch):
     assert rows(spark, scratch) == {(JAN, "AA", 2, 1, 1, 30.0)}
 
 
+def test_tasks_that_seek_repeats_hold_a_bounded_number_of_flights(spark, monkeypatch):
+    monkeypatch.setattr(daily_delays, "FLIGHTS_A_TASK", 100)
+    flights = spark.createDataFrame([leg(n % 900, JAN, 0.0, None) for n in range(1000)], FLIGHT_LEGS_SCHEMA).coalesce(1)
+    once = daily_delays._once(flights)
+    held = once.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 900 and max(r["count"] for r in held) < 200
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.rindex("Exchange"):]  # nothing is gathered where the rows are read
+
+
 def test_landing_months_hold_every_row_once(spark):
     legs = spark.createDataFrame([*SECOND, *FIRST, leg(6, JAN, 0.0, None), leg(7, JAN, 0.0, datetime(2026, 12, 31, 23))], FLIGHT_LEGS_SCHEMA)
     assert [m.count() for m in daily_delays.landing_months(legs)] == [1, 3, 4, 1]
