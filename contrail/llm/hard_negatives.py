@@ -3,9 +3,9 @@
 Vectors are scored by the inner product of their whole-number components. To avoid scoring all pairs, every
 vector is rotated at random and reduced to the signs of its components. The stored alignment of the vector with
 this code makes the code an estimate, and what it leaves over is coded the same way again, several times. The
-inner product of an anchor with a code comes from counting common bits. By the Cauchy-Schwarz inequality, the
+inner products of many anchors with many codes are one matrix product. By the Cauchy-Schwarz inequality, the
 true score is never further from the estimate than the length of the anchor times the length of the last
-remainder, plus what rounding the anchor costs. Only vectors whose interval can still matter are scored, so
+remainder. Only vectors whose interval can still matter are scored, so
 the result is that of comparing everything.
 """
 
@@ -24,8 +24,6 @@ from contrail.llm.tables import Stored
 
 #: Codes per vector; each leaves about 0.6 of the length that the ones before it left.
 CODES = 6
-#: Bits to which a rotated anchor's components are rounded.
-ANCHOR_BITS = 7
 #: Vectors that one task compares with at most about so many anchors, on average.
 BLOCK = 20_000
 #: Anchors compared at a time: bounds the arrays of a task.
@@ -42,60 +40,47 @@ def _rotation(width: int, code: int) -> np.ndarray:
 def sign_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs of every vector's successive remainders, the alignments with them, and the length of the last remainder."""
     width, left = vectors.shape[1], vectors.astype(float)
-    words = ceil(width / 64)
-    codes, alignments = np.zeros((CODES, words, len(left)), np.uint64), np.zeros((CODES, len(left)))
+    codes, alignments = np.zeros((CODES, len(left), ceil(width / 8)), np.uint8), np.zeros((CODES, len(left)))
     for k in range(CODES):
         left = left @ _rotation(width, k)
         signs = np.where(left > 0, 1.0, -1.0)
         alignments[k] = (left * signs).sum(axis=1) / width
-        codes[k] = _packed(left > 0)
+        codes[k] = np.packbits(left > 0, axis=1)
         left = left - alignments[k][:, None] * signs
     return codes, alignments, np.linalg.norm(left, axis=1)
 
 
-def _packed(bits: np.ndarray) -> np.ndarray:
-    """Rows of bits as 64-bit words, one row per word."""
-    wide = np.pad(bits, [(0, 0), (0, -bits.shape[1] % 64)])
-    return np.packbits(wide, axis=1).view(np.uint64).T
-
-
 def score_intervals(anchors: np.ndarray, codes: np.ndarray, alignments: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least and greatest possible inner product of every anchor with every coded vector."""
     width, turned = anchors.shape[1], anchors.astype(float)
-    length = np.linalg.norm(turned, axis=1)
-    estimate = np.zeros((len(anchors), len(rest)))
-    spread = length[:, None] * rest
+    # The products are taken in 32 bits; their rounding widens the interval.
+    rounding = (width + 3) * width**0.5 * 2.0**-24 * np.abs(alignments).sum(axis=0)
+    spread = np.linalg.norm(turned, axis=1)[:, None] * (rest + rounding)
+    estimate = np.zeros(spread.shape)
     for k in range(CODES):
         turned = turned @ _rotation(width, k)
-        low = turned.min(axis=1, keepdims=True)
-        step = np.maximum((turned.max(axis=1, keepdims=True) - low) / (2**ANCHOR_BITS - 1), 1e-300)
-        whole = np.rint((turned - low) / step).astype(np.int64)
-        common = np.zeros(estimate.shape, np.int32)  # anchor components, as whole numbers, where the code has a 1
-        for bit in range(ANCHOR_BITS):
-            for own, code in zip(_packed((whole >> bit) & 1 == 1), codes[k]):
-                common += np.bitwise_count(own[:, None] & code).astype(np.int32) << bit
-        ones = sum(np.bitwise_count(code).astype(np.int64) for code in codes[k])
-        inner = low * (2 * ones - width) + step * (2 * common - whole.sum(axis=1, keepdims=True))
-        estimate += inner * alignments[k]
-        rounding = np.linalg.norm(turned - low - step * whole, axis=1)
-        spread += rounding[:, None] * np.abs(alignments[k]) * width**0.5
+        aligned = alignments[k][:, None].astype(np.float32)
+        estimate += turned.astype(np.float32) @ np.where(np.unpackbits(codes[k], axis=1, count=width), aligned, -aligned).T
     spread += 1e-9 * (np.abs(estimate) + spread) + 1e-6  # rounding of this arithmetic
     return estimate - spread, estimate + spread
 
 
 class _Block:
-    """Vectors of one task with their codes."""
+    """Vectors of one task."""
 
     def __init__(self, table: pa.Table) -> None:
         self.ids, self.labels = (np.asarray(table[c].combine_chunks()) for c in ("id", "label"))
         self.vectors = np.asarray(table["vector"].combine_chunks().flatten()).reshape(len(table), -1)
-        self.codes = sign_codes(self.vectors)
 
 
 def _last_sure(low: np.ndarray, sure: np.ndarray, count: int) -> np.ndarray:
     """For each anchor, the score that ``count`` vectors surely reach; below everything if there are fewer."""
     low = np.where(sure, low, -np.inf)
-    return np.partition(low, -count, axis=1)[:, -count, None] if low.shape[1] >= count else np.full((len(low), 1), -np.inf)
+    if low.shape[1] < count:
+        return np.full((len(low), 1), -np.inf)
+    for _ in range(count - 1):  # a few passes; selecting by rank is slow where most values are equal
+        low[np.arange(len(low)), low.argmax(axis=1)] = -np.inf
+    return low.max(axis=1, keepdims=True)
 
 
 def _first(row: np.ndarray, score: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
@@ -112,8 +97,9 @@ def _nearest_alike(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         out = [(np.zeros(0, np.int64),) * 3]
         if len(anchors) and len(stored):
             a, b = _Block(anchors), _Block(stored)
+            codes = sign_codes(b.vectors)
             for s in range(0, len(a.ids), STEP):
-                low, high = score_intervals(a.vectors[s : s + STEP], *b.codes)
+                low, high = score_intervals(a.vectors[s : s + STEP], *codes)
                 other = a.ids[s : s + STEP, None] != b.ids
                 q, v = np.nonzero(other & (high >= _last_sure(low, other, count)))
                 score = (a.vectors[s + q] * b.vectors[v]).sum(axis=1)
@@ -131,21 +117,23 @@ def _nearest_below(count: int, low_pct: int, high_pct: int) -> Callable[[pa.Tabl
         out = [(np.zeros(0, np.int64),) * 5]
         if len(anchors) and len(stored):
             a, b = _Block(anchors), _Block(stored)
+            codes = sign_codes(b.vectors)
             positives, scores = (np.asarray(anchors[c].combine_chunks()) for c in ("positive_id", "positive_score"))
             order = np.argsort(a.ids, kind="stable")
             each, first = np.unique(a.ids[order], return_index=True)
             ends = np.append(first[1:], len(order))
             for s in range(0, len(each), STEP):
                 of = order[first[s : s + STEP]]
-                low, high = score_intervals(a.vectors[of], *b.codes)
+                low, high = score_intervals(a.vectors[of], *codes)
                 other = a.labels[of, None] != b.labels
                 rank, longest = 0, int((ends - first)[s : s + STEP].max())
                 while rank < longest:  # each anchor's positives, one at a time
                     has = np.flatnonzero(first[s : s + STEP] + rank < ends[s : s + STEP])
                     pair = order[first[s + has] + rank]
+                    rows = has if len(has) < len(of) else slice(None)  # a slice copies nothing
                     most, least = (scores[pair, None] * (p / 100) for p in (high_pct, low_pct))
-                    sure = other[has] & (low[has] >= least) & (high[has] <= most)
-                    keep = other[has] & (high[has] >= np.maximum(least, _last_sure(low[has], sure, count))) & (low[has] <= most)
+                    sure = other[rows] & (low[rows] >= least) & (high[rows] <= most)
+                    keep = other[rows] & (high[rows] >= np.maximum(least, _last_sure(low[rows], sure, count))) & (low[rows] <= most)
                     q, v = np.nonzero(keep)
                     score, positive = (a.vectors[pair[q]] * b.vectors[v]).sum(axis=1), scores[pair[q]]
                     # Compared in whole numbers: a score may be too large for 100 times it to fit in 64 bits.

@@ -56,6 +56,13 @@ def test_intervals_hold_every_score():
     assert ((high - low)[1:, 1:] / lengths[1:, 1:]).mean() < 0.2  # narrow enough to leave most vectors out
 
 
+def test_intervals_are_no_wider_than_the_last_remainder_needs():
+    vectors = np.floor(256 * np.random.default_rng(3).normal(size=(300, 64))).astype(np.int64)
+    codes, alignments, rest = sign_codes(vectors)
+    low, high = score_intervals(vectors[:40], codes, alignments, rest)
+    assert (high - low <= 2.01 * np.linalg.norm(vectors[:40], axis=1)[:, None] * rest).all()
+
+
 def test_no_rows(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert mine_hard_negatives(nothing, F.col("vec_id") % 10 == 0).collect() == []
